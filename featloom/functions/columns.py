@@ -102,8 +102,16 @@ def flag_equals(c: Column | str, value) -> Column:
 
 
 def decimal_text(c: Column | str) -> Column:
-    """Text of a number in its shortest decimal form ('141.6', '12.0')."""
-    return _col(c).cast("string")
+    """Text of a number in its shortest plain decimal form ('141.6', '12.0', '10000000.0').
+
+    Numbers of ordinary size are printed without an exponent; very small or
+    very large magnitudes keep the exponent form.
+    """
+    x = _col(c)
+    plain = F.regexp_replace(x.try_cast("decimal(38,10)").cast("string"), "0+$", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    ordinary = (F.abs(x) >= 1e-3) & (F.abs(x) < 1e16)
+    return F.when(x == 0, F.lit("0.0")).when(ordinary, plain).otherwise(x.cast("string"))
 
 
 def split_list(packed: Column | str, sep: str, keep_empty: bool = False) -> Column:

@@ -52,12 +52,32 @@ def _same(a, b, rel=1e-6, abs_=1e-6) -> bool:
     return a == b
 
 
-def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str],
+def _sort_key(rec: dict, cols: list[str]):
+    out = []
+    for c in cols:
+        v = _norm(rec[c])
+        if isinstance(v, float):
+            v = round(v, 5)
+        out.append((v is None, str(type(v)), v if v is not None else 0))
+    return tuple(out)
+
+
+def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str] | None,
                         rel: float = 1e-6) -> None:
+    """Same columns and rows; ``keys=None`` compares the rows as a multiset."""
     assert sorted(actual.columns) == sorted(expected.columns), (
         f"columns differ: {list(actual.columns)} vs {list(expected.columns)}")
     expected = expected[list(actual.columns)]
     assert len(actual) == len(expected), f"row counts differ: {len(actual)} vs {len(expected)}"
+    if keys is None:
+        cols = list(actual.columns)
+        a = sorted(actual.to_dict("records"), key=lambda r: _sort_key(r, cols))
+        e = sorted(expected.to_dict("records"), key=lambda r: _sort_key(r, cols))
+        for got, rec in zip(a, e):
+            for c in cols:
+                assert _same(_norm(got[c]), _norm(rec[c]), rel), (
+                    f"row {rec} column {c}: {got[c]!r} vs {rec[c]!r}")
+        return
     a_rows = {}
     for rec in actual.to_dict("records"):
         key = tuple(_norm(rec[k]) for k in keys)
@@ -77,5 +97,5 @@ def to_pandas(df) -> pd.DataFrame:
     return pd.DataFrame([r.asDict() for r in rows], columns=df.columns)
 
 
-def check(df, data_dir: str, sql: str, keys: list[str], rel: float = 1e-6) -> None:
+def check(df, data_dir: str, sql: str, keys: list[str] | None, rel: float = 1e-6) -> None:
     assert_frames_match(to_pandas(df), run_sql(data_dir, sql), keys, rel)
