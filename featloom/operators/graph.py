@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featloom.operators.reshape import literal_array, literal_pairs, to_long
+from featloom.operators.reshape import literal_array, to_long
 
 
 def attribute_edges(df: DataFrame, entity: str, attrs: Sequence[str],
@@ -81,18 +81,34 @@ def entity_degree_stats(df: DataFrame, entity: str, attrs: Sequence[str],
     )
 
 
-def _pair_rows(df: DataFrame, entity: str | None, pairs: Sequence[tuple[str, str]],
-               group: Sequence[str]) -> DataFrame:
-    """One row per input row and attribute pair: ``(group..., [entity,] a, b, va, vb)``."""
-    attrs = sorted({x for p in pairs for x in p})
-    values = F.create_map(*[x for a in attrs for x in (F.lit(a), F.col(a).cast("string"))])
+def _pair_values(df: DataFrame, entity: str | None, pairs: Sequence[tuple[str, str]],
+                 group: Sequence[str], need_b: bool) -> DataFrame:
+    """One row per input row and pair with a non-null first value: ``(group..., [entity,] pair, va, vb)``.
+
+    ``pair`` is the position of the pair in ``pairs``; an integer key keeps the
+    shuffled rows small. With ``need_b`` rows with a null second value are
+    dropped as well.
+    """
     ids = [*group] + ([entity] if entity else [])
-    exploded = df.select(*ids, values.alias("_vals"), F.explode(literal_pairs(pairs)).alias("_p"))
-    return exploded.select(
-        *ids,
-        F.col("_p.a").alias("a"), F.col("_p.b").alias("b"),
-        F.col("_vals")[F.col("_p.a")].alias("va"), F.col("_vals")[F.col("_p.b")].alias("vb"),
-    )
+    entries = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).cast("string").alias("va"),
+                                 F.col(b).cast("string").alias("vb"))
+                        for i, (a, b) in enumerate(pairs)])
+    rows = df.select(*ids, F.inline(entries))
+    keep = F.col("va").isNotNull()
+    if need_b:
+        keep = keep & F.col("vb").isNotNull()
+    return rows.where(keep)
+
+
+def _pair_grid(df: DataFrame, entity: str, n_pairs: int, group: Sequence[str]) -> DataFrame:
+    """Every entity of each group with every pair position: the frame of zero results."""
+    return (df.select(*group, entity).distinct()
+            .withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(n_pairs - 1)))))
+
+
+def _pair_names(pairs: Sequence[tuple[str, str]]):
+    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    return names[F.col("pair")]
 
 
 def attribute_fanout(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]],
@@ -102,27 +118,27 @@ def attribute_fanout(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]
     fanout(v) is the number of distinct non-null b values on rows whose a is v
     (0 when all are null). Over the entity's distinct non-null a values:
     ``fan_sum`` (0 with none), ``fan_max`` and ``fan_mean`` (null with none).
+    The fan-out table is keyed by value, not by entity, so the entity side
+    only meets it through its distinct (attribute, value) edges.
     """
-    pair_values = (_pair_rows(df, None, pairs, group)
-                   .where(F.col("va").isNotNull())
-                   .groupBy(*group, "a", "va", "b", "vb").agg(F.lit(1).alias("_one"))
-                   .groupBy(*group, "a", "va", "b").agg(F.count("vb").alias("fanout")))
-    fanout = pair_values.withColumnRenamed("a", "attribute").withColumnRenamed("va", "value")
+    pairs = list(pairs)
+    fanout = (_pair_values(df, None, pairs, group, need_b=False)
+              .groupBy(*group, "pair", "va", "vb").agg(F.lit(1).alias("_one"))
+              .groupBy(*group, "pair", "va").agg(F.count("vb").alias("fanout"))
+              .withColumn("attribute", _pair_names(pairs)["a"])
+              .withColumnRenamed("va", "value"))
     firsts = sorted({a for a, _ in pairs})
-    edges = attribute_edges(df, entity, firsts, group, keep_null=True)
-    present = edges.where(F.col("value").isNotNull()).join(
-        fanout, [*group, "attribute", "value"], "left")
-    partners = F.create_map(*[x for a in firsts
-                              for x in (F.lit(a), literal_array([b for a2, b in pairs if a2 == a]))])
-    absent = (edges.where(F.col("value").isNull())
-              .withColumn("b", F.explode(partners[F.col("attribute")]))
-              .withColumn("fanout", F.lit(None).cast("long")))
-    cells = present.unionByName(absent.select(*present.columns))
-    return (cells.groupBy(*group, entity, F.col("attribute").alias("a"), "b").agg(
-        F.coalesce(F.sum("fanout"), F.lit(0)).alias("fan_sum"),
-        F.max("fanout").alias("fan_max"),
-        F.avg("fanout").alias("fan_mean"),
-    ))
+    edges = attribute_edges(df, entity, firsts, group)
+    per_entity = (edges.join(fanout, [*group, "attribute", "value"])
+                  .groupBy(*group, entity, "pair").agg(
+                      F.sum("fanout").alias("fan_sum"), F.max("fanout").alias("fan_max"),
+                      F.avg("fanout").alias("fan_mean")))
+    grid = _pair_grid(df, entity, len(pairs), group)
+    out = grid.join(per_entity, [*group, entity, "pair"], "left")
+    names = _pair_names(pairs)
+    return out.select(*group, entity, names["a"].alias("a"), names["b"].alias("b"),
+                      F.coalesce("fan_sum", F.lit(0)).cast("long").alias("fan_sum"),
+                      "fan_max", "fan_mean")
 
 
 def pair_sharing(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]],
@@ -134,27 +150,24 @@ def pair_sharing(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]],
     emitted for every orientation in ``pairs``. Entities without a non-null
     pair get ``pair_user_sum`` 0.
     """
-    order = {}
+    order: dict[tuple[str, str], list[tuple[str, str]]] = {}
     for a, b in pairs:
-        key = tuple(sorted((a, b)))
-        order.setdefault(key, []).append((a, b))
+        order.setdefault(tuple(sorted((a, b))), []).append((a, b))
     canonical = list(order)
-    combos = (_pair_rows(df, entity, canonical, group)
-              .groupBy(*group, entity, "a", "b", "va", "vb").agg(F.lit(1).alias("_one"))
+    combos = (_pair_values(df, entity, canonical, group, need_b=True)
+              .groupBy(*group, entity, "pair", "va", "vb").agg(F.lit(1).alias("_one"))
               .drop("_one"))
-    complete = combos.where(F.col("va").isNotNull() & F.col("vb").isNotNull())
-    share = complete.groupBy(*group, "a", "b", "va", "vb").agg(F.count(F.lit(1)).alias("share"))
-    present = complete.join(share, [*group, "a", "b", "va", "vb"])
-    absent = (combos.where(F.col("va").isNull() | F.col("vb").isNull())
-              .withColumn("share", F.lit(0).cast("long")))
-    sums = (present.unionByName(absent)
-            .groupBy(*group, entity, "a", "b").agg(F.sum("share").alias("pair_user_sum")))
-    orientations = F.create_map(*[x for key, ors in order.items() for x in (
-        F.lit(f"{key[0]}|{key[1]}"),
-        F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in ors]))])
-    return (sums.withColumn("_o", F.explode(orientations[F.concat_ws("|", "a", "b")]))
+    share = combos.groupBy(*group, "pair", "va", "vb").agg(F.count(F.lit(1)).alias("share"))
+    sums = (combos.join(share, [*group, "pair", "va", "vb"])
+            .groupBy(*group, entity, "pair").agg(F.sum("share").alias("pair_user_sum")))
+    grid = _pair_grid(df, entity, len(canonical), group)
+    out = grid.join(sums, [*group, entity, "pair"], "left")
+    orientations = F.array(*[
+        F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in order[key]])
+        for key in canonical])
+    return (out.withColumn("_o", F.explode(orientations[F.col("pair")]))
             .select(*group, entity, F.col("_o.a").alias("a"), F.col("_o.b").alias("b"),
-                    "pair_user_sum"))
+                    F.coalesce("pair_user_sum", F.lit(0)).cast("long").alias("pair_user_sum")))
 
 
 def shared_device_users(df: DataFrame, entity: str, attrs: Sequence[str],
@@ -188,33 +201,34 @@ def neighbour_counts(df: DataFrame, entity: str, vias: Sequence[str],
     For a non-null via value v, cnt(v) counts rows with via v and a non-null
     target and nun(v) their distinct targets. Over the entity's rows
     (repeats counting), ``sum_cnt`` and ``sum_nunique`` sum cnt and nun of the
-    row's via value; rows with a null via add 0.
+    row's via value; rows with a null via add 0. The per-value table is
+    keyed by value, and the entity side meets it through distinct edges with
+    their row multiplicity.
     """
-    all_targets = sorted({t for ts in targets.values() for t in ts})
-    values = F.create_map(*[x for t in all_targets for x in (F.lit(t), F.col(t).cast("string"))])
-    plan = F.array(*[F.struct(F.lit(v).alias("via"), F.col(v).cast("string").alias("v"),
-                              literal_array(targets[v]).alias("targets")) for v in vias])
-    rows = df.select(*group, F.explode(plan).alias("_p"), values.alias("_vals"))
-    cells = (rows.where(F.col("_p.v").isNotNull())
-             .select(*group, F.col("_p.via").alias("via"), F.col("_p.v").alias("value"),
-                     F.explode("_p.targets").alias("target"), "_vals")
-             .withColumn("tval", F.col("_vals")[F.col("target")]).drop("_vals")
-             .groupBy(*group, "via", "value", "target", "tval").agg(F.count(F.lit(1)).alias("c")))
-    stats = cells.groupBy(*group, "via", "value", "target").agg(
+    combos = [(v, t) for v in vias for t in targets[v]]
+    entries = F.array(*[F.struct(F.lit(i).alias("combo"), F.col(v).cast("string").alias("value"),
+                                 F.col(t).cast("string").alias("tval"))
+                        for i, (v, t) in enumerate(combos)])
+    names = F.array(*[F.struct(F.lit(v).alias("via"), F.lit(t).alias("target"))
+                      for v, t in combos])
+    cells = (df.select(*group, F.inline(entries)).where(F.col("value").isNotNull())
+             .groupBy(*group, "combo", "value", "tval").agg(F.count(F.lit(1)).alias("c")))
+    stats = (cells.groupBy(*group, "combo", "value").agg(
         F.sum(F.when(F.col("tval").isNotNull(), F.col("c"))).alias("cnt"),
         F.count("tval").alias("nun"))
-    edges = attribute_edges(df, entity, vias, group, keep_null=True).withColumnRenamed(
-        "attribute", "via")
-    present = edges.where(F.col("value").isNotNull()).join(stats, [*group, "via", "value"], "left")
-    target_map = F.create_map(*[x for v in vias for x in (F.lit(v), literal_array(targets[v]))])
-    absent = (edges.where(F.col("value").isNull())
-              .withColumn("target", F.explode(target_map[F.col("via")]))
-              .withColumn("cnt", F.lit(None).cast("long"))
-              .withColumn("nun", F.lit(None).cast("long")))
-    joined = present.unionByName(absent.select(*present.columns))
-    return joined.groupBy(*group, entity, "via", "target").agg(
-        F.coalesce(F.sum(F.col("n") * F.col("cnt")), F.lit(0)).alias("sum_cnt"),
-        F.coalesce(F.sum(F.col("n") * F.col("nun")), F.lit(0)).alias("sum_nunique"))
+        .withColumn("via", names[F.col("combo")]["via"]))
+    edges = attribute_edges(df, entity, vias, group).withColumnRenamed("attribute", "via")
+    per_entity = (edges.join(stats, [*group, "via", "value"])
+                  .groupBy(*group, entity, "combo").agg(
+                      F.sum(F.col("n") * F.col("cnt")).alias("sum_cnt"),
+                      F.sum(F.col("n") * F.col("nun")).alias("sum_nunique")))
+    grid = (df.select(*group, entity).distinct()
+            .withColumn("combo", F.explode(F.sequence(F.lit(0), F.lit(len(combos) - 1)))))
+    out = grid.join(per_entity, [*group, entity, "combo"], "left")
+    return out.select(*group, entity, names[F.col("combo")]["via"].alias("via"),
+                      names[F.col("combo")]["target"].alias("target"),
+                      F.coalesce("sum_cnt", F.lit(0)).cast("long").alias("sum_cnt"),
+                      F.coalesce("sum_nunique", F.lit(0)).cast("long").alias("sum_nunique"))
 
 
 def neighbour_stats(df: DataFrame, entity: str, vias: Sequence[str], columns: Sequence[str],

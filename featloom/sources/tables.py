@@ -95,8 +95,21 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small file is read as one split, and a job that expands each row many
+    times would then run in one task. Inputs that already have enough
+    partitions (any large table) are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               columns: Sequence[str] | None = None) -> DataFrame:
+               columns: Sequence[str] | None = None, spread_rows: bool = True) -> DataFrame:
     """Read one table with its declared schema, keeping only ``columns``."""
     reader = spark.read
     if name in SCHEMAS:
@@ -104,7 +117,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     df = reader.parquet(table_path(data_dir, name))
     if columns is not None:
         df = df.select(*columns)
-    return df
+    return spread(df) if spread_rows else df
 
 
 def read_logs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
