@@ -7,9 +7,13 @@ the null, tie and duplicate rules of every job.
 import pytest
 
 from featloom.plans import account_profiles as profiles
+from featloom.plans import app_features as apps
 from featloom.plans import graph_features as graph
+from featloom.plans import loading
+from featloom.plans import owner_profiles as owners
 from featloom.plans import risk_scoring as scoring
 from featloom.plans import top_values as tops
+from featloom.plans import usage
 from featloom.plans import validation
 from tests.oracle import check
 
@@ -51,6 +55,25 @@ JOBS = [
     (scoring.binary_metrics, scoring.BINARY_METRICS_SQL, None),
     (scoring.score_blend, scoring.SCORE_BLEND_SQL, ["uid"]),
     (validation.multiclass_metrics, validation.MULTICLASS_METRICS_SQL, ["age"]),
+    (apps.app_list_lengths, apps.APP_LIST_LENGTHS_SQL, ["uid"]),
+    (apps.app_category_flags, apps.APP_CATEGORY_FLAGS_SQL, ["uid", "category"]),
+    (apps.app_token_counts, apps.APP_TOKEN_COUNTS_SQL, ["uid", "token"]),
+    (apps.app_token_dictionary, apps.APP_TOKEN_DICTIONARY_SQL, ["token"]),
+    (apps.app_id_sequences, apps.APP_ID_SEQUENCES_SQL, ["uid"]),
+    (apps.device_app_tfidf, apps.DEVICE_APP_TFIDF_SQL, ["device_id", "token"]),
+    (apps.device_tfidf_sums, apps.DEVICE_TFIDF_SUMS_SQL, ["device_id"]),
+    (owners.behavior_minmax, owners.BEHAVIOR_MINMAX_SQL, ["uid"]),
+    (owners.behavior_column_profile, owners.BEHAVIOR_COLUMN_PROFILE_SQL, ["column"]),
+    (owners.profile_label_codes, owners.PROFILE_LABEL_CODES_SQL, ["uid"]),
+    (owners.sex_age_labels, owners.SEX_AGE_LABELS_SQL, ["device_id"]),
+    (usage.usage_duration_by_date, usage.USAGE_DURATION_BY_DATE_SQL, ["uid", "date"]),
+    (usage.usage_duration_by_weekday, usage.USAGE_DURATION_BY_WEEKDAY_SQL, ["uid", "weekday"]),
+    (usage.usage_duration_by_app, usage.USAGE_DURATION_BY_APP_SQL, ["uid", "appid"]),
+    (usage.daily_app_lists, usage.DAILY_APP_LISTS_SQL, ["uid", "date"]),
+    (loading.load_operation_log, loading.LOAD_OPERATION_LOG_SQL, None),
+    (loading.load_transaction_log, loading.LOAD_TRANSACTION_LOG_SQL, None),
+    (loading.load_label_tables, loading.LOAD_LABEL_TABLES_SQL, ["source", "id"]),
+    (loading.load_app_usage_shards, loading.LOAD_APP_USAGE_SHARDS_SQL, None),
 ]
 
 
