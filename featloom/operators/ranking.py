@@ -26,8 +26,9 @@ def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
 
     ``running`` maps an output name to a numeric expression whose cumulative
     sum, up to and including the row, is returned. ``within`` names columns
-    whose values restart the rank; they must lead ``order``, and there may be
-    only a bounded number of such groups (classes, attribute names).
+    whose values restart the rank and the running sums; they must lead
+    ``order``, and there may be only a bounded number of such groups
+    (classes, attribute names, boosting rounds).
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -57,9 +58,16 @@ def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     for name in running:
         out = out.withColumn(name, F.col(f"_off_{name}") + F.sum(f"_v_{name}").over(upto))
     if within:
-        starts = out.groupBy(*within).agg(F.min(rank_col).alias("_start"))
-        out = (out.join(F.broadcast(starts), list(within))
-               .withColumn(rank_col, F.col(rank_col) - F.col("_start") + 1)
-               .drop("_start"))
+        # Per group: its first global rank and the running totals just before it.
+        first = F.struct(F.col(rank_col))
+        starts = out.groupBy(*within).agg(
+            F.min(rank_col).alias("_start"),
+            *[F.min_by(F.col(name) - F.col(f"_v_{name}"), first).alias(f"_base_{name}")
+              for name in running])
+        out = out.join(F.broadcast(starts), list(within)).withColumn(
+            rank_col, F.col(rank_col) - F.col("_start") + 1)
+        for name in running:
+            out = out.withColumn(name, F.col(name) - F.col(f"_base_{name}"))
+        out = out.drop("_start", *[f"_base_{name}" for name in running])
     helper = [_PART, "_off_n", *[f"_off_{r}" for r in running], *[f"_v_{r}" for r in running]]
     return out.drop(*helper)

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from featloom.operators import items
+from featloom.functions import columns as C
+from featloom.operators import embeddings, items, learners, models
+from featloom.operators import folds as folds_op
 from featloom.operators.naive_bayes import multinomial_nb
-from featloom.plans.app_features import APP_TOKEN_COUNTS_SQL
-from featloom.sources.tables import AGE_LABELS, USER_APP_ACTIVED, read_table
+from featloom.operators.wide import fill_features
+from featloom.plans import app_features, owner_profiles, validation
+from featloom.plans.app_features import (APP_SEP, APP_TOKEN_COUNTS_SQL, PACKAGE_SEP,
+                                         SEQUENCE_LENGTH)
+from featloom.session import work_dir
+from featloom.sources.sinks import materialize, write_predictions, write_report
+from featloom.sources.tables import (AGE_LABELS, DEVICE_PACKAGES, USER_APP_ACTIVED,
+                                     read_table)
 
 AGE_CLASSES = [1, 2, 3, 4, 5, 6]
 
@@ -39,3 +50,321 @@ p AS (SELECT uid, age, e / sum(e) OVER (PARTITION BY uid) AS p FROM e)
 SELECT uid, CAST(first(age ORDER BY p DESC, age ASC) AS INTEGER) AS label,
        {', '.join(f'coalesce(max(p) FILTER (WHERE age = {c}), 0.0) AS p_{c}' for c in AGE_CLASSES)}
 FROM p GROUP BY uid"""
+
+
+# --- topics, item vectors and pooled embeddings --------------------------------------------
+
+APP_TOPICS = 10
+DEVICE_TOPICS = 5
+VECTOR_SIZE = 128
+
+
+def _app_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, USER_APP_ACTIVED)
+
+
+def app_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse app token-count vectors of every owner of the active-app lists."""
+    vectors, _ = embeddings.count_vectors(_app_lists(spark, data_dir), "uid",
+                                          C.word_tokens("appid"))
+    return vectors
+
+
+def app_topics(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A 10-topic mixture for every owner, from a topic model fit on all owners' token counts."""
+    return embeddings.topic_mixtures(app_count_vectors(spark, data_dir), "uid", APP_TOPICS, seed)
+
+
+def device_topics(spark: SparkSession, data_dir: str, seed: int = 666) -> DataFrame:
+    """A 5-topic mixture for every device, from its package token counts (learning offset 50)."""
+    packages = read_table(spark, data_dir, DEVICE_PACKAGES)
+    vectors, _ = embeddings.count_vectors(packages, "device_id", C.word_tokens("apps"))
+    return embeddings.topic_mixtures(vectors, "device_id", DEVICE_TOPICS, seed,
+                                     learning_offset=50.0)
+
+
+def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _app_lists(spark, data_dir).select(
+        "uid", C.split_list("appid", APP_SEP).alias("sentence"))
+
+
+def app_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 128-dimensional skip-gram vector for every app id seen at least three times."""
+    _, table = embeddings.item_vectors(_sentences(spark, data_dir), "uid", "sentence",
+                                       VECTOR_SIZE)
+    return table
+
+
+def _pooled(spark: SparkSession, data_dir: str, vectors: DataFrame) -> DataFrame:
+    lists = _app_lists(spark, data_dir)
+    dictionary = items.element_dictionary(lists, "appid", APP_SEP)
+    seqs = items.id_sequences(lists, "uid", "appid", APP_SEP, dictionary, SEQUENCE_LENGTH)
+    positions = (seqs.select("uid", F.explode("ids").alias("token_id"))
+                 .where(F.col("token_id") > 0)
+                 .join(dictionary.select("token", "token_id"), "token_id")
+                 .select("uid", "token"))
+    return embeddings.pool_vectors(positions, "uid", vectors, lists, VECTOR_SIZE)
+
+
+def pooled_app_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, mean and max of the app vectors over each owner's 100-id sequence."""
+    return _pooled(spark, data_dir, app_vectors(spark, data_dir))
+
+
+def age_nn_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 max_iter: int = 100) -> DataFrame:
+    """Age-class probabilities from a 200-200 feed-forward classifier over pooled app vectors.
+
+    The item vectors and the fitted classifier are saved; the output is
+    produced by the reloaded classifier from the saved vectors.
+    """
+    out = out_dir or work_dir(spark, "age_nn_model")
+    _, table = embeddings.item_vectors(_sentences(spark, data_dir), "uid", "sentence",
+                                       VECTOR_SIZE)
+    table.write.mode("overwrite").parquet(f"{out}/app_vectors")
+    pooled = _pooled(spark, data_dir, spark.read.parquet(f"{out}/app_vectors"))
+    labels = read_table(spark, data_dir, AGE_LABELS)
+    rows = labels.join(pooled, "uid", "left")
+    zeros = F.array_repeat(F.lit(0.0), VECTOR_SIZE)
+    feats = F.concat(*[F.coalesce(F.col(c), zeros) for c in ("emb_sum", "emb_mean", "emb_max")])
+    data = rows.select("uid", "age", array_to_vector(feats).alias(models.FEATURES))
+    train = models.canonical(data.where(F.col("age").isNotNull())
+                             .withColumn("label", (F.col("age") - 1).cast("double")), "uid")
+    model = learners.mlp([3 * VECTOR_SIZE, 200, 200, len(AGE_CLASSES)], max_iter=max_iter).fit(train)
+    model.write().overwrite().save(f"{out}/model")
+    reloaded = MultilayerPerceptronClassificationModel.load(f"{out}/model")
+    probs = vector_to_array("probability")
+    scored = reloaded.transform(data).select("uid", *[probs[i].alias(f"p_{c}")
+                                                      for i, c in enumerate(AGE_CLASSES)])
+    scored.write.mode("overwrite").option("header", True).csv(f"{out}/probabilities")
+    return scored
+
+
+# --- stacked learners and boosted age models ---------------------------------------------
+
+STACK_FOLDS = 10
+
+
+def _age_vectors(spark: SparkSession, data_dir: str):
+    """(labelled rows with 0-based label and fold, unlabelled rows) of token-count vectors.
+
+    Owners without a list get the empty (all-zero) count vector.
+    """
+    labels = read_table(spark, data_dir, AGE_LABELS)
+    lists = _app_lists(spark, data_dir)
+    rows = labels.join(lists, "uid", "left").withColumn(
+        "_tokens", F.coalesce(C.word_tokens("appid"), F.array().cast("array<string>")))
+    vectors, _ = embeddings.count_vectors(rows, "uid", F.col("_tokens"))
+    rows = labels.join(vectors, "uid")
+    labelled = folds_op.stratified_folds(
+        rows.where(F.col("age").isNotNull()).withColumn("label", (F.col("age") - 1)),
+        "uid", "label", STACK_FOLDS, 42).withColumn("label", F.col("label").cast("double"))
+    unlabelled = rows.where(F.col("age").isNull()).select("uid", models.FEATURES)
+    return labelled.select("uid", "label", "fold", models.FEATURES), unlabelled
+
+
+def age_stacking_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          refresh: bool = False) -> DataFrame:
+    """Out-of-fold predictions of seven linear and naive Bayes learners on app token counts.
+
+    Ten stratified folds; labelled owners get the class predicted by the fold
+    model that did not see them, unlabelled owners the mean of the ten fold
+    models' classes. The table is saved and reused on a rerun.
+    """
+    out = out_dir or work_dir(spark, "age_stacking_features")
+
+    def build():
+        labelled, unlabelled = _age_vectors(spark, data_dir)
+        return learners.stack_out_of_fold(labelled, unlabelled, "uid", STACK_FOLDS,
+                                          len(AGE_CLASSES))
+    table = materialize(spark, f"{out}/stacked", build, refresh)
+    return table.select("uid", *learners.STACK_LEARNERS)
+
+
+def _age_feature_table(spark: SparkSession, data_dir: str, out: str, refresh: bool) -> DataFrame:
+    """Profile codes, scaled behaviour, stacked outputs and topics per owner, missing as 0."""
+    def build():
+        labels = read_table(spark, data_dir, AGE_LABELS)
+        codes = owner_profiles.profile_label_codes(spark, data_dir)
+        scaled = owner_profiles.behavior_minmax(spark, data_dir)
+        stacked = age_stacking_features(spark, data_dir, f"{out}/stacking", refresh)
+        topics = app_topics(spark, data_dir).select(
+            "uid", *[F.col("topics")[i].alias(f"topic_{i}") for i in range(APP_TOPICS)])
+        table = (labels.join(codes, "uid", "left").join(scaled, "uid", "left")
+                 .join(stacked, "uid", "left").join(topics, "uid", "left"))
+        return fill_features(table, "uid", 0.0)
+    return materialize(spark, f"{out}/features", build, refresh)
+
+
+def _boosted_cv(labelled: DataFrame, k: int, rounds: int):
+    def fit(train):
+        return learners.BoostedMulticlass(len(AGE_CLASSES), rounds=rounds).fit(train)
+
+    def predict(model, rows):
+        p = model.probabilities(rows, ["uid", "label", "fold"])
+        best = learners.label_of([F.col("p")[i] for i in range(len(AGE_CLASSES))],
+                                 list(range(len(AGE_CLASSES))))
+        return p.select("uid", "label", "fold", best.cast("double").alias("prediction"))
+    return learners.cross_validate(labelled, "uid", k, fit, predict)
+
+
+def _age_training(spark, data_dir, table: DataFrame, k: int):
+    cols = [c for c in table.columns if c not in ("uid", "age")]
+    vec = models.assemble(table, "uid", cols, keep=["age"])
+    labelled = folds_op.stratified_folds(
+        vec.where(F.col("age") > 0).withColumn("label", F.col("age") - 1), "uid", "label", k, 42)
+    labelled = models.canonical(labelled.withColumn("label", F.col("label").cast("double")), "uid")
+    labels = read_table(spark, data_dir, AGE_LABELS)
+    unlabelled = vec.join(labels.where(F.col("age").isNull()).select("uid"), "uid", "left_semi")
+    return labelled, unlabelled
+
+
+def _predict_classes(model, rows: DataFrame, key_out: str = "id") -> DataFrame:
+    p = model.probabilities(rows, ["uid"])
+    probs = [F.col("p")[i] for i in range(len(AGE_CLASSES))]
+    return p.select(F.col("uid").alias(key_out),
+                    learners.label_of(probs, AGE_CLASSES).alias("label"),
+                    *[F.col("p")[i].alias(f"p_{c}") for i, c in enumerate(AGE_CLASSES)])
+
+
+def age_cv_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  rounds: int = 20, refresh: bool = False) -> DataFrame:
+    """Ten-fold cross-validated accuracy and MSE (on class numbers) of the age model."""
+    out = out_dir or work_dir(spark, "age_prediction")
+    table = _age_feature_table(spark, data_dir, out, refresh)
+    labelled, _ = _age_training(spark, data_dir, table, STACK_FOLDS)
+    return learners.fold_report(_boosted_cv(labelled, STACK_FOLDS, rounds))
+
+
+def age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   rounds: int = 20, refresh: bool = False) -> DataFrame:
+    """Age class of every unlabelled owner from a boosted multiclass model.
+
+    Features are materialised and reused on a rerun; the ten-fold report is
+    written next to the predictions (``id,label`` with a header). The final
+    model stops early on one held-out fold.
+    """
+    out = out_dir or work_dir(spark, "age_prediction")
+    table = _age_feature_table(spark, data_dir, out, refresh)
+    labelled, unlabelled = _age_training(spark, data_dir, table, STACK_FOLDS)
+    report = learners.fold_report(_boosted_cv(labelled, STACK_FOLDS, rounds))
+    report.write.mode("overwrite").option("header", True).csv(f"{out}/cv_report")
+    model = learners.BoostedMulticlass(len(AGE_CLASSES), rounds=rounds,
+                                       validation_col="is_validation").fit(
+        labelled.withColumn("is_validation", F.col("fold") == 0))
+    preds = _predict_classes(model, unlabelled).select("id", "label")
+    write_predictions(preds, f"{out}/predictions", {"id": "id", "label": "label"})
+    return spark.read.option("header", True).csv(f"{out}/predictions").select(
+        F.col("id").cast("long"), F.col("label").cast("int"))
+
+
+def age_count_vector_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           rounds: int = 20, refresh: bool = False) -> DataFrame:
+    """Age class and probabilities from the stacked token-count learners alone.
+
+    A five-fold accuracy and MSE report is written next to the predictions.
+    """
+    out = out_dir or work_dir(spark, "age_count_vector_model")
+    labels = read_table(spark, data_dir, AGE_LABELS)
+    stacked = age_stacking_features(spark, data_dir, f"{out}/stacking", refresh)
+    table = fill_features(labels.join(stacked, "uid", "left"), "uid", 0.0)
+    labelled, unlabelled = _age_training(spark, data_dir, table, 5)
+    learners.fold_report(_boosted_cv(labelled, 5, rounds)).write.mode("overwrite") \
+        .option("header", True).csv(f"{out}/cv_report")
+    model = learners.BoostedMulticlass(len(AGE_CLASSES), rounds=rounds,
+                                       validation_col="is_validation").fit(
+        labelled.withColumn("is_validation", F.col("fold") == 0))
+    preds = _predict_classes(model, unlabelled)
+    write_predictions(preds, f"{out}/predictions", {c: c for c in preds.columns})
+    return preds
+
+
+def age_sequence_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          rounds: int = 20) -> DataFrame:
+    """Bagged boosting on the 100 padded app-id positions, cross-fit with five folds.
+
+    Reference settings: 40% of features and 63.2% of rows per tree. Roster
+    probabilities are the mean of the five fold models; per-fold accuracy and
+    log loss are written as a report.
+    """
+    out = out_dir or work_dir(spark, "age_sequence_boosting")
+    lists = _app_lists(spark, data_dir)
+    dictionary = items.element_dictionary(lists, "appid", APP_SEP)
+    seqs = items.id_sequences(lists, "uid", "appid", APP_SEP, dictionary, SEQUENCE_LENGTH)
+    labels = read_table(spark, data_dir, AGE_LABELS)
+    table = labels.join(seqs.select("uid", *[F.col("ids")[i].alias(f"pos_{i}")
+                                             for i in range(SEQUENCE_LENGTH)]), "uid", "left")
+    table = fill_features(table, "uid", 0.0)
+    labelled, unlabelled = _age_training(spark, data_dir, table, 5)
+    k = len(AGE_CLASSES)
+    fold_rows, roster_parts = [], []
+    for f in range(5):
+        model = learners.BoostedMulticlass(k, rounds=rounds, subsample=0.632,
+                                           feature_subset="0.4").fit(
+            labelled.where(F.col("fold") != f))
+        held = model.probabilities(labelled.where(F.col("fold") == f), ["uid", "label"])
+        probs = [F.col("p")[i] for i in range(k)]
+        truth = F.col("p")[F.col("label").cast("int")]
+        stats = held.agg(
+            F.avg((learners.label_of(probs, list(range(k))) == F.col("label")).cast("double")),
+            F.avg(-F.log(F.least(F.greatest(truth, F.lit(1e-15)), F.lit(1 - 1e-15))))).first()
+        fold_rows.append((f, float(stats[0]), float(stats[1])))
+        roster_parts.append(model.probabilities(unlabelled, ["uid"]).select(
+            "uid", *[F.col("p")[i].alias(f"p_{c}") for i, c in enumerate(AGE_CLASSES)]))
+    spark.createDataFrame(fold_rows, "fold int, accuracy double, log_loss double") \
+        .write.mode("overwrite").option("header", True).csv(f"{out}/fold_report")
+    roster = roster_parts[0]
+    for p in roster_parts[1:]:
+        roster = roster.unionByName(p)
+    mean = roster.groupBy("uid").agg(*[F.avg(f"p_{c}").alias(f"p_{c}") for c in AGE_CLASSES])
+    probs = [F.col(f"p_{c}") for c in AGE_CLASSES]
+    return mean.select(F.col("uid").alias("id"), learners.label_of(probs, AGE_CLASSES).alias("label"),
+                       *[f"p_{c}" for c in AGE_CLASSES])
+
+
+# The 22 sex-age classes: sex 1-2 by age 0-10, in this column order.
+SEX_AGE_CLASSES = [f"{s}-{a}" for s in (1, 2) for a in range(11)]
+
+
+def sex_age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       rounds: int = 15) -> DataFrame:
+    """Probabilities of the 22 sex-age classes of every unlabelled device.
+
+    Features: package count, TF-IDF sum and the 5-topic mixture. The model is
+    fit on the 70% training part of the labelled devices; its hold-out log
+    loss is written as a report.
+    """
+    out = out_dir or work_dir(spark, "sex_age_prediction")
+    packages = read_table(spark, data_dir, DEVICE_PACKAGES)
+    counts = packages.select("device_id", F.size(C.split_list("apps", PACKAGE_SEP, True))
+                             .cast("double").alias("n_apps"))
+    sums = app_features.device_tfidf_sums(spark, data_dir).select("device_id", "tfidf_sum")
+    topics = device_topics(spark, data_dir).select(
+        "device_id", *[F.col("topics")[i].alias(f"topic_{i}") for i in range(DEVICE_TOPICS)])
+    labels = owner_profiles.sex_age_labels(spark, data_dir)
+    class_index = F.array_position(F.array(*[F.lit(c) for c in SEX_AGE_CLASSES]), F.col("label"))
+    table = (packages.select("device_id").join(counts, "device_id", "left")
+             .join(sums, "device_id", "left").join(topics, "device_id", "left")
+             .join(labels.select("device_id", "label"), "device_id", "left"))
+    cols = ["n_apps", "tfidf_sum", *[f"topic_{i}" for i in range(DEVICE_TOPICS)]]
+    vec = models.assemble(table.withColumn("_cls", class_index - 1), "device_id", cols,
+                          keep=["_cls"])
+    split = validation.holdout_split(spark, data_dir)
+    labelled = (vec.where(F.col("_cls") >= 0).join(split, "device_id")
+                .select("device_id", F.col("_cls").cast("double").alias("label"), "holdout",
+                        models.FEATURES))
+    labelled = models.canonical(labelled, "device_id")
+    model = learners.BoostedMulticlass(len(SEX_AGE_CLASSES), rounds=rounds).fit(
+        labelled.where(~F.col("holdout")))
+    held = model.probabilities(labelled.where(F.col("holdout")).withColumnRenamed("device_id", "uid"),
+                               ["uid", "label"])
+    truth = F.col("p")[F.col("label").cast("int")]
+    loss = held.agg(F.avg(-F.log(F.least(F.greatest(truth, F.lit(1e-15)),
+                                         F.lit(1 - 1e-15))))).first()[0]
+    write_report(spark, f"{out}/report", [("holdout_log_loss", loss)])
+    unlabelled = vec.where(F.col("_cls").isNull()).withColumnRenamed("device_id", "uid")
+    names = [f"p_{c.replace('-', '_')}" for c in SEX_AGE_CLASSES]
+    probs = model.probabilities(unlabelled, ["uid"]).select(
+        F.col("uid").alias("device_id"), *[F.col("p")[i].alias(n) for i, n in enumerate(names)])
+    probs.write.mode("overwrite").option("header", True).csv(f"{out}/probabilities")
+    return probs
