@@ -15,7 +15,7 @@ from featloom.operators.wide import fill_features
 from featloom.plans import app_features, owner_profiles, validation
 from featloom.plans.app_features import (APP_SEP, APP_TOKEN_COUNTS_SQL, PACKAGE_SEP,
                                          SEQUENCE_LENGTH)
-from featloom.session import work_dir
+from featloom.session import dataset_dir, work_dir
 from featloom.sources.sinks import materialize, write_predictions, write_report
 from featloom.sources.tables import (AGE_LABELS, DEVICE_PACKAGES, USER_APP_ACTIVED,
                                      read_table)
@@ -171,7 +171,7 @@ def age_stacking_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     model that did not see them, unlabelled owners the mean of the ten fold
     models' classes. The table is saved and reused on a rerun.
     """
-    out = out_dir or work_dir(spark, "age_stacking_features")
+    out = out_dir or dataset_dir(spark, "age_stacking_features", data_dir)
 
     def build():
         labelled, unlabelled = _age_vectors(spark, data_dir)
@@ -187,7 +187,7 @@ def _age_feature_table(spark: SparkSession, data_dir: str, out: str, refresh: bo
         labels = read_table(spark, data_dir, AGE_LABELS)
         codes = owner_profiles.profile_label_codes(spark, data_dir)
         scaled = owner_profiles.behavior_minmax(spark, data_dir)
-        stacked = age_stacking_features(spark, data_dir, f"{out}/stacking", refresh)
+        stacked = age_stacking_features(spark, data_dir, refresh=refresh)
         topics = app_topics(spark, data_dir).select(
             "uid", *[F.col("topics")[i].alias(f"topic_{i}") for i in range(APP_TOPICS)])
         table = (labels.join(codes, "uid", "left").join(scaled, "uid", "left")
@@ -230,7 +230,7 @@ def _predict_classes(model, rows: DataFrame, key_out: str = "id") -> DataFrame:
 def age_cv_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   rounds: int = 20, refresh: bool = False) -> DataFrame:
     """Ten-fold cross-validated accuracy and MSE (on class numbers) of the age model."""
-    out = out_dir or work_dir(spark, "age_prediction")
+    out = out_dir or dataset_dir(spark, "age_prediction", data_dir)
     table = _age_feature_table(spark, data_dir, out, refresh)
     labelled, _ = _age_training(spark, data_dir, table, STACK_FOLDS)
     return learners.fold_report(_boosted_cv(labelled, STACK_FOLDS, rounds))
@@ -244,7 +244,7 @@ def age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     written next to the predictions (``id,label`` with a header). The final
     model stops early on one held-out fold.
     """
-    out = out_dir or work_dir(spark, "age_prediction")
+    out = out_dir or dataset_dir(spark, "age_prediction", data_dir)
     table = _age_feature_table(spark, data_dir, out, refresh)
     labelled, unlabelled = _age_training(spark, data_dir, table, STACK_FOLDS)
     report = learners.fold_report(_boosted_cv(labelled, STACK_FOLDS, rounds))
@@ -266,7 +266,7 @@ def age_count_vector_model(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out = out_dir or work_dir(spark, "age_count_vector_model")
     labels = read_table(spark, data_dir, AGE_LABELS)
-    stacked = age_stacking_features(spark, data_dir, f"{out}/stacking", refresh)
+    stacked = age_stacking_features(spark, data_dir, refresh=refresh)
     table = fill_features(labels.join(stacked, "uid", "left"), "uid", 0.0)
     labelled, unlabelled = _age_training(spark, data_dir, table, 5)
     learners.fold_report(_boosted_cv(labelled, 5, rounds)).write.mode("overwrite") \

@@ -23,15 +23,15 @@ from featloom.operators.blend import blend_scores
 from featloom.operators.ranking import ranked
 from featloom.plans import user_features
 from featloom.plans.account_profiles import user_activity_contrast, user_outcome_counts
-from featloom.session import work_dir
+from featloom.session import dataset_dir
 from featloom.sources.sinks import materialize, write_predictions, write_report
 from featloom.sources.tables import RISK_TAGS, read_table
 
 SEED = 42
 
 
-def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return out_dir or work_dir(spark, name)
+def _out(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> str:
+    return out_dir or dataset_dir(spark, name, data_dir)
 
 
 def _split_roster(spark, data_dir, features: DataFrame):
@@ -88,7 +88,7 @@ def baseline_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None
     features per tree, positives weighted by negatives / positives. The
     hold-out half is the second half of the tagged accounts by account id.
     """
-    out = _out(spark, "baseline_risk_model", out_dir)
+    out = _out(spark, "baseline_risk_model", data_dir, out_dir)
     features = materialize(spark, f"{out}/features",
                            lambda: user_features.baseline_user_features(spark, data_dir), True)
     tagged, roster = _split_roster(spark, data_dir, features)
@@ -142,7 +142,7 @@ def behaviour_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None
     weight 0.3 on positive rows; the training weighted TPR is reported. The
     feature table is materialised and reused on a rerun unless ``refresh``.
     """
-    out = _out(spark, "behaviour_risk_model", out_dir)
+    out = _out(spark, "behaviour_risk_model", data_dir, out_dir)
     scores = _behaviour_scores(spark, data_dir, out, rounds, refresh)
     write_predictions(scores, f"{out}/predictions", {"uid": "UID", "tag": "Tag"})
     return spark.read.option("header", True).csv(f"{out}/predictions").select(
@@ -175,7 +175,7 @@ def graph_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Roster scores are the mean of the five fold models; out-of-fold log loss
     and weighted TPR are reported.
     """
-    out = _out(spark, "graph_risk_model", out_dir)
+    out = _out(spark, "graph_risk_model", data_dir, out_dir)
     features = materialize(spark, f"{out}/features",
                            lambda: user_features.graph_user_features(spark, data_dir), True)
     return _cross_fit_model(spark, data_dir, features, out, max_rounds, 6)
@@ -184,7 +184,7 @@ def graph_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def neighbourhood_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              max_rounds: int = 5000) -> DataFrame:
     """Five-fold cross-fit on the neighbourhood features with early stopping."""
-    out = _out(spark, "neighbourhood_risk_model", out_dir)
+    out = _out(spark, "neighbourhood_risk_model", data_dir, out_dir)
     features = materialize(spark, f"{out}/features",
                            lambda: user_features.neighbourhood_user_features(spark, data_dir),
                            True)
@@ -193,7 +193,7 @@ def neighbourhood_risk_model(spark: SparkSession, data_dir: str, out_dir: str |
 
 def risk_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Final fraud score: the behaviour and graph model scores blended on the account id."""
-    out = _out(spark, "risk_ensemble", out_dir)
+    out = _out(spark, "risk_ensemble", data_dir, out_dir)
     p1 = behaviour_risk_model(spark, data_dir, f"{out}/behaviour", refresh=True)
     p2 = graph_risk_model(spark, data_dir, f"{out}/graph")
     both = p1.select("uid", F.col("tag").alias("p1")).join(
@@ -300,7 +300,7 @@ def boosting_round_curve(spark: SparkSession, data_dir: str, max_rounds: int = 3
     for f in range(3):
         model = est.fit(train.where(F.col("fold") != f))
         held = train.where(F.col("fold") == f)
-        losses.append(model.evaluateEachIteration(held, "logistic"))
+        losses.append(model.evaluateEachIteration(held))
         staged.append(_staged_scores(model, held))
     n = len(losses[0])
     mean = [sum(ls[r] for ls in losses) / 3 for r in range(n)]

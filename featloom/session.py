@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -56,3 +57,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A named output folder under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "featloom-out", name)
+
+
+def dataset_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A named output folder for results derived from one input folder.
+
+    Materialised tables are reused only for the same input folder.
+    """
+    digest = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return work_dir(spark, f"{name}/{digest}")
