@@ -82,12 +82,12 @@ def entity_degree_stats(df: DataFrame, entity: str, attrs: Sequence[str],
 
 
 def _pair_values(df: DataFrame, entity: str | None, pairs: Sequence[tuple[str, str]],
-                 group: Sequence[str], need_b: bool) -> DataFrame:
+                 group: Sequence[str], need_b: bool, either: bool = False) -> DataFrame:
     """One row per input row and pair with a non-null first value: ``(group..., [entity,] pair, va, vb)``.
 
     ``pair`` is the position of the pair in ``pairs``; an integer key keeps the
     shuffled rows small. With ``need_b`` rows with a null second value are
-    dropped as well.
+    dropped as well; with ``either`` a row is kept when either value is non-null.
     """
     ids = [*group] + ([entity] if entity else [])
     entries = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).cast("string").alias("va"),
@@ -97,6 +97,8 @@ def _pair_values(df: DataFrame, entity: str | None, pairs: Sequence[tuple[str, s
     keep = F.col("va").isNotNull()
     if need_b:
         keep = keep & F.col("vb").isNotNull()
+    if either:
+        keep = F.col("va").isNotNull() | F.col("vb").isNotNull()
     return rows.where(keep)
 
 
@@ -118,15 +120,30 @@ def attribute_fanout(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]
     fanout(v) is the number of distinct non-null b values on rows whose a is v
     (0 when all are null). Over the entity's distinct non-null a values:
     ``fan_sum`` (0 with none), ``fan_max`` and ``fan_mean`` (null with none).
-    The fan-out table is keyed by value, not by entity, so the entity side
-    only meets it through its distinct (attribute, value) edges.
+
+    The distinct value combinations of (a, b) and of (b, a) are the same set,
+    so each unordered pair is expanded once and read in both directions. The
+    fan-out table is keyed by value, not by entity, so the entity side only
+    meets it through its distinct (attribute, value) edges.
     """
     pairs = list(pairs)
-    fanout = (_pair_values(df, None, pairs, group, need_b=False)
-              .groupBy(*group, "pair", "va", "vb").agg(F.lit(1).alias("_one"))
-              .groupBy(*group, "pair", "va").agg(F.count("vb").alias("fanout"))
-              .withColumn("attribute", _pair_names(pairs)["a"])
-              .withColumnRenamed("va", "value"))
+    canonical = list(dict.fromkeys(tuple(sorted(p)) for p in pairs))
+    index = {p: i for i, p in enumerate(pairs)}
+    combos = (_pair_values(df, None, canonical, group, need_b=False, either=True)
+              .groupBy(*group, "pair", "va", "vb").agg(F.lit(1).alias("_one")).drop("_one"))
+    # For each canonical pair: the position of (x, y) and of (y, x) in ``pairs``, or -1.
+    forward = F.array(*[F.lit(index.get((x, y), -1)) for x, y in canonical])
+    backward = F.array(*[F.lit(index.get((y, x), -1)) for x, y in canonical])
+    first = (combos.where(F.col("va").isNotNull())
+             .groupBy(*group, "pair", "va").agg(F.count("vb").alias("fanout"))
+             .select(*group, forward[F.col("pair")].alias("pair"), F.col("va").alias("value"),
+                     "fanout"))
+    second = (combos.where(F.col("vb").isNotNull())
+              .groupBy(*group, "pair", "vb").agg(F.count("va").alias("fanout"))
+              .select(*group, backward[F.col("pair")].alias("pair"), F.col("vb").alias("value"),
+                      "fanout"))
+    fanout = (first.unionByName(second).where(F.col("pair") >= 0)
+              .withColumn("attribute", _pair_names(pairs)["a"]))
     firsts = sorted({a for a, _ in pairs})
     edges = attribute_edges(df, entity, firsts, group)
     per_entity = (edges.join(fanout, [*group, "attribute", "value"])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featloom.operators import graph
+from featloom.operators.reshape import to_long
 from featloom.plans import presets
 from featloom.plans.sqltext import unpivot, values_table
 from featloom.sources.tables import (OPERATION, OPERATION_COLUMNS, OPERATION_LOG, TRANSACTION,
@@ -57,7 +58,7 @@ def approx_value_popularity(spark: SparkSession, data_dir: str,
     The set of values is exact; only the per-value account count is estimated.
     """
     def build(log, df):
-        long = graph.to_long(df, ["split", "uid"], presets.POPULARITY_ATTRS[log])
+        long = to_long(df, ["split", "uid"], presets.POPULARITY_ATTRS[log])
         return (long.where(F.col("value").isNotNull())
                 .groupBy("split", "attribute", "value")
                 .agg(F.approx_count_distinct("uid", relative_sd).alias("n_users_approx")))
