@@ -65,8 +65,8 @@ def _app_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse app token-count vectors of every owner of the active-app lists."""
-    vectors, _ = embeddings.count_vectors(_app_lists(spark, data_dir), "uid",
-                                          C.word_tokens("appid"))
+    tokens = F.coalesce(C.word_tokens("appid"), F.array().cast("array<string>"))
+    vectors, _ = embeddings.count_vectors(_app_lists(spark, data_dir), "uid", tokens)
     return vectors
 
 
@@ -78,7 +78,8 @@ def app_topics(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
 def device_topics(spark: SparkSession, data_dir: str, seed: int = 666) -> DataFrame:
     """A 5-topic mixture for every device, from its package token counts (learning offset 50)."""
     packages = read_table(spark, data_dir, DEVICE_PACKAGES)
-    vectors, _ = embeddings.count_vectors(packages, "device_id", C.word_tokens("apps"))
+    tokens = F.coalesce(C.word_tokens("apps"), F.array().cast("array<string>"))
+    vectors, _ = embeddings.count_vectors(packages, "device_id", tokens)
     return embeddings.topic_mixtures(vectors, "device_id", DEVICE_TOPICS, seed,
                                      learning_offset=50.0)
 

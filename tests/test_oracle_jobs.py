@@ -80,3 +80,34 @@ JOBS = [
 @pytest.mark.parametrize("job,sql,keys", JOBS, ids=[j[0].__name__ for j in JOBS])
 def test_job_matches_reference_sql(spark, odd, job, sql, keys):
     check(job(spark, odd), odd, sql, keys)
+
+
+def test_amount_quartiles_within_rank_error(spark, odd):
+    out = {r.uid: r for r in profiles.approx_amount_quantiles(spark, odd).collect()}
+    amounts = {}
+    for r in spark.read.parquet(f"{odd}/transaction_log.parquet").select("uid", "trans_amt") \
+            .where("trans_amt IS NOT NULL AND NOT isnan(trans_amt)").collect():
+        amounts.setdefault(r.uid, []).append(r.trans_amt)
+    for uid, values in amounts.items():
+        values.sort()
+        n = len(values)
+        row = out[uid]
+        assert row.n == n
+        for p, q in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
+            positions = [i + 1 for i, v in enumerate(values) if v == q]
+            assert positions and min(abs(r - p * n) for r in positions) <= 0.01 * n + 1
+
+
+def test_approx_counts_within_bounds(spark, odd):
+    exact = {(r.log, r.uid, r.attribute): r.n_distinct
+             for r in profiles.user_attribute_nunique(spark, odd).collect()}
+    for r in profiles.approx_user_nunique(spark, odd).collect():
+        d = exact[(r.log, r.uid, r.attribute)]
+        assert abs(r.n_distinct_approx - d) <= 0.05 * d + 1
+        assert (d == 0) == (r.n_distinct_approx == 0)
+    users = {(r.log, r.split, r.attribute, r.value): r.n_users
+             for r in graph.value_popularity(spark, odd).collect()}
+    approx = {(r.log, r.split, r.attribute, r.value): r.n_users_approx
+              for r in graph.approx_value_popularity(spark, odd).collect()}
+    assert set(users) == set(approx)
+    assert all(abs(approx[k] - u) <= 0.05 * u + 1 for k, u in users.items())
