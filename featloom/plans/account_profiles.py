@@ -160,7 +160,7 @@ GROUP BY uid, attribute""")
 
 
 def approx_user_nunique(spark: SparkSession, data_dir: str,
-                        relative_sd: float = 0.01) -> DataFrame:
+                        relative_sd: float = 0.015) -> DataFrame:
     """Per account and log column: approximate distinct non-null values (HyperLogLog++)."""
     parts = []
     for log, table in LOG_TABLES.items():

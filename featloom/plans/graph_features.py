@@ -52,10 +52,12 @@ GROUP BY split, attribute, value""")
 
 
 def approx_value_popularity(spark: SparkSession, data_dir: str,
-                            relative_sd: float = 0.01) -> DataFrame:
+                            relative_sd: float = 0.015) -> DataFrame:
     """Approximate distinct accounts per value (HyperLogLog++), for very large logs.
 
     The set of values is exact; only the per-value account count is estimated.
+    A relative SD of 0.015 (8192 registers) keeps a 5% error bound beyond four
+    standard deviations; small counts are estimated almost exactly.
     """
     def build(log, df):
         long = to_long(df, ["split", "uid"], presets.POPULARITY_ATTRS[log])
