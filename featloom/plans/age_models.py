@@ -16,7 +16,7 @@ from featloom.plans import app_features, owner_profiles, validation
 from featloom.plans.app_features import (APP_SEP, APP_TOKEN_COUNTS_SQL, PACKAGE_SEP,
                                          SEQUENCE_LENGTH)
 from featloom.session import dataset_dir, work_dir
-from featloom.sources.sinks import materialize, write_predictions, write_report
+from featloom.sources.sinks import materialize, new_run, write_predictions, write_report
 from featloom.sources.tables import (AGE_LABELS, DEVICE_PACKAGES, USER_APP_ACTIVED,
                                      read_table)
 
@@ -119,10 +119,10 @@ def age_nn_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     The item vectors and the fitted classifier are saved; the output is
     produced by the reloaded classifier from the saved vectors.
     """
-    out = out_dir or work_dir(spark, "age_nn_model")
+    out = new_run(out_dir or work_dir(spark, "age_nn_model"))
     _, table = embeddings.item_vectors(_sentences(spark, data_dir), "uid", "sentence",
                                        VECTOR_SIZE)
-    table.write.mode("overwrite").parquet(f"{out}/app_vectors")
+    table.write.parquet(f"{out}/app_vectors")
     pooled = _pooled(spark, data_dir, spark.read.parquet(f"{out}/app_vectors"))
     labels = read_table(spark, data_dir, AGE_LABELS)
     rows = labels.join(pooled, "uid", "left")
@@ -132,12 +132,12 @@ def age_nn_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     train = models.canonical(data.where(F.col("age").isNotNull())
                              .withColumn("label", (F.col("age") - 1).cast("double")), "uid")
     model = learners.mlp([3 * VECTOR_SIZE, 200, 200, len(AGE_CLASSES)], max_iter=max_iter).fit(train)
-    model.write().overwrite().save(f"{out}/model")
+    model.save(f"{out}/model")
     reloaded = MultilayerPerceptronClassificationModel.load(f"{out}/model")
     probs = vector_to_array("probability")
     scored = reloaded.transform(data).select("uid", *[probs[i].alias(f"p_{c}")
                                                       for i, c in enumerate(AGE_CLASSES)])
-    scored.write.mode("overwrite").option("header", True).csv(f"{out}/probabilities")
+    scored.write.option("header", True).csv(f"{out}/probabilities")
     return scored
 
 
@@ -172,17 +172,17 @@ def age_stacking_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     model that did not see them, unlabelled owners the mean of the ten fold
     models' classes. The table is saved and reused on a rerun.
     """
-    out = out_dir or dataset_dir(spark, "age_stacking_features", data_dir)
+    base = out_dir or dataset_dir(spark, "age_stacking_features", data_dir)
 
     def build():
         labelled, unlabelled = _age_vectors(spark, data_dir)
         return learners.stack_out_of_fold(labelled, unlabelled, "uid", STACK_FOLDS,
                                           len(AGE_CLASSES))
-    table = materialize(spark, f"{out}/stacked", build, refresh)
+    table = materialize(spark, base, "stacked", build, refresh, new_run(base))
     return table.select("uid", *learners.STACK_LEARNERS)
 
 
-def _age_feature_table(spark: SparkSession, data_dir: str, out: str, refresh: bool) -> DataFrame:
+def _age_feature_table(spark: SparkSession, data_dir: str, base: str, refresh: bool) -> DataFrame:
     """Profile codes, scaled behaviour, stacked outputs and topics per owner, missing as 0."""
     def build():
         labels = read_table(spark, data_dir, AGE_LABELS)
@@ -194,7 +194,7 @@ def _age_feature_table(spark: SparkSession, data_dir: str, out: str, refresh: bo
         table = (labels.join(codes, "uid", "left").join(scaled, "uid", "left")
                  .join(stacked, "uid", "left").join(topics, "uid", "left"))
         return fill_features(table, "uid", 0.0)
-    return materialize(spark, f"{out}/features", build, refresh)
+    return materialize(spark, base, "features", build, refresh, new_run(base))
 
 
 def _boosted_cv(labelled: DataFrame, k: int, rounds: int):
@@ -231,8 +231,8 @@ def _predict_classes(model, rows: DataFrame, key_out: str = "id") -> DataFrame:
 def age_cv_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   rounds: int = 20, refresh: bool = False) -> DataFrame:
     """Ten-fold cross-validated accuracy and MSE (on class numbers) of the age model."""
-    out = out_dir or dataset_dir(spark, "age_prediction", data_dir)
-    table = _age_feature_table(spark, data_dir, out, refresh)
+    base = out_dir or dataset_dir(spark, "age_prediction", data_dir)
+    table = _age_feature_table(spark, data_dir, base, refresh)
     labelled, _ = _age_training(spark, data_dir, table, STACK_FOLDS)
     return learners.fold_report(_boosted_cv(labelled, STACK_FOLDS, rounds))
 
@@ -245,11 +245,12 @@ def age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     written next to the predictions (``id,label`` with a header). The final
     model stops early on one held-out fold.
     """
-    out = out_dir or dataset_dir(spark, "age_prediction", data_dir)
-    table = _age_feature_table(spark, data_dir, out, refresh)
+    base = out_dir or dataset_dir(spark, "age_prediction", data_dir)
+    out = new_run(base)
+    table = _age_feature_table(spark, data_dir, base, refresh)
     labelled, unlabelled = _age_training(spark, data_dir, table, STACK_FOLDS)
     report = learners.fold_report(_boosted_cv(labelled, STACK_FOLDS, rounds))
-    report.write.mode("overwrite").option("header", True).csv(f"{out}/cv_report")
+    report.write.option("header", True).csv(f"{out}/cv_report")
     model = learners.BoostedMulticlass(len(AGE_CLASSES), rounds=rounds,
                                        validation_col="is_validation").fit(
         labelled.withColumn("is_validation", F.col("fold") == 0))
@@ -265,12 +266,12 @@ def age_count_vector_model(spark: SparkSession, data_dir: str, out_dir: str | No
 
     A five-fold accuracy and MSE report is written next to the predictions.
     """
-    out = out_dir or work_dir(spark, "age_count_vector_model")
+    out = new_run(out_dir or work_dir(spark, "age_count_vector_model"))
     labels = read_table(spark, data_dir, AGE_LABELS)
     stacked = age_stacking_features(spark, data_dir, refresh=refresh)
     table = fill_features(labels.join(stacked, "uid", "left"), "uid", 0.0)
     labelled, unlabelled = _age_training(spark, data_dir, table, 5)
-    learners.fold_report(_boosted_cv(labelled, 5, rounds)).write.mode("overwrite") \
+    learners.fold_report(_boosted_cv(labelled, 5, rounds)).write \
         .option("header", True).csv(f"{out}/cv_report")
     model = learners.BoostedMulticlass(len(AGE_CLASSES), rounds=rounds,
                                        validation_col="is_validation").fit(
@@ -288,7 +289,7 @@ def age_sequence_boosting(spark: SparkSession, data_dir: str, out_dir: str | Non
     probabilities are the mean of the five fold models; per-fold accuracy and
     log loss are written as a report.
     """
-    out = out_dir or work_dir(spark, "age_sequence_boosting")
+    out = new_run(out_dir or work_dir(spark, "age_sequence_boosting"))
     lists = _app_lists(spark, data_dir)
     dictionary = items.element_dictionary(lists, "appid", APP_SEP)
     seqs = items.id_sequences(lists, "uid", "appid", APP_SEP, dictionary, SEQUENCE_LENGTH)
@@ -313,7 +314,7 @@ def age_sequence_boosting(spark: SparkSession, data_dir: str, out_dir: str | Non
         roster_parts.append(model.probabilities(unlabelled, ["uid"]).select(
             "uid", *[F.col("p")[i].alias(f"p_{c}") for i, c in enumerate(AGE_CLASSES)]))
     spark.createDataFrame(fold_rows, "fold int, accuracy double, log_loss double") \
-        .write.mode("overwrite").option("header", True).csv(f"{out}/fold_report")
+        .write.option("header", True).csv(f"{out}/fold_report")
     roster = roster_parts[0]
     for p in roster_parts[1:]:
         roster = roster.unionByName(p)
@@ -335,7 +336,7 @@ def sex_age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None =
     fit on the 70% training part of the labelled devices; its hold-out log
     loss is written as a report.
     """
-    out = out_dir or work_dir(spark, "sex_age_prediction")
+    out = new_run(out_dir or work_dir(spark, "sex_age_prediction"))
     packages = read_table(spark, data_dir, DEVICE_PACKAGES)
     counts = packages.select("device_id", F.size(C.split_list("apps", PACKAGE_SEP, True))
                              .cast("double").alias("n_apps"))
@@ -367,5 +368,5 @@ def sex_age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None =
     names = [f"p_{c.replace('-', '_')}" for c in SEX_AGE_CLASSES]
     probs = model.probabilities(unlabelled, ["uid"]).select(
         F.col("uid").alias("device_id"), *[F.col("p")[i].alias(n) for i, n in enumerate(names)])
-    probs.write.mode("overwrite").option("header", True).csv(f"{out}/probabilities")
+    probs.write.option("header", True).csv(f"{out}/probabilities")
     return probs

@@ -1,8 +1,10 @@
 """Loading jobs: read raw tables with explicit schemas, validate, quarantine and write.
 
-Each job writes its clean rows and its quarantine under an output folder
-(by default a named folder under the session's shared checkpoint folder),
-replacing any earlier output, and returns the clean rows read back.
+Each job writes its clean rows and its quarantine into a fresh run folder
+under an output folder (by default a named folder under the session's
+shared checkpoint folder); the newest run is the current output, so a rerun
+replaces the earlier one without appending. The clean rows are returned
+read back.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from featloom.session import work_dir
 from featloom.sources import loaders
+from featloom.sources.sinks import new_run
 from featloom.sources.tables import (AGE_LABELS, DEVICE_LABELS, OPERATION_COLUMNS, OPERATION_LOG,
                                      RISK_TAGS, TRANSACTION_COLUMNS, TRANSACTION_LOG,
                                      USER_APP_USAGE, read_table)
@@ -33,7 +36,7 @@ def _load_log(spark: SparkSession, data_dir: str, table: str, columns: list[str]
               out_dir: str | None) -> DataFrame:
     raw = read_table(spark, data_dir, table)
     valid, quarantine = loaders.split_valid(raw, _log_rules)
-    target = out_dir or work_dir(spark, f"load_{table}")
+    target = new_run(out_dir or work_dir(spark, f"load_{table}"))
     clean_path, _ = loaders.write_outputs(valid, quarantine, target, partition_by=["split"])
     return spark.read.parquet(clean_path).select(*columns)
 
@@ -107,10 +110,10 @@ def load_label_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     valid = (checked.where(F.col("reason").isNull())
              .select("source", "id", "label", F.col("label").isNull().alias("roster")))
     quarantine = checked.where(F.col("reason").isNotNull()).select("source", "id", "label", "reason")
-    target = out_dir or work_dir(spark, "load_label_tables")
-    valid.where(~F.col("roster")).write.mode("overwrite").parquet(f"{target}/training_labels")
-    valid.where(F.col("roster")).write.mode("overwrite").parquet(f"{target}/scoring_rosters")
-    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+    target = new_run(out_dir or work_dir(spark, "load_label_tables"))
+    valid.where(~F.col("roster")).write.parquet(f"{target}/training_labels")
+    valid.where(F.col("roster")).write.parquet(f"{target}/scoring_rosters")
+    quarantine.write.parquet(f"{target}/quarantine")
     return (spark.read.parquet(f"{target}/training_labels")
             .unionByName(spark.read.parquet(f"{target}/scoring_rosters")))
 
@@ -155,7 +158,7 @@ def load_app_usage_shards(spark: SparkSession, data_dir: str,
     valid, quarantine = loaders.split_valid(raw.select("uid", "appid", "duration", "times", "date",
                                                        "shard"), rules, nan_text=False)
     valid = valid.withColumn("weekday", F.weekday("date"))
-    target = out_dir or work_dir(spark, "load_app_usage_shards")
+    target = new_run(out_dir or work_dir(spark, "load_app_usage_shards"))
     clean_path, _ = loaders.write_outputs(valid, quarantine, target, partition_by=["date"])
     return spark.read.parquet(clean_path).select(
         "uid", "appid", "duration", "times", F.col("date").cast("date"), "shard", "weekday")

@@ -24,7 +24,7 @@ from featloom.operators.ranking import ranked
 from featloom.plans import user_features
 from featloom.plans.account_profiles import user_activity_contrast, user_outcome_counts
 from featloom.session import dataset_dir
-from featloom.sources.sinks import materialize, write_predictions, write_report
+from featloom.sources.sinks import materialize, new_run, write_predictions, write_report
 from featloom.sources.tables import RISK_TAGS, read_table
 
 SEED = 42
@@ -88,9 +88,10 @@ def baseline_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None
     features per tree, positives weighted by negatives / positives. The
     hold-out half is the second half of the tagged accounts by account id.
     """
-    out = _out(spark, "baseline_risk_model", data_dir, out_dir)
-    features = materialize(spark, f"{out}/features",
-                           lambda: user_features.baseline_user_features(spark, data_dir), True)
+    base = _out(spark, "baseline_risk_model", data_dir, out_dir)
+    out = new_run(base)
+    features = materialize(spark, base, "features",
+                           lambda: user_features.baseline_user_features(spark, data_dir), True, out)
     tagged, roster = _split_roster(spark, data_dir, features)
     tagged = models.canonical(tagged, "uid")
     n_pos = tagged.where(F.col("label") == 1).count()
@@ -106,7 +107,7 @@ def baseline_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None
     accuracy = held.agg(F.avg(((F.col("score") >= 0.5) == (F.col("label") == 1))
                               .cast("double"))).first()[0]
     final = _fit_weighted(tagged, est, weight)
-    final.write().overwrite().save(f"{out}/model")
+    final.save(f"{out}/model")
     reloaded = GBTClassificationModel.load(f"{out}/model")
     scores = models.positive_probability(reloaded.transform(roster)).select(
         "uid", F.col("score").alias("tag"))
@@ -117,14 +118,15 @@ def baseline_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None
         F.col("UID").cast("long").alias("uid"), F.col("Tag").cast("double").alias("tag"))
 
 
-def _behaviour_scores(spark, data_dir, out: str, rounds: int, refresh: bool):
-    features = materialize(spark, f"{out}/features",
-                           lambda: user_features.behaviour_user_features(spark, data_dir), refresh)
+def _behaviour_scores(spark, data_dir, base: str, out: str, rounds: int, refresh: bool):
+    features = materialize(spark, base, "features",
+                           lambda: user_features.behaviour_user_features(spark, data_dir), refresh,
+                           out)
     tagged, roster = _split_roster(spark, data_dir, features)
     tagged = models.canonical(tagged, "uid")
     est = models.gbt(rounds, 4, 0.05, SEED, weight_col="weight")
     model = _fit_weighted(tagged, est, 0.3)
-    model.write().overwrite().save(f"{out}/model")
+    model.save(f"{out}/model")
     train_scores = models.positive_probability(model.transform(tagged)).withColumn(
         "label", F.col("label").cast("int"))
     train_tpr = metrics.weighted_tpr(metrics.roc_points(train_scores, "uid")).first()
@@ -142,8 +144,9 @@ def behaviour_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None
     weight 0.3 on positive rows; the training weighted TPR is reported. The
     feature table is materialised and reused on a rerun unless ``refresh``.
     """
-    out = _out(spark, "behaviour_risk_model", data_dir, out_dir)
-    scores = _behaviour_scores(spark, data_dir, out, rounds, refresh)
+    base = _out(spark, "behaviour_risk_model", data_dir, out_dir)
+    out = new_run(base)
+    scores = _behaviour_scores(spark, data_dir, base, out, rounds, refresh)
     write_predictions(scores, f"{out}/predictions", {"uid": "UID", "tag": "Tag"})
     return spark.read.option("header", True).csv(f"{out}/predictions").select(
         F.col("UID").cast("long").alias("uid"), F.col("Tag").cast("double").alias("tag"))
@@ -161,7 +164,7 @@ def _cross_fit_model(spark, data_dir, features: DataFrame, out: str, max_rounds:
     oof, mean, _ = models.cross_fit(tagged, roster, "uid", 5, make, early_stop=True)
     oof = models.canonical(oof, "uid")
     write_report(spark, f"{out}/report", _oof_report(oof))
-    oof.write.mode("overwrite").parquet(f"{out}/out_of_fold")
+    oof.write.parquet(f"{out}/out_of_fold")
     scores = mean.select("uid", F.col("score").alias("tag"))
     write_predictions(scores, f"{out}/predictions", {"uid": "UID", "tag": "Tag"})
     return spark.read.option("header", True).csv(f"{out}/predictions").select(
@@ -175,25 +178,27 @@ def graph_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Roster scores are the mean of the five fold models; out-of-fold log loss
     and weighted TPR are reported.
     """
-    out = _out(spark, "graph_risk_model", data_dir, out_dir)
-    features = materialize(spark, f"{out}/features",
-                           lambda: user_features.graph_user_features(spark, data_dir), True)
+    base = _out(spark, "graph_risk_model", data_dir, out_dir)
+    out = new_run(base)
+    features = materialize(spark, base, "features",
+                           lambda: user_features.graph_user_features(spark, data_dir), True, out)
     return _cross_fit_model(spark, data_dir, features, out, max_rounds, 6)
 
 
 def neighbourhood_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              max_rounds: int = 5000) -> DataFrame:
     """Five-fold cross-fit on the neighbourhood features with early stopping."""
-    out = _out(spark, "neighbourhood_risk_model", data_dir, out_dir)
-    features = materialize(spark, f"{out}/features",
+    base = _out(spark, "neighbourhood_risk_model", data_dir, out_dir)
+    out = new_run(base)
+    features = materialize(spark, base, "features",
                            lambda: user_features.neighbourhood_user_features(spark, data_dir),
-                           True)
+                           True, out)
     return _cross_fit_model(spark, data_dir, features, out, max_rounds, 6)
 
 
 def risk_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Final fraud score: the behaviour and graph model scores blended on the account id."""
-    out = _out(spark, "risk_ensemble", data_dir, out_dir)
+    out = new_run(_out(spark, "risk_ensemble", data_dir, out_dir))
     p1 = behaviour_risk_model(spark, data_dir, f"{out}/behaviour", refresh=True)
     p2 = graph_risk_model(spark, data_dir, f"{out}/graph")
     both = p1.select("uid", F.col("tag").alias("p1")).join(

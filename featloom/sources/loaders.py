@@ -1,8 +1,9 @@
 """Validated loading: read with a schema, normalise, split valid rows from quarantined ones, write.
 
 Each rule is a boolean column; a row's quarantine reason is the first rule
-it breaks. Valid rows are written partitioned, replacing earlier output;
-quarantined rows keep their original values next to the reason.
+it breaks. Valid rows are written partitioned into a fresh run folder (the
+newest run is the current output); quarantined rows keep their original
+values next to the reason.
 """
 
 from __future__ import annotations
@@ -69,12 +70,12 @@ def _normalised_expr(df: DataFrame, name: str, nan_text: bool = True) -> Column:
 
 def write_outputs(valid: DataFrame, quarantine: DataFrame, out_dir: str,
                   partition_by: Sequence[str] = ()) -> tuple[str, str]:
-    """Write valid rows (partitioned) and quarantine, each replacing its earlier output."""
+    """Write valid rows (partitioned) and quarantine into a fresh run folder ``out_dir``."""
     clean_path = f"{out_dir}/clean"
     quarantine_path = f"{out_dir}/quarantine"
-    writer = valid.write.mode("overwrite")
+    writer = valid.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    quarantine.write.parquet(quarantine_path)
     return clean_path, quarantine_path

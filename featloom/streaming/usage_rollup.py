@@ -6,14 +6,17 @@ restart resumes exactly where the last committed micro-batch ended. There is
 deliberately no watermark: a row that arrives late, in any later shard,
 still updates its own date's total.
 
-Each micro-batch writes the keys it changed, with their new totals, to its
-own folder named by batch id, replacing that folder when a batch is
-replayed after a failure; a key's current total is its row from the latest
-batch. Readers compact that log with one aggregation.
+Each micro-batch writes the keys it changed, with their new totals, to a
+fresh attempt folder under its batch id. A batch replayed after a failure
+writes the same rows again under a new attempt; readers keep one attempt
+per batch, and a key's current total is its row from the latest batch, so
+compacting the log is one aggregation and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +27,9 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def _write_batch(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{table_dir}/updates/batch={batch_id:012d}"))
+         .write.parquet(f"{table_dir}/updates/batch={batch_id:012d}/attempt=a{attempt}"))
     return write
 
 
@@ -58,6 +62,9 @@ def run_usage_rollup(spark: SparkSession, source_path: str, table_dir: str, chec
 def read_usage_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current totals: one row per (uid, date), its latest update."""
     updates = spark.read.parquet(f"{table_dir}/updates")
+    # One attempt per batch: a bounded table of one row per micro-batch.
+    chosen = updates.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    updates = updates.join(F.broadcast(chosen), ["batch_id", "attempt"])
     latest = updates.groupBy("uid", "date").agg(
         F.max_by(F.struct("duration_sum", "n_rows"), "batch_id").alias("_t"))
     return latest.select("uid", "date",

@@ -23,7 +23,7 @@ SHARDS = [
 
 def _land(spark, landing, index):
     rows = spark.createDataFrame(SHARDS[index], USER_APP_USAGE_SCHEMA)
-    rows.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, f"s{index:02d}"))
+    rows.coalesce(1).write.parquet(os.path.join(landing, f"s{index:02d}"))
 
 
 def test_restart_resumes_without_loss_or_double_count(spark):
