@@ -72,3 +72,36 @@ DAILY_APP_LISTS_SQL = """
 SELECT uid, date, coalesce(string_agg(DISTINCT appid, ' ' ORDER BY appid), '') AS apps,
        count(DISTINCT appid) AS n_apps
 FROM user_app_usage GROUP BY uid, date"""
+
+
+def usage_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three usage roll-ups (per date, per weekday, per app) in one grouping-sets pass.
+
+    One scan and one shuffle instead of three. ``rollup`` names the grouping
+    and ``key`` holds the date (ISO text), the weekday (Monday = 0) or the app
+    id; ``duration_sum`` is 0 when every duration of the group is null.
+    """
+    df = _usage(spark, data_dir).select(
+        "uid", F.col("date").cast("string").alias("date"),
+        F.weekday("date").cast("string").alias("weekday"), "appid", "duration")
+    sets = df.groupingSets([["uid", "date"], ["uid", "weekday"], ["uid", "appid"]],
+                           "uid", "date", "weekday", "appid")
+    out = sets.agg(F.coalesce(F.sum("duration"), F.lit(0.0)).alias("duration_sum"),
+                   F.grouping_id().alias("_g"))
+    # grouping_id bits follow (uid, date, weekday, appid): 1 = column rolled up.
+    rollup = (F.when(F.col("_g") == 3, F.lit("date")).when(F.col("_g") == 5, F.lit("weekday"))
+              .otherwise(F.lit("app")))
+    key = F.coalesce(F.col("date"), F.col("weekday"), F.col("appid"))
+    return out.select(rollup.alias("rollup"), "uid", key.alias("key"), "duration_sum")
+
+
+USAGE_ROLLUPS_SQL = """
+SELECT 'date' AS rollup, uid, CAST(date AS VARCHAR) AS key,
+       coalesce(sum(duration), 0.0) AS duration_sum
+FROM user_app_usage GROUP BY uid, date
+UNION ALL
+SELECT 'weekday', uid, CAST(isodow(date) - 1 AS VARCHAR), coalesce(sum(duration), 0.0)
+FROM user_app_usage GROUP BY uid, isodow(date)
+UNION ALL
+SELECT 'app', uid, appid, coalesce(sum(duration), 0.0)
+FROM user_app_usage GROUP BY uid, appid"""

@@ -70,6 +70,7 @@ JOBS = [
     (usage.usage_duration_by_weekday, usage.USAGE_DURATION_BY_WEEKDAY_SQL, ["uid", "weekday"]),
     (usage.usage_duration_by_app, usage.USAGE_DURATION_BY_APP_SQL, ["uid", "appid"]),
     (usage.daily_app_lists, usage.DAILY_APP_LISTS_SQL, ["uid", "date"]),
+    (usage.usage_rollups, usage.USAGE_ROLLUPS_SQL, ["rollup", "uid", "key"]),
     (loading.load_operation_log, loading.LOAD_OPERATION_LOG_SQL, None),
     (loading.load_transaction_log, loading.LOAD_TRANSACTION_LOG_SQL, None),
     (loading.load_label_tables, loading.LOAD_LABEL_TABLES_SQL, ["source", "id"]),
