@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featloom.operators.reshape import literal_array, to_long
+from featloom.operators.reshape import literal_array, literal_pairs, to_long
 
 
 def attribute_edges(df: DataFrame, entity: str, attrs: Sequence[str],
@@ -90,10 +90,9 @@ def _pair_values(df: DataFrame, entity: str | None, pairs: Sequence[tuple[str, s
     dropped as well; with ``either`` a row is kept when either value is non-null.
     """
     ids = [*group] + ([entity] if entity else [])
-    entries = F.array(*[F.struct(F.lit(i).alias("pair"), F.col(a).cast("string").alias("va"),
-                                 F.col(b).cast("string").alias("vb"))
-                        for i, (a, b) in enumerate(pairs)])
-    rows = df.select(*ids, F.inline(entries))
+    entries = ", ".join(f"named_struct('pair', {i}, 'va', CAST(`{a}` AS STRING), "
+                        f"'vb', CAST(`{b}` AS STRING))" for i, (a, b) in enumerate(pairs))
+    rows = df.select(*ids, F.expr(f"inline(array({entries}))"))
     keep = F.col("va").isNotNull()
     if need_b:
         keep = keep & F.col("vb").isNotNull()
@@ -109,8 +108,7 @@ def _pair_grid(df: DataFrame, entity: str, n_pairs: int, group: Sequence[str]) -
 
 
 def _pair_names(pairs: Sequence[tuple[str, str]]):
-    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
-    return names[F.col("pair")]
+    return literal_pairs(pairs)[F.col("pair")]
 
 
 def attribute_fanout(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]],
@@ -132,8 +130,8 @@ def attribute_fanout(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]
     combos = (_pair_values(df, None, canonical, group, need_b=False, either=True)
               .groupBy(*group, "pair", "va", "vb").agg(F.lit(1).alias("_one")).drop("_one"))
     # For each canonical pair: the position of (x, y) and of (y, x) in ``pairs``, or -1.
-    forward = F.array(*[F.lit(index.get((x, y), -1)) for x, y in canonical])
-    backward = F.array(*[F.lit(index.get((y, x), -1)) for x, y in canonical])
+    forward = literal_array([index.get((x, y), -1) for x, y in canonical])
+    backward = literal_array([index.get((y, x), -1) for x, y in canonical])
     first = (combos.where(F.col("va").isNotNull())
              .groupBy(*group, "pair", "va").agg(F.count("vb").alias("fanout"))
              .select(*group, forward[F.col("pair")].alias("pair"), F.col("va").alias("value"),
@@ -179,9 +177,9 @@ def pair_sharing(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]],
             .groupBy(*group, entity, "pair").agg(F.sum("share").alias("pair_user_sum")))
     grid = _pair_grid(df, entity, len(canonical), group)
     out = grid.join(sums, [*group, entity, "pair"], "left")
-    orientations = F.array(*[
-        F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in order[key]])
-        for key in canonical])
+    orientations = F.expr("array(" + ", ".join(
+        "array(" + ", ".join(f"named_struct('a', '{a}', 'b', '{b}')" for a, b in order[key]) + ")"
+        for key in canonical) + ")")
     return (out.withColumn("_o", F.explode(orientations[F.col("pair")]))
             .select(*group, entity, F.col("_o.a").alias("a"), F.col("_o.b").alias("b"),
                     F.coalesce("pair_user_sum", F.lit(0)).cast("long").alias("pair_user_sum")))
@@ -223,12 +221,11 @@ def neighbour_counts(df: DataFrame, entity: str, vias: Sequence[str],
     their row multiplicity.
     """
     combos = [(v, t) for v in vias for t in targets[v]]
-    entries = F.array(*[F.struct(F.lit(i).alias("combo"), F.col(v).cast("string").alias("value"),
-                                 F.col(t).cast("string").alias("tval"))
-                        for i, (v, t) in enumerate(combos)])
-    names = F.array(*[F.struct(F.lit(v).alias("via"), F.lit(t).alias("target"))
-                      for v, t in combos])
-    cells = (df.select(*group, F.inline(entries)).where(F.col("value").isNotNull())
+    entries = ", ".join(f"named_struct('combo', {i}, 'value', CAST(`{v}` AS STRING), "
+                        f"'tval', CAST(`{t}` AS STRING))" for i, (v, t) in enumerate(combos))
+    names = F.expr("array(" + ", ".join(f"named_struct('via', '{v}', 'target', '{t}')"
+                                        for v, t in combos) + ")")
+    cells = (df.select(*group, F.expr(f"inline(array({entries}))")).where(F.col("value").isNotNull())
              .groupBy(*group, "combo", "value", "tval").agg(F.count(F.lit(1)).alias("c")))
     stats = (cells.groupBy(*group, "combo", "value").agg(
         F.sum(F.when(F.col("tval").isNotNull(), F.col("c"))).alias("cnt"),

@@ -17,19 +17,31 @@ def to_long(df: DataFrame, ids: Sequence[str], attrs: Sequence[str],
     give a derived expression for an attribute instead of the plain column.
     """
     value_exprs = value_exprs or {}
-    cols = []
+    plain = [a for a in attrs if a not in value_exprs]
+    cols = [F.expr(f"CAST(`{a}` AS {cast}) AS `{a}`" if cast else f"`{a}`") for a in plain]
     for a in attrs:
-        expr = value_exprs.get(a, F.col(a))
-        cols.append((expr.cast(cast) if cast else expr).alias(a))
+        if a in value_exprs:
+            expr = value_exprs[a]
+            cols.append((expr.cast(cast) if cast else expr).alias(a))
     wide = df.select(*[F.col(i) for i in ids], *cols)
     return wide.unpivot(list(ids), list(attrs), attr_col, value_col)
 
 
+def sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_value(value) -> str:
+    return sql_text(value) if isinstance(value, str) else repr(value)
+
+
 def literal_array(values: Sequence) -> Column:
-    """An array literal, used to fan a row out over a fixed list."""
-    return F.array(*[F.lit(v) for v in values])
+    """An array literal, used to fan a row out over a fixed list (built in one call)."""
+    return F.expr("array(" + ", ".join(sql_value(v) for v in values) + ")")
 
 
 def literal_pairs(pairs: Sequence[tuple[str, str]]) -> Column:
     """An array of ``struct<a, b>`` literals for a fixed list of attribute pairs."""
-    return F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    return F.expr("array(" + ", ".join(f"named_struct('a', {sql_text(a)}, 'b', {sql_text(b)})"
+                                       for a, b in pairs) + ")")

@@ -1,4 +1,10 @@
-"""Long-to-wide feature tables: one pivot with an explicit column list."""
+"""Long-to-wide feature tables: blocks stay long, one final pivot with an explicit column list.
+
+Each feature block is ``(key, feature, value)``; blocks are unioned and
+pivoted once, so a table of hundreds of features costs one shuffle on the
+key and no joins between blocks. The explicit name list gives training and
+scoring rows the same columns whatever the data holds.
+"""
 
 from __future__ import annotations
 
@@ -7,37 +13,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featloom.operators.reshape import sql_text
+
+
+def long_block(long: DataFrame, key: str, name_parts: Sequence[str], stats: Sequence[str],
+               prefix: str = "") -> DataFrame:
+    """``(key, feature, value)`` with feature ``<prefix><name parts joined by _>_<stat>``."""
+    name = "concat_ws('_', " + ", ".join(f"CAST(`{c}` AS STRING)" for c in name_parts) + ")"
+    entries = ", ".join(
+        f"named_struct('feature', concat({sql_text(prefix)}, {name}, {sql_text('_' + s)}), "
+        f"'value', CAST(`{s}` AS DOUBLE))" for s in stats)
+    return long.select(key, F.expr(f"inline(array({entries}))"))
 
-def pivot_features(long: DataFrame, key: str, name_parts: Sequence[str],
-                   stats: Sequence[str], names: Sequence[str], prefix: str = "") -> DataFrame:
-    """One row per key and one column per (name, stat).
 
-    ``name_parts`` columns are joined with '_' into the feature name; only
-    ``names`` (a fixed list, so train and test get the same columns) become
-    columns, ``<prefix><name>_<stat>``. Missing cells are null.
-    """
-    named = long.withColumn("_name", F.concat_ws("_", *[F.col(c).cast("string")
-                                                         for c in name_parts]))
-    aggs = [F.first(F.col(s), ignorenulls=True).alias(s) for s in stats]
-    wide = named.groupBy(key).pivot("_name", list(names)).agg(*aggs)
-    renames = {}
-    for n in names:
-        for s in stats:
-            src = f"{n}_{s}" if len(stats) > 1 else n
-            renames[src] = f"{prefix}{n}_{s}"
-    return wide.select(key, *[F.col(f"`{src}`").cast("double").alias(dst)
-                              for src, dst in renames.items()])
+def block_names(names: Sequence[str], stats: Sequence[str], prefix: str = "") -> list[str]:
+    return [f"{prefix}{n}_{s}" for n in names for s in stats]
 
 
-def outer_join_all(frames: Sequence[DataFrame], key: str) -> DataFrame:
-    """Full outer alignment of feature blocks on the key."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.join(f, key, "full")
-    return out
+def columns_block(df: DataFrame, key: str, prefix: str = "") -> DataFrame:
+    """A block from an already wide frame: every non-key column becomes a feature."""
+    cols = [c for c in df.columns if c != key]
+    entries = ", ".join(f"named_struct('feature', {sql_text(prefix + c)}, "
+                        f"'value', CAST(`{c}` AS DOUBLE))" for c in cols)
+    return df.select(key, F.expr(f"inline(array({entries}))"))
+
+
+def pivot_blocks(blocks: Sequence[DataFrame], key: str, names: Sequence[str]) -> DataFrame:
+    """One row per key and one column per name, from the union of long blocks."""
+    long = blocks[0]
+    for b in blocks[1:]:
+        long = long.unionByName(b)
+    return long.groupBy(key).pivot("feature", list(names)).agg(F.first("value", ignorenulls=True))
 
 
 def fill_features(df: DataFrame, key: str, value: float) -> DataFrame:
     """Fill every feature column (all but the key) with ``value`` where null."""
-    return df.select(key, *[F.coalesce(F.col(f"`{c}`"), F.lit(value)).alias(c)
-                            for c in df.columns if c != key])
+    return df.selectExpr(f"`{key}`", *[f"coalesce(`{c}`, CAST({value!r} AS DOUBLE)) AS `{c}`"
+                                       for c in df.columns if c != key])
+

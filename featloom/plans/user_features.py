@@ -1,8 +1,10 @@
 """Wide per-account feature tables for the fraud models.
 
-Each table is built long first (the per-account jobs of this package) and
-pivoted once per block with an explicit column list, so the training and
-scoring rosters always get the same columns.
+Every block is built long by the per-account jobs of this package, kept as
+``(uid, feature, value)``, and all blocks of a table are pivoted once with
+an explicit column list, so the training and scoring rosters always get the
+same columns and a table of hundreds of features costs one shuffle on the
+account.
 """
 
 from __future__ import annotations
@@ -10,88 +12,92 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featloom.operators.wide import fill_features, outer_join_all, pivot_features
+from featloom.operators.wide import (block_names, columns_block, fill_features, long_block,
+                                     pivot_blocks)
 from featloom.plans import account_profiles as profiles
 from featloom.plans import graph_features as graph
 from featloom.plans import presets
 from featloom.plans import top_values as tops
-from featloom.sources.tables import OPERATION, RISK_TAGS, TRANSACTION, read_table
+from featloom.sources.tables import OPERATION, RISK_TAGS, TRANSACTION, TRANSACTION_LOG, read_table
 
 LOGS = [OPERATION, TRANSACTION]
+NUMERIC_STATS = ["n", "n_distinct", "max", "min", "sum", "mean", "std", "median", "skew"]
 
 
-def _per_log_pivot(long: DataFrame, name_parts, stats, names_for, prefix: str) -> DataFrame:
-    blocks = []
-    for log in LOGS:
-        part = long.where(F.col("log") == log).drop("log")
-        blocks.append(pivot_features(part, "uid", name_parts, stats, names_for(log),
-                                     prefix=f"{log}_{prefix}"))
-    return outer_join_all(blocks, "uid")
+def _per_log(long: DataFrame, name_parts, stats, names_for, prefix: str):
+    """(long block over both logs, its feature names); the log leads every name."""
+    lead = F.concat(F.col("log"), F.lit(f"_{prefix}")) if prefix else F.col("log")
+    block = long_block(long.withColumn("_lead", lead), "uid", ["_lead", *name_parts], stats)
+    names = [n for log in LOGS
+             for n in block_names(names_for(log), stats,
+                                  f"{log}_{prefix}_" if prefix else f"{log}_")]
+    return block, names
 
 
-def _nunique_block(spark, data_dir) -> DataFrame:
-    long = profiles.user_attribute_nunique(spark, data_dir)
-    return _per_log_pivot(long, ["attribute"], ["n_nonnull", "n_distinct"],
-                          profiles._profiled_columns, "")
+def _nunique(spark, data_dir):
+    return _per_log(profiles.user_attribute_nunique(spark, data_dir), ["attribute"],
+                    ["n_nonnull", "n_distinct"], profiles._profiled_columns, "")
+
+
+def _numeric(spark, data_dir):
+    return _per_log(profiles.user_numeric_profile(spark, data_dir), ["column"], NUMERIC_STATS,
+                    lambda log: presets.NUMERIC_COLUMNS[log], "num")
+
+
+def _table(blocks: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    names = [n for _, ns in blocks for n in ns]
+    return pivot_blocks([b for b, _ in blocks], "uid", names)
 
 
 def baseline_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline table: non-null and distinct counts per column, outcome counts, day and hour
-    statistics and payment cross-tabs, outer-joined on the account."""
-    numeric = profiles.user_numeric_profile(spark, data_dir)
-    num_block = _per_log_pivot(
-        numeric, ["column"], ["n", "n_distinct", "max", "min", "sum", "mean", "std", "median",
-                              "skew"],
-        lambda log: presets.NUMERIC_COLUMNS[log], "num_")
+    statistics and payment cross-tabs, one row per account of either log."""
     crosstab = profiles.user_value_crosstab(spark, data_dir)
-    tx = read_table(spark, data_dir, "transaction_log", presets.CROSSTAB_ATTRS)
-    # The cross-tab categories are small code lists (channels, types, market types).
-    names = sorted({f"{a}_{r[a]}" for a in presets.CROSSTAB_ATTRS
-                    for r in tx.select(a).where(F.col(a).isNotNull()).distinct().collect()})
-    cross_block = pivot_features(crosstab, "uid", ["attribute", "value"], ["n"], names,
-                                 prefix="transaction_")
-    present = crosstab.select("uid", "attribute").distinct().groupBy("uid").pivot(
-        "attribute", presets.CROSSTAB_ATTRS).agg(F.lit(1))
-    cross_block = cross_block.join(present, "uid", "left").select(
-        "uid", *[F.when(F.col(f"`{a}`").isNotNull(),
-                        F.coalesce(F.col(f"transaction_{n}_n"), F.lit(0.0)))
-                 .alias(f"transaction_{n}_n")
-                 for n in names for a in [n.rsplit("_", 1)[0]]])
-    outcomes = profiles.user_outcome_counts(spark, data_dir).select(
-        "uid", *[F.col(c).cast("double").alias(f"operation_{c}") for c in ("fail_cnt", "success_cnt")])
-    return outer_join_all([_nunique_block(spark, data_dir), num_block, outcomes, cross_block], "uid")
+    tx = read_table(spark, data_dir, TRANSACTION_LOG, presets.CROSSTAB_ATTRS)
+    # The cross-tab categories are short code lists (channels, types, market types).
+    categories = sorted({(a, r[a]) for a in presets.CROSSTAB_ATTRS
+                         for r in tx.select(a).where(F.col(a).isNotNull()).distinct().collect()})
+    # An account with some value of an attribute has explicit zeros for the others.
+    seen = crosstab.select("uid", "attribute").distinct()
+    all_values = tx.sparkSession.createDataFrame(categories, "attribute string, value string")
+    filled = (seen.join(all_values, "attribute")
+              .join(crosstab, ["uid", "attribute", "value"], "left")
+              .withColumn("n", F.coalesce("n", F.lit(0))))
+    cross = (long_block(filled, "uid", ["attribute", "value"], ["n"], "transaction_"),
+             [f"transaction_{a}_{v}_n" for a, v in categories])
+    outcomes = profiles.user_outcome_counts(spark, data_dir)
+    outcome_block = (columns_block(outcomes, "uid", "operation_"),
+                     ["operation_fail_cnt", "operation_success_cnt"])
+    return _table([_nunique(spark, data_dir), _numeric(spark, data_dir), outcome_block, cross])
 
 
 def behaviour_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour table: category cell statistics, shared top-k buckets, popularity statistics,
     geographic extent and movement, and the activity contrast of the two logs."""
-    cells = _per_log_pivot(profiles.user_category_cell_stats(spark, data_dir), ["attribute"],
-                           ["n_cells", "cell_mean", "cell_std", "cell_max", "cell_min",
-                            "cell_median", "cell_range"],
-                           lambda log: presets.CELL_ATTRS[log], "cells_")
-    buckets = tops.topk_other_buckets(spark, data_dir)
-    bucket_stats = buckets.select("log", "uid", "attribute", "other_ratio", "topk_ratio",
-                                  "cell_mean", "cell_max", "cell_min", "cell_range").distinct()
-    bucket_block = _per_log_pivot(bucket_stats, ["attribute"],
-                                  ["other_ratio", "topk_ratio", "cell_mean", "cell_max",
-                                   "cell_min", "cell_range"],
-                                  lambda log: [a for lg, a, _ in presets.SHARED_TOP_PRESETS
-                                               if lg == log], "topk_")
-    pop = _per_log_pivot(graph.user_popularity_stats(spark, data_dir), ["attribute"],
-                         ["pop_mode", "pop_max", "pop_mean", "pop_std", "pop_median"],
-                         lambda log: presets.POPULARITY_STATS_ATTRS[log], "pop_")
-    blocks = [cells, bucket_block, pop]
+    cells = _per_log(profiles.user_category_cell_stats(spark, data_dir), ["attribute"],
+                     ["n_cells", "cell_mean", "cell_std", "cell_max", "cell_min", "cell_median",
+                      "cell_range"], lambda log: presets.CELL_ATTRS[log], "cells")
+    bucket_stats = ["other_ratio", "topk_ratio", "cell_mean", "cell_max", "cell_min",
+                    "cell_range"]
+    per_account = (tops.topk_other_buckets(spark, data_dir)
+                   .where(F.col("bucket") == presets.OTHER_BUCKET)
+                   .select("log", "uid", "attribute", *bucket_stats))
+    buckets = _per_log(per_account, ["attribute"], bucket_stats,
+                       lambda log: [a for lg, a, _ in presets.SHARED_TOP_PRESETS if lg == log],
+                       "topk")
+    pop = _per_log(graph.user_popularity_stats(spark, data_dir), ["attribute"],
+                   ["pop_mode", "pop_max", "pop_mean", "pop_std", "pop_median"],
+                   lambda log: presets.POPULARITY_STATS_ATTRS[log], "pop")
+    blocks = [cells, buckets, pop]
     for job in (profiles.user_geo_extent, profiles.user_daily_movement):
         long = job(spark, data_dir)
-        for log in LOGS:
-            part = long.where(F.col("log") == log).drop("log")
-            blocks.append(part.select("uid", *[F.col(c).alias(f"{log}_{c}")
-                                               for c in part.columns if c != "uid"]))
-    contrast = profiles.user_activity_contrast(spark, data_dir).select(
-        "uid", *[F.col(c).cast("double").alias(c)
-                 for c in ("op_cnt", "trans_cnt", "cnt_diff", "cnt_ratio")])
-    blocks.append(contrast)
-    return outer_join_all(blocks, "uid")
+        stats = [c for c in long.columns if c not in ("log", "uid")]
+        block = long_block(long, "uid", ["log"], stats)
+        blocks.append((block, [f"{log}_{s}" for log in LOGS for s in stats]))
+    contrast = profiles.user_activity_contrast(spark, data_dir)
+    blocks.append((columns_block(contrast, "uid"), ["op_cnt", "trans_cnt", "cnt_diff",
+                                                    "cnt_ratio"]))
+    return _table(blocks)
 
 
 def _roster_filled(spark, data_dir, table: DataFrame, fill: float) -> DataFrame:
@@ -115,14 +121,14 @@ def _stat_names(log: str) -> list[str]:
 def graph_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graph table per account of the risk roster: value degrees, fan-out and pair sharing
     over attribute pairs, with non-null and distinct counts; -1 where an account is absent."""
-    degree = _per_log_pivot(graph.user_value_degree_stats(spark, data_dir).drop("split"),
-                            ["attribute"], ["sum_events", "sum_users", "max_users", "mean_users"],
-                            lambda log: presets.GRAPH_ATTRS[log], "deg_")
-    fan = _per_log_pivot(graph.user_attribute_fanout(spark, data_dir).drop("split"), ["a", "b"],
-                         ["fan_sum", "fan_max", "fan_mean"], _pair_names, "fan_")
-    share = _per_log_pivot(graph.user_pair_sharing(spark, data_dir).drop("split"), ["a", "b"],
-                           ["pair_user_sum"], _pair_names, "pair_")
-    table = outer_join_all([_nunique_block(spark, data_dir), degree, fan, share], "uid")
+    degree = _per_log(graph.user_value_degree_stats(spark, data_dir), ["attribute"],
+                      ["sum_events", "sum_users", "max_users", "mean_users"],
+                      lambda log: presets.GRAPH_ATTRS[log], "deg")
+    fan = _per_log(graph.user_attribute_fanout(spark, data_dir), ["a", "b"],
+                   ["fan_sum", "fan_max", "fan_mean"], _pair_names, "fan")
+    share = _per_log(graph.user_pair_sharing(spark, data_dir), ["a", "b"], ["pair_user_sum"],
+                     _pair_names, "pair")
+    table = _table([_nunique(spark, data_dir), degree, fan, share])
     return _roster_filled(spark, data_dir, table, -1.0)
 
 
@@ -130,20 +136,13 @@ def neighbourhood_user_features(spark: SparkSession, data_dir: str) -> DataFrame
     """Neighbourhood table per account of the risk roster: counts and statistics of rows
     reached through shared IPs, MACs, merchants and places, shared-device ratios and
     numeric profiles; -1 where an account is absent."""
-    counts = graph.neighbour_counts(spark, data_dir).drop("split")
-    count_block = _per_log_pivot(counts, ["via", "target"], ["sum_cnt", "sum_nunique"],
-                                 _count_names, "nb_")
-    stats = graph.neighbour_stats(spark, data_dir).drop("split")
-    stat_block = _per_log_pivot(stats, ["via", "column"],
-                                ["sum_cnt", "sum_nunique", "avg_max", "avg_min", "avg_sum",
-                                 "avg_mean", "avg_std"], _stat_names, "nbs_")
-    shared = graph.shared_device_users(spark, data_dir).drop("split")
-    shared_block = _per_log_pivot(shared, ["attribute"], ["sum2", "max2", "cl2_per"],
-                                  lambda log: presets.SHARED_DEVICE_ATTRS[log], "dev_")
-    numeric = profiles.user_numeric_profile(spark, data_dir)
-    num_block = _per_log_pivot(numeric, ["column"], ["n", "n_distinct", "max", "min", "sum",
-                                                     "mean", "std", "median", "skew"],
-                               lambda log: presets.NUMERIC_COLUMNS[log], "num_")
-    table = outer_join_all([_nunique_block(spark, data_dir), count_block, stat_block,
-                            shared_block, num_block], "uid")
+    counts = _per_log(graph.neighbour_counts(spark, data_dir), ["via", "target"],
+                      ["sum_cnt", "sum_nunique"], _count_names, "nb")
+    stats = _per_log(graph.neighbour_stats(spark, data_dir), ["via", "column"],
+                     ["sum_cnt", "sum_nunique", "avg_max", "avg_min", "avg_sum", "avg_mean",
+                      "avg_std"], _stat_names, "nbs")
+    shared = _per_log(graph.shared_device_users(spark, data_dir), ["attribute"],
+                      ["sum2", "max2", "cl2_per"], lambda log: presets.SHARED_DEVICE_ATTRS[log],
+                      "dev")
+    table = _table([_nunique(spark, data_dir), counts, stats, shared, _numeric(spark, data_dir)])
     return _roster_filled(spark, data_dir, table, -1.0)
