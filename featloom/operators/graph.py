@@ -225,11 +225,13 @@ def neighbour_counts(df: DataFrame, entity: str, vias: Sequence[str],
                         f"'tval', CAST(`{t}` AS STRING))" for i, (v, t) in enumerate(combos))
     names = F.expr("array(" + ", ".join(f"named_struct('via', '{v}', 'target', '{t}')"
                                         for v, t in combos) + ")")
-    cells = (df.select(*group, F.expr(f"inline(array({entries}))")).where(F.col("value").isNotNull())
+    # A null target adds to neither count; a (value, target) without any
+    # non-null target falls back to 0 through the grid below.
+    cells = (df.select(*group, F.expr(f"inline(array({entries}))"))
+             .where(F.col("value").isNotNull() & F.col("tval").isNotNull())
              .groupBy(*group, "combo", "value", "tval").agg(F.count(F.lit(1)).alias("c")))
     stats = (cells.groupBy(*group, "combo", "value").agg(
-        F.sum(F.when(F.col("tval").isNotNull(), F.col("c"))).alias("cnt"),
-        F.count("tval").alias("nun"))
+        F.sum("c").alias("cnt"), F.count(F.lit(1)).alias("nun"))
         .withColumn("via", names[F.col("combo")]["via"]))
     edges = attribute_edges(df, entity, vias, group).withColumnRenamed("attribute", "via")
     per_entity = (edges.join(stats, [*group, "via", "value"])
