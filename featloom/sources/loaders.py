@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +18,9 @@ from pyspark.sql import types as T
 # A time of day: H:MM:SS or HH:MM:SS with hour 0-23 and minutes and seconds 0-59.
 TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
+# White space trimmed from text values: every character below U+3001 that str.isspace accepts.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+
 
 def normalise_missing(df: DataFrame) -> DataFrame:
     """Trim text; empty text or 'nan' in any case becomes null; NaN numbers become null."""
@@ -47,7 +51,10 @@ def split_valid(raw: DataFrame, rules_for, normalise: bool = True, nan_text: boo
                         *[e.alias(f"_n_{c}") for c, e in
                           zip(names, [_normalised_expr(raw, c, nan_text) if normalise else F.col(c)
                                       for c in names])])
-    staged = staged.withColumn("reason", first_failure(rules_for(lambda c: norm_cols[c])))
+    # Both outputs read the staged rows: keep them for the second write instead of
+    # normalising the input again (spills to disk when memory is short).
+    staged = staged.withColumn("reason", first_failure(rules_for(lambda c: norm_cols[c]))) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     valid = staged.where(F.col("reason").isNull()).select(
         *[F.col(f"_n_{c}").alias(c) for c in names])
     quarantine = staged.where(F.col("reason").isNotNull()).select(*names, "reason")
@@ -59,7 +66,7 @@ def _normalised_expr(df: DataFrame, name: str, nan_text: bool = True) -> Column:
     field = df.schema[name]
     c = F.col(name)
     if isinstance(field.dataType, T.StringType):
-        trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+        trimmed = F.btrim(c, F.lit(WHITESPACE))
         missing = (trimmed == "") | (F.lower(trimmed) == "nan") if nan_text else (trimmed == "")
         return F.when(missing,
                       F.lit(None).cast("string")).otherwise(trimmed)
