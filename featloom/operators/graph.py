@@ -82,12 +82,12 @@ def entity_degree_stats(df: DataFrame, entity: str, attrs: Sequence[str],
 
 
 def _pair_values(df: DataFrame, entity: str | None, pairs: Sequence[tuple[str, str]],
-                 group: Sequence[str], need_b: bool, either: bool = False) -> DataFrame:
+                 group: Sequence[str], need_b: bool) -> DataFrame:
     """One row per input row and pair with a non-null first value: ``(group..., [entity,] pair, va, vb)``.
 
     ``pair`` is the position of the pair in ``pairs``; an integer key keeps the
     shuffled rows small. With ``need_b`` rows with a null second value are
-    dropped as well; with ``either`` a row is kept when either value is non-null.
+    dropped as well.
     """
     ids = [*group] + ([entity] if entity else [])
     entries = ", ".join(f"named_struct('pair', {i}, 'va', CAST(`{a}` AS STRING), "
@@ -96,8 +96,6 @@ def _pair_values(df: DataFrame, entity: str | None, pairs: Sequence[tuple[str, s
     keep = F.col("va").isNotNull()
     if need_b:
         keep = keep & F.col("vb").isNotNull()
-    if either:
-        keep = F.col("va").isNotNull() | F.col("vb").isNotNull()
     return rows.where(keep)
 
 
@@ -111,8 +109,27 @@ def _pair_names(pairs: Sequence[tuple[str, str]]):
     return literal_pairs(pairs)[F.col("pair")]
 
 
+def pair_combos(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]],
+                group: Sequence[str] = ("split",)) -> DataFrame:
+    """Distinct ``(group..., entity, pair, va, vb)`` with both values non-null.
+
+    ``pair`` indexes the unordered pairs of ``canonical_pairs(pairs)``. The
+    table serves both fan-out and pair sharing, so one expansion of the log
+    feeds both.
+    """
+    return (_pair_values(df, entity, canonical_pairs(pairs), group, need_b=True)
+            .groupBy(*group, entity, "pair", "va", "vb").agg(F.lit(1).alias("_one"))
+            .drop("_one"))
+
+
+def canonical_pairs(pairs: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Each unordered pair once, in first-seen order."""
+    return list(dict.fromkeys(tuple(sorted(p)) for p in pairs))
+
+
 def attribute_fanout(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]],
-                     group: Sequence[str] = ("split",)) -> DataFrame:
+                     group: Sequence[str] = ("split",),
+                     combos: DataFrame | None = None) -> DataFrame:
     """Per entity and ordered pair (a, b): distinct-b fan-out of the entity's a values.
 
     fanout(v) is the number of distinct non-null b values on rows whose a is v
@@ -120,58 +137,67 @@ def attribute_fanout(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]
     ``fan_sum`` (0 with none), ``fan_max`` and ``fan_mean`` (null with none).
 
     The distinct value combinations of (a, b) and of (b, a) are the same set,
-    so each unordered pair is expanded once and read in both directions. The
-    fan-out table is keyed by value, not by entity, so the entity side only
-    meets it through its distinct (attribute, value) edges.
+    so each unordered pair is expanded once and read in both directions; a
+    value without any non-null partner is absent from it and gets fan-out 0.
+    The fan-out table is keyed by value, not by entity, so the entity side only
+    meets it through its distinct (attribute, value) edges. ``combos`` may be
+    the ``pair_combos`` table of the same rows, shared with pair sharing.
     """
     pairs = list(pairs)
-    canonical = list(dict.fromkeys(tuple(sorted(p)) for p in pairs))
+    canonical = canonical_pairs(pairs)
     index = {p: i for i, p in enumerate(pairs)}
-    combos = (_pair_values(df, None, canonical, group, need_b=False, either=True)
-              .groupBy(*group, "pair", "va", "vb").agg(F.lit(1).alias("_one")).drop("_one"))
+    if combos is None:
+        values = (_pair_values(df, None, canonical, group, need_b=True)
+                  .groupBy(*group, "pair", "va", "vb").agg(F.lit(1).alias("_one")).drop("_one"))
+    else:
+        values = combos.select(*group, "pair", "va", "vb").distinct()
     # For each canonical pair: the position of (x, y) and of (y, x) in ``pairs``, or -1.
     forward = literal_array([index.get((x, y), -1) for x, y in canonical])
     backward = literal_array([index.get((y, x), -1) for x, y in canonical])
-    first = (combos.where(F.col("va").isNotNull())
-             .groupBy(*group, "pair", "va").agg(F.count("vb").alias("fanout"))
+    first = (values.groupBy(*group, "pair", "va").agg(F.count(F.lit(1)).alias("fanout"))
              .select(*group, forward[F.col("pair")].alias("pair"), F.col("va").alias("value"),
                      "fanout"))
-    second = (combos.where(F.col("vb").isNotNull())
-              .groupBy(*group, "pair", "vb").agg(F.count("va").alias("fanout"))
+    second = (values.groupBy(*group, "pair", "vb").agg(F.count(F.lit(1)).alias("fanout"))
               .select(*group, backward[F.col("pair")].alias("pair"), F.col("vb").alias("value"),
                       "fanout"))
     fanout = (first.unionByName(second).where(F.col("pair") >= 0)
               .withColumn("attribute", _pair_names(pairs)["a"]))
     firsts = sorted({a for a, _ in pairs})
     edges = attribute_edges(df, entity, firsts, group)
-    per_entity = (edges.join(fanout, [*group, "attribute", "value"])
-                  .groupBy(*group, entity, "pair").agg(
-                      F.sum("fanout").alias("fan_sum"), F.max("fanout").alias("fan_max"),
-                      F.avg("fanout").alias("fan_mean")))
-    grid = _pair_grid(df, entity, len(pairs), group)
-    out = grid.join(per_entity, [*group, entity, "pair"], "left")
+    present = (edges.join(fanout, [*group, "attribute", "value"])
+               .groupBy(*group, entity, "pair").agg(
+                   F.sum("fanout").alias("_sum"), F.max("fanout").alias("_max")))
+    # Distinct non-null values per entity and attribute; the absent ones have fan-out 0.
+    counts = (edges.groupBy(*group, entity, "attribute").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumnRenamed("attribute", "a"))
     names = _pair_names(pairs)
-    return out.select(*group, entity, names["a"].alias("a"), names["b"].alias("b"),
-                      F.coalesce("fan_sum", F.lit(0)).cast("long").alias("fan_sum"),
-                      "fan_max", "fan_mean")
+    grid = _pair_grid(df, entity, len(pairs), group).withColumn("a", names["a"])
+    out = (grid.join(present, [*group, entity, "pair"], "left")
+           .join(counts, [*group, entity, "a"], "left"))
+    n = F.coalesce("_n", F.lit(0))
+    return out.select(*group, entity, "a", names["b"].alias("b"),
+                      F.coalesce("_sum", F.lit(0)).cast("long").alias("fan_sum"),
+                      F.when(n > 0, F.coalesce("_max", F.lit(0))).cast("long").alias("fan_max"),
+                      F.when(n > 0, F.coalesce("_sum", F.lit(0)) / n).alias("fan_mean"))
 
 
 def pair_sharing(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]],
-                 group: Sequence[str] = ("split",)) -> DataFrame:
+                 group: Sequence[str] = ("split",),
+                 combos: DataFrame | None = None) -> DataFrame:
     """Per entity and pair (a, b): sum over its distinct (v, w) of the entities sharing them.
 
     The count of entities sharing a value pair does not depend on the order
     of the pair, so each unordered pair is expanded once and its result is
     emitted for every orientation in ``pairs``. Entities without a non-null
-    pair get ``pair_user_sum`` 0.
+    pair get ``pair_user_sum`` 0. ``combos`` may be the ``pair_combos`` table
+    of the same rows, shared with fan-out.
     """
-    order: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    canonical = canonical_pairs(pairs)
+    order: dict[tuple[str, str], list[tuple[str, str]]] = {key: [] for key in canonical}
     for a, b in pairs:
-        order.setdefault(tuple(sorted((a, b))), []).append((a, b))
-    canonical = list(order)
-    combos = (_pair_values(df, entity, canonical, group, need_b=True)
-              .groupBy(*group, entity, "pair", "va", "vb").agg(F.lit(1).alias("_one"))
-              .drop("_one"))
+        order[tuple(sorted((a, b)))].append((a, b))
+    if combos is None:
+        combos = pair_combos(df, entity, pairs, group)
     share = combos.groupBy(*group, "pair", "va", "vb").agg(F.count(F.lit(1)).alias("share"))
     sums = (combos.join(share, [*group, "pair", "va", "vb"])
             .groupBy(*group, entity, "pair").agg(F.sum("share").alias("pair_user_sum")))

@@ -137,6 +137,20 @@ def user_attribute_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda log: ["split", "uid", *presets.GRAPH_ATTRS[log]])
 
 
+def pair_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Fan-out and pair sharing together, both read from one expansion of each log."""
+    fans, shares = [], []
+    for log, table in LOG_TABLES.items():
+        df = read_table(spark, data_dir, table, ["split", "uid", *presets.GRAPH_ATTRS[log]])
+        pairs = presets.graph_pairs(log)
+        combos = graph.pair_combos(df, "uid", pairs)
+        fans.append(graph.attribute_fanout(df, "uid", pairs, combos=combos)
+                    .select(F.lit(log).alias("log"), "*"))
+        shares.append(graph.pair_sharing(df, "uid", pairs, combos=combos)
+                      .select(F.lit(log).alias("log"), "*"))
+    return fans[0].unionByName(fans[1]), shares[0].unionByName(shares[1])
+
+
 def _pair_rows_sql(log: str, table: str) -> str:
     attrs = presets.GRAPH_ATTRS[log]
     base = (f"SELECT row_number() OVER () AS rid, split, uid, "

@@ -124,10 +124,9 @@ def graph_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     degree = _per_log(graph.user_value_degree_stats(spark, data_dir), ["attribute"],
                       ["sum_events", "sum_users", "max_users", "mean_users"],
                       lambda log: presets.GRAPH_ATTRS[log], "deg")
-    fan = _per_log(graph.user_attribute_fanout(spark, data_dir), ["a", "b"],
-                   ["fan_sum", "fan_max", "fan_mean"], _pair_names, "fan")
-    share = _per_log(graph.user_pair_sharing(spark, data_dir), ["a", "b"], ["pair_user_sum"],
-                     _pair_names, "pair")
+    fan_long, share_long = graph.pair_features(spark, data_dir)
+    fan = _per_log(fan_long, ["a", "b"], ["fan_sum", "fan_max", "fan_mean"], _pair_names, "fan")
+    share = _per_log(share_long, ["a", "b"], ["pair_user_sum"], _pair_names, "pair")
     table = _table([_nunique(spark, data_dir), degree, fan, share])
     return _roster_filled(spark, data_dir, table, -1.0)
 
