@@ -46,7 +46,7 @@ def feature_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
 def gbt(max_iter: int, max_depth: int, step: float, seed: int = 42, subsample: float = 1.0,
         feature_subset: str = "all", weight_col: str | None = None,
         validation_col: str | None = None, validation_tol: float = 0.01) -> GBTClassifier:
-    """A binary boosted-tree classifier with the given reference settings."""
+    """A binary boosted-tree classifier with the given settings."""
     params = dict(featuresCol=FEATURES, labelCol="label", maxIter=max_iter, maxDepth=max_depth,
                   stepSize=step, seed=seed, subsamplingRate=subsample,
                   featureSubsetStrategy=feature_subset, maxBins=64)

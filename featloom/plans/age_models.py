@@ -285,7 +285,7 @@ def age_sequence_boosting(spark: SparkSession, data_dir: str, out_dir: str | Non
                           rounds: int = 20) -> DataFrame:
     """Bagged boosting on the 100 padded app-id positions, cross-fit with five folds.
 
-    Reference settings: 40% of features and 63.2% of rows per tree. Roster
+    Settings: 40% of features and 63.2% of rows per tree. Roster
     probabilities are the mean of the five fold models; per-fold accuracy and
     log loss are written as a report.
     """

@@ -84,7 +84,7 @@ def baseline_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None
                         rounds: int = 100) -> DataFrame:
     """Boosted model on the baseline features: hold-out accuracy, then roster scores.
 
-    Reference settings: depth 3, learning rate 0.01, half of rows and half of
+    Settings: depth 3, learning rate 0.01, half of rows and half of
     features per tree, positives weighted by negatives / positives. The
     hold-out half is the second half of the tagged accounts by account id.
     """
@@ -140,7 +140,7 @@ def behaviour_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None
                          rounds: int = 400, refresh: bool = False) -> DataFrame:
     """Boosted model on the behaviour features of all tagged accounts, scoring the roster.
 
-    Reference settings: 400 rounds, 16 leaves (depth 4), learning rate 0.05,
+    Settings: 400 rounds, 16 leaves (depth 4), learning rate 0.05,
     weight 0.3 on positive rows; the training weighted TPR is reported. The
     feature table is materialised and reused on a rerun unless ``refresh``.
     """
@@ -259,7 +259,7 @@ def coordinate_parameter_search(spark: SparkSession, data_dir: str, rounds: int
 
     Each parameter keeps its first best hold-out accuracy before the next is
     swept; the candidates of one parameter are fit concurrently. The L1 and
-    L2 leaf penalties of the reference learner have no counterpart in
+    L2 leaf penalties of other boosting libraries have no counterpart in
     Spark's boosted trees and are not searched.
     """
     train = _baseline_training(spark, data_dir, 2)
