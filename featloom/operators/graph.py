@@ -117,11 +117,24 @@ def pair_combos(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]],
     table serves both fan-out and pair sharing, so one expansion of the log
     feeds both.
     """
-    return (_pair_values(df, entity, canonical_pairs(pairs), group, need_b=True)
+    canonical = canonical_pairs(pairs)
+    tuples = _distinct_tuples(df, [*group, entity], canonical)
+    return (_pair_values(tuples, entity, canonical, group, need_b=True)
             .groupBy(*group, entity, "pair", "va", "vb").agg(F.lit(1).alias("_one"))
             .drop("_one"))
 
 
+def _distinct_tuples(df: DataFrame, keys: Sequence[str],
+                     pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Distinct rows of the keys and paired attributes, before a row is expanded per pair.
+
+    Events of one account mostly repeat the same device and network values, so
+    collapsing them first shrinks the pair expansion by that repetition.
+    """
+    attrs = sorted({x for p in pairs for x in p})
+    return df.select(*keys, *attrs).distinct()
+
+
 def canonical_pairs(pairs: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
     """Each unordered pair once, in first-seen order."""
     return list(dict.fromkeys(tuple(sorted(p)) for p in pairs))
@@ -147,7 +160,8 @@ def attribute_fanout(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]
     canonical = canonical_pairs(pairs)
     index = {p: i for i, p in enumerate(pairs)}
     if combos is None:
-        values = (_pair_values(df, None, canonical, group, need_b=True)
+        values = (_pair_values(_distinct_tuples(df, list(group), canonical), None, canonical,
+                               group, need_b=True)
                   .groupBy(*group, "pair", "va", "vb").agg(F.lit(1).alias("_one")).drop("_one"))
     else:
         values = combos.select(*group, "pair", "va", "vb").distinct()
@@ -253,9 +267,12 @@ def neighbour_counts(df: DataFrame, entity: str, vias: Sequence[str],
                                         for v, t in combos) + ")")
     # A null target adds to neither count; a (value, target) without any
     # non-null target falls back to 0 through the grid below.
-    cells = (df.select(*group, F.expr(f"inline(array({entries}))"))
+    # Repeated tuples of the involved columns are counted once, with their multiplicity.
+    involved = sorted({c for v, t in combos for c in (v, t)})
+    tuples = df.groupBy(*group, *involved).agg(F.count(F.lit(1)).alias("_m"))
+    cells = (tuples.select(*group, "_m", F.expr(f"inline(array({entries}))"))
              .where(F.col("value").isNotNull() & F.col("tval").isNotNull())
-             .groupBy(*group, "combo", "value", "tval").agg(F.count(F.lit(1)).alias("c")))
+             .groupBy(*group, "combo", "value", "tval").agg(F.sum("_m").alias("c")))
     stats = (cells.groupBy(*group, "combo", "value").agg(
         F.sum("c").alias("cnt"), F.count(F.lit(1)).alias("nun"))
         .withColumn("via", names[F.col("combo")]["via"]))
