@@ -92,7 +92,7 @@ def telling_terms(terms: np.ndarray, labels: np.ndarray, share: float, least_evi
 
 
 def fit_machine(documents: list[np.ndarray], labels: np.ndarray, bits: int, factors: int = 4, epochs: int = 40,
-                rate: float = 0.3, least_evidence: float = 30.0, shrink: float = 1e-4,
+                rate: float = 0.3, least_evidence: float = 20.0, shrink: float = 1e-4,
                 seed: int = 7) -> FactorizationMachine:
     """Fit by AdaGrad on the balanced log loss over the terms that tell the labels apart.
 
