@@ -56,7 +56,8 @@ class StepHashing:
         directions = rng.normal(size=(units.shape[1], self.tables * self.directions))
         offsets = rng.uniform(0, self.width, self.tables * self.directions)
         steps = np.floor((units @ directions + offsets) / self.width).astype(np.int64).view(np.uint64)
-        keys = np.full((len(units), self.tables), units.shape[1], np.uint64) + np.arange(self.tables, dtype=np.uint64)
+        tables = np.arange(self.tables, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(units.shape[1])
+        keys = np.tile(tables, (len(units), 1))
         for step in np.moveaxis(steps.reshape(len(units), self.tables, self.directions), 2, 0):
             keys = (keys ^ step) * np.uint64(0x9E3779B97F4A7C15)
             keys ^= keys >> np.uint64(31)
