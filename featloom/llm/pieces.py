@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ SPACE = "▁"
 STRETCH = 1 << 16
 KNOWN_RUNS = 300_000
 KNOWN_PAIRS = 1_000_000
+KNOWN_BEGINNINGS = 500_000
+COMMON_LENGTH = 8
 NO_PIECE, NO_ENDING = -1, -2
 NEVER = float("inf")
 
@@ -49,8 +51,9 @@ class PieceCoder:
         self._pieces = [processor.id_to_piece(i) for i in range(size)]
         self._endings = {piece[n:]: NO_PIECE for piece in self._ids for n in range(len(piece))} | self._ids
         self._fits: dict[int, bool] = {}
-        self._runs: dict[str, list[int]] = {}
-        self._older_runs: dict[str, list[int]] = {}
+        self._beginnings: dict[str, int] = {}
+        self._runs: dict[str, bytes] = {}
+        self._older_runs: dict[str, bytes] = {}
         self._run = re.compile(self._run_pattern())
         self._texts = [b""] * size
         for piece, i in self._ids.items():
@@ -109,14 +112,23 @@ class PieceCoder:
         fits, endings = self._fits, self._endings
         if len(fits) >= KNOWN_PAIRS:
             fits.clear()
+        beginnings = self._beginnings
+        if len(beginnings) >= KNOWN_BEGINNINGS:
+            beginnings.clear()
+        window, known = 4 * self._reach, len(self._pieces)
         last, start = [NO_PIECE], 0  # last[n] is the piece that ends n characters after start; last[0] ends at start
         for end in range(1, len(text) + 1):
+            if end <= COMMON_LENGTH:
+                piece = beginnings.get(text[:end])
+                if piece is not None:
+                    last.append(piece)
+                    continue
             for begin in range(end - 1, start - 1, -1):
                 piece = endings.get(text[begin:end], NO_ENDING)
                 if piece == NO_ENDING:
                     if begin < end - 1:
                         raise ValueError(f"no piece of the model fits {text[start:end]!r}")
-                    piece = len(self._pieces) + ord(text[begin])
+                    piece = known + ord(text[begin])
                 if piece != NO_PIECE:
                     pair = last[begin - start] << 24 | piece
                     fit = fits.get(pair)
@@ -124,8 +136,10 @@ class PieceCoder:
                         fit = fits[pair] = self._follows(last[begin - start], piece)
                     if fit:
                         last.append(piece)
+                        if end <= COMMON_LENGTH:
+                            beginnings[text[:end]] = piece
                         break
-            if len(last) > 4 * self._reach:
+            if end - start > window:
                 alive = set(range(len(last) - self._reach, len(last)))
                 while len(alive) > 1:
                     latest = max(alive)
@@ -137,29 +151,33 @@ class PieceCoder:
                     last, start = last[boundary:], start + boundary
         return out + self._commit(last, len(last) - 1)
 
-    def _new_run(self, run: str) -> list[int]:
-        ids = self._older_runs.get(run)
+    def _new_run(self, run: str) -> bytes:
+        ids = self._runs.get(run) or self._older_runs.get(run)
         if ids is None:
-            ids = self.encode_run(run)
+            ids = array("i", self.encode_run(run)).tobytes()
         if len(run) <= self._reach:
             if len(self._runs) >= KNOWN_RUNS:
                 self._runs, self._older_runs = {}, self._runs
             self._runs[run] = ids
         return ids
 
-    def encode(self, text: str) -> Iterator[list[int]]:
-        """The ids of a text, in parts."""
+    def _stretches(self, text: str) -> Iterator[bytes]:
         text, start = self._processor.normalize(text), 0
         while start < len(text):
             end = start + STRETCH
             runs = self._run.findall(text, start, end)
             if end < len(text):  # the last run may go on
                 runs = runs[:-1] or [self._run.match(text, start)[0]]
-            known = self._runs.get
-            for run in runs:
-                yield known(run) or self._new_run(run)
+            found = list(map(self._runs.get, runs))
+            if None in found:
+                found = [ids or self._new_run(run) for run, ids in zip(runs, found, strict=True)]
+            yield b"".join(found)
             start += sum(map(len, runs))
 
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text."""
+        return np.frombuffer(b"".join(self._stretches(text)), np.int32)
+
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts first; bytes that are no UTF-8 become U+FFFD."""
         text = b"".join(map(self._texts.__getitem__, ids)).decode(errors="replace")
@@ -178,7 +196,7 @@ def piece_ids(text: Column, model: bytes) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         coder, parts, sizes = _coder(model), [np.zeros(0, np.int32)], [0]
         for text in texts:
-            parts.append(np.fromiter(chain.from_iterable(coder.encode(text.as_py() or "")), np.int32))
+            parts.append(coder.encode(text.as_py() or ""))
             sizes.append(len(parts[-1]))
         return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), np.concatenate(parts))
 
