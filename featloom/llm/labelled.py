@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,8 @@ def training_features(docs: DataFrame, labels: DataFrame, label: str, features:
               .orderBy(F.xxhash64("_id"), "_id").limit(rows))
     return (docs.join(F.broadcast(chosen), docs[doc_id] == chosen["_id"])
             .select(F.col("_id").alias("id"), F.col("_label").alias("label"), features.alias("features")))
+
+
+def number_lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """A column of number lists, one numpy array each."""
+    return [part.values.to_numpy()[a:b] for part in column.chunks for a, b in zip(part.offsets[:-1].to_pylist(), part.offsets[1:].to_pylist(), strict=True)]

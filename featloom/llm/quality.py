@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featloom.llm.labelled import training_features
+from featloom.llm.labelled import number_lists, training_features
 from featloom.llm.word_spans import NOT_SPACE, SpanHashes, word_spans
 
 GOOD_FROM = 0.5
@@ -157,9 +157,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
     """
     features = bucket_counts(F.col("text"), bits)
     sample = training_features(docs, labels, "quality", features, rows).select(
-        "id", "label", F.col("features.bucket").alias("buckets"), F.col("features.count").alias("counts")).toPandas()
-    sample = sample.sort_values("id", kind="stable")
-    return fit_classifier(list(sample["buckets"]), list(sample["counts"]), sample["label"].to_numpy(int), bits)
+        "id", "label", F.col("features.bucket").alias("buckets"), F.col("features.count").alias("counts"))
+    sample = sample.toArrow().sort_by("id")
+    return fit_classifier(number_lists(sample["buckets"]), number_lists(sample["counts"]), sample["label"].to_numpy(), bits)
 
 
 def quality_score(text: Column, model: SubwordClassifier) -> Column:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featloom.llm.labelled import training_features
+from featloom.llm.labelled import number_lists, training_features
 from featloom.llm.word_spans import LETTER_OR_DIGIT, LOWER_CASE, SpanHashes, word_spans
 
 TOXIC_FROM = 0.7
@@ -146,9 +146,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     Only their hashed terms reach the driver: at most ``2 ** bits`` numbers for
     each. Without labels of both kinds, every text gets the same score.
     """
-    sample = training_features(docs, labels, "toxic", terms_column(F.col("text"), bits), rows).toPandas()
-    sample = sample.sort_values("id", kind="stable")
-    return fit_machine(list(sample["features"]), sample["label"].to_numpy(int), bits)
+    sample = training_features(docs, labels, "toxic", terms_column(F.col("text"), bits), rows).toArrow().sort_by("id")
+    return fit_machine(number_lists(sample["features"]), sample["label"].to_numpy(), bits)
 
 
 def toxicity_score(text: Column, machine: FactorizationMachine) -> Column:
