@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,4 +31,4 @@ def training_features(docs: DataFrame, labels: DataFrame, label: str, features:
 
 def number_lists(column: pa.ChunkedArray) -> list[np.ndarray]:
     """A column of number lists, one numpy array each."""
-    return [part.values.to_numpy()[a:b] for part in column.chunks for a, b in zip(part.offsets[:-1].to_pylist(), part.offsets[1:].to_pylist(), strict=True)]
+    return [part.values.to_numpy()[a:b] for part in column.chunks for a, b in pairwise(part.offsets.to_pylist())]

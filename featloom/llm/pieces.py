@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 STRETCH = 1 << 16
-KNOWN_RUNS = 300_000
-KNOWN_PAIRS = 1_000_000
-KNOWN_BEGINNINGS = 500_000
+KNOWN_RUNS = 150_000
+KNOWN_PAIRS = 500_000
+KNOWN_BEGINNINGS = 200_000
 COMMON_LENGTH = 8
 NO_PIECE, NO_ENDING = -1, -2
 NEVER = float("inf")
@@ -161,7 +161,8 @@ class PieceCoder:
             self._runs[run] = ids
         return ids
 
-    def _stretches(self, text: str) -> Iterator[bytes]:
+    def stretches(self, text: str) -> Iterator[bytes]:
+        """The ids of a text as packed 32-bit numbers, stretch by stretch."""
         text, start = self._processor.normalize(text), 0
         while start < len(text):
             end = start + STRETCH
@@ -176,7 +177,7 @@ class PieceCoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        return np.frombuffer(b"".join(self._stretches(text)), np.int32)
+        return np.frombuffer(b"".join(self.stretches(text)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts first; bytes that are no UTF-8 become U+FFFD."""
@@ -194,11 +195,13 @@ def piece_ids(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        coder, parts, sizes = _coder(model), [np.zeros(0, np.int32)], [0]
+        coder, ids, ends = _coder(model), bytearray(), [0]
         for text in texts:
-            parts.append(coder.encode(text.as_py() or ""))
-            sizes.append(len(parts[-1]))
-        return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), np.concatenate(parts))
+            for part in coder.stretches(text.as_py() or ""):
+                ids += part
+            ends.append(len(ids) // 4)
+        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     return encode(text)
 
