@@ -20,13 +20,19 @@ from pyspark.sql import functions as F
 from featloom.session import checkpoint_dir
 
 FEATURES = "features"
+PARTITION_ROWS = 20_000
 
 
 def canonical(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Hash partition on the key, sort within partitions, and checkpoint."""
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Hash partition on the key, sort within partitions, and checkpoint.
+
+    Partitions follow from the number of rows alone, not from the session, so the same
+    table gives the same model on every cluster, and a small one costs few tasks.
+    """
+    checkpoint_dir(df.sparkSession)
+    if partitions is None:
+        df = df.checkpoint(eager=True)
+    n = partitions or -(-df.count() // PARTITION_ROWS) or 1
     return df.repartition(n, key).sortWithinPartitions(key).checkpoint(eager=True)
 
 

@@ -222,6 +222,8 @@ def _baseline_training(spark, data_dir, k: int):
 def learning_rate_search(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
     """Five-fold cross-validated accuracy of the baseline model over learning rates 0.01-0.09.
 
+    Spark reports the population deviation over folds; the sample deviation is returned.
+
     The nine candidates of each fold are fit concurrently.
     """
     train = _baseline_training(spark, data_dir, 5)
@@ -233,7 +235,7 @@ def learning_rate_search(spark: SparkSession, data_dir: str, rounds: int = 20) -
                         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
                         parallelism=len(rates))
     fitted = cv.fit(train)
-    rows = [(float(r), float(m), float(s))
+    rows = [(float(r), float(m), float(s) * math.sqrt(5 / 4))
             for r, m, s in zip(rates, fitted.avgMetrics, fitted.stdMetrics)]
     best = max(rows, key=lambda x: (x[1], -x[0]))[0]
     return spark.createDataFrame(
@@ -305,7 +307,8 @@ def boosting_round_curve(spark: SparkSession, data_dir: str, max_rounds: int = 3
     for f in range(3):
         model = est.fit(train.where(F.col("fold") != f))
         held = train.where(F.col("fold") == f)
-        losses.append(model.evaluateEachIteration(held))
+        # Spark's loss for boosted trees is twice the log loss.
+        losses.append([loss / 2 for loss in model.evaluateEachIteration(held)])
         staged.append(_staged_scores(model, held))
     n = len(losses[0])
     mean = [sum(ls[r] for ls in losses) / 3 for r in range(n)]

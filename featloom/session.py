@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,14 +56,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A named output folder under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
+    # The session's own checkpoint folder has a new name in every application; results outlive it.
+    base = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
     return os.path.join(base, "featloom-out", name)
 
 
 def dataset_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     """A named output folder for results derived from one input folder.
 
-    Materialised tables are reused only for the same input folder.
+    Materialised tables are reused only for the same input folder, and only
+    while the names, sizes and times of its files stay the same.
     """
-    digest = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    files = spark.read.format("binaryFile").load(f"{data_dir}/*.parquet")
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20, 0)"))).first()
+    digest = hashlib.md5(f"{data_dir} {state[0]} {state[1]}".encode()).hexdigest()[:12]
     return work_dir(spark, f"{name}/{digest}")

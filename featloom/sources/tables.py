@@ -95,14 +95,18 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# A table with this many splits is read as it is, however many cores there are.
+SPREAD_PARTITIONS = 32
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a scan that yields fewer partitions than ``SPREAD_PARTITIONS`` or the cluster's cores.
 
     A small file is read as one split, and a job that expands each row many
     times would then run in one task. Inputs that already have enough
     partitions (any large table) are returned unchanged, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
