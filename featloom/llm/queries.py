@@ -12,6 +12,7 @@ from featloom.llm.pieces import model_path, piece_ids, pieces_text
 from featloom.llm.quality import GOOD_FROM, quality_score, train_quality
 from featloom.llm.sharding import deal_to_shards
 from featloom.llm.simhash import simhash_components
+from featloom.llm.storage import hold_text_batches
 from featloom.llm.toxicity import TOXIC_FROM, toxicity_score, train_toxicity
 from featloom.llm.url_rules import ALLOW, BLOCK, SiteRule, judge_urls
 from featloom.llm.vector_dedup import near_duplicate_vectors
@@ -27,6 +28,7 @@ MIX_SHARE = 1.5
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    hold_text_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
