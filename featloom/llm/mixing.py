@@ -14,7 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featloom.llm.storage import kept
+
 BUCKET_BITS = 16
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -79,7 +82,9 @@ def _mixed(docs: DataFrame, weight: Column, share: float, most_epochs: float, se
     """``doc``, a struct of all columns of ``docs``, with its size, its source's figures and ``repeats``."""
     sized = docs.select(F.struct("*").alias("doc"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
                         _bucket(F.col(doc_id), seed).alias("bucket"))
-    plan = plan_mix(sized.select("source", "size", "bucket"), weight, share, most_epochs)
+    plan = kept(plan_mix(sized.select("source", "size", "bucket"), weight, share, most_epochs))
+    if plan.count() <= BROADCAST_SOURCES:  # else Spark shuffles the documents and splits large sources
+        plan = F.broadcast(plan)
     return sized.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
         "repeats", F.col("whole") + (F.col("bucket") <= F.col("last_bucket")).cast("long"))
 
