@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featloom.operators.reshape import literal_array, literal_pairs, to_long
+from featloom.operators.reshape import join_per_value, literal_array, literal_pairs, to_long
 
 
 def attribute_edges(df: DataFrame, entity: str, attrs: Sequence[str],
@@ -50,7 +50,7 @@ def _attach(edges: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFram
     Null values never match, and sending them through the join would put
     every one of them in a single partition; they are unioned back instead.
     """
-    present = edges.where(F.col("value").isNotNull()).join(stats, list(keys), "left")
+    present = join_per_value(edges.where(F.col("value").isNotNull()), stats, keys, "value", "left")
     absent = edges.where(F.col("value").isNull())
     return present.unionByName(absent, allowMissingColumns=True)
 
@@ -178,7 +178,7 @@ def attribute_fanout(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]
               .withColumn("attribute", _pair_names(pairs)["a"]))
     firsts = sorted({a for a, _ in pairs})
     edges = attribute_edges(df, entity, firsts, group)
-    present = (edges.join(fanout, [*group, "attribute", "value"])
+    present = (join_per_value(edges, fanout, [*group, "attribute", "value"], "value")
                .groupBy(*group, entity, "pair").agg(
                    F.sum("fanout").alias("_sum"), F.max("fanout").alias("_max")))
     # Distinct non-null values per entity and attribute; the absent ones have fan-out 0.
@@ -213,7 +213,7 @@ def pair_sharing(df: DataFrame, entity: str, pairs: Sequence[tuple[str, str]],
     if combos is None:
         combos = pair_combos(df, entity, pairs, group)
     share = combos.groupBy(*group, "pair", "va", "vb").agg(F.count(F.lit(1)).alias("share"))
-    sums = (combos.join(share, [*group, "pair", "va", "vb"])
+    sums = (join_per_value(combos, share, [*group, "pair", "va", "vb"], "va")
             .groupBy(*group, entity, "pair").agg(F.sum("share").alias("pair_user_sum")))
     grid = _pair_grid(df, entity, len(canonical), group)
     out = grid.join(sums, [*group, entity, "pair"], "left")
@@ -236,7 +236,7 @@ def shared_device_users(df: DataFrame, entity: str, attrs: Sequence[str],
     """
     edges = attribute_edges(df, entity, attrs, group)
     degrees = value_degrees(edges, group).drop("n_events")
-    per_entity = (edges.join(degrees, [*group, "attribute", "value"])
+    per_entity = (join_per_value(edges, degrees, [*group, "attribute", "value"], "value")
                   .groupBy(*group, "attribute", entity)
                   .agg(F.sum(F.col("n_users") - 1).alias("sum2"),
                        (F.max("n_users") - 1).alias("max2")))
@@ -267,17 +267,14 @@ def neighbour_counts(df: DataFrame, entity: str, vias: Sequence[str],
                                         for v, t in combos) + ")")
     # A null target adds to neither count; a (value, target) without any
     # non-null target falls back to 0 through the grid below.
-    # Repeated tuples of the involved columns are counted once, with their multiplicity.
-    involved = sorted({c for v, t in combos for c in (v, t)})
-    tuples = df.groupBy(*group, *involved).agg(F.count(F.lit(1)).alias("_m"))
-    cells = (tuples.select(*group, "_m", F.expr(f"inline(array({entries}))"))
+    cells = (df.select(*group, F.expr(f"inline(array({entries}))"))
              .where(F.col("value").isNotNull() & F.col("tval").isNotNull())
-             .groupBy(*group, "combo", "value", "tval").agg(F.sum("_m").alias("c")))
+             .groupBy(*group, "combo", "value", "tval").agg(F.count(F.lit(1)).alias("c")))
     stats = (cells.groupBy(*group, "combo", "value").agg(
         F.sum("c").alias("cnt"), F.count(F.lit(1)).alias("nun"))
         .withColumn("via", names[F.col("combo")]["via"]))
     edges = attribute_edges(df, entity, vias, group).withColumnRenamed("attribute", "via")
-    per_entity = (edges.join(stats, [*group, "via", "value"])
+    per_entity = (join_per_value(edges, stats, [*group, "via", "value"], "value")
                   .groupBy(*group, entity, "combo").agg(
                       F.sum(F.col("n") * F.col("cnt")).alias("sum_cnt"),
                       F.sum(F.col("n") * F.col("nun")).alias("sum_nunique")))
@@ -312,7 +309,8 @@ def neighbour_stats(df: DataFrame, entity: str, vias: Sequence[str], columns: Se
         F.sum("x").alias("sm"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"))
     edges = attribute_edges(df, entity, vias, group, keep_null=True).withColumnRenamed(
         "attribute", "via")
-    present = edges.where(F.col("value").isNotNull()).join(stats, [*group, "via", "value"], "left")
+    present = join_per_value(edges.where(F.col("value").isNotNull()), stats, [*group, "via", "value"],
+                             "value", "left")
     absent = (edges.where(F.col("value").isNull())
               .withColumn("column", F.explode(literal_array(list(columns)))))
     joined = present.unionByName(absent, allowMissingColumns=True)
@@ -340,14 +338,17 @@ def popularity_stats(df: DataFrame, entity: str, attrs: Sequence[str],
     """
     edges = attribute_edges(df, entity, attrs, group)
     degrees = value_degrees(edges, group).drop("n_events")
-    cells = (edges.join(degrees, [*group, "attribute", "value"])
+    cells = (join_per_value(edges, degrees, [*group, "attribute", "value"], "value")
              .groupBy(entity, "attribute", F.col("n_users").alias("p"))
              .agg(F.sum("n").alias("w")))
     w = F.col("w")
     p = F.col("p").cast("double")
     total = F.sum(w)
     mean = F.sum(w * p) / total
-    var = (F.sum(w * p * p) - F.sum(w * p) * F.sum(w * p) / total) / (total - 1)
+    # Whole numbers as decimals: the two large terms differ by little.
+    whole = w.cast("decimal(38, 0)") * F.col("p")
+    squares = total * F.sum(whole * F.col("p")) - F.sum(whole) * F.sum(whole)
+    var = squares.cast("double") / total / (total - 1)
     return cells.groupBy(entity, "attribute").agg(
         F.min_by("p", F.struct((-w).alias("nw"), F.col("p"))).alias("pop_mode"),
         F.max("p").alias("pop_max"),

@@ -8,9 +8,9 @@ that the many passes of an iterative learner read a short lineage.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,6 +21,8 @@ from featloom.session import checkpoint_dir
 
 FEATURES = "features"
 PARTITION_ROWS = 20_000
+PATIENCE = 30
+FIRST_ROUNDS = 60
 
 
 def canonical(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
@@ -50,20 +52,38 @@ def feature_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
 
 
 def gbt(max_iter: int, max_depth: int, step: float, seed: int = 42, subsample: float = 1.0,
-        feature_subset: str = "all", weight_col: str | None = None,
-        validation_col: str | None = None, validation_tol: float = 0.01) -> GBTClassifier:
+        feature_subset: str = "all", weight_col: str | None = None) -> GBTClassifier:
     """A binary boosted-tree classifier with the given settings."""
     params = dict(featuresCol=FEATURES, labelCol="label", maxIter=max_iter, maxDepth=max_depth,
                   stepSize=step, seed=seed, subsamplingRate=subsample,
                   featureSubsetStrategy=feature_subset, maxBins=64)
     if weight_col:
         params["weightCol"] = weight_col
-    if validation_col:
-        params["validationIndicatorCol"] = validation_col
-        params["validationTol"] = validation_tol
     return GBTClassifier(**params)
 
 
+def fit_to_best_round(estimator: GBTClassifier, rows: DataFrame, held: DataFrame, patience: int = PATIENCE,
+                      first_rounds: int = FIRST_ROUNDS):
+    """The model after the round with the lowest loss on ``held``, once ``patience`` more rounds bring no lower one.
+
+    Spark's own early stop ends at the first round with little gain. So models of
+    growing length are fitted here, up to the estimator's ``maxIter`` rounds. A
+    fixed seed gives them the same trees, so the last fit, of just the best
+    rounds, is the beginning of the longest.
+    """
+    most, rounds = estimator.getMaxIter(), first_rounds
+    while True:
+        rounds = min(rounds, most)
+        model = estimator.copy({estimator.maxIter: rounds}).fit(rows)
+        losses = list(model.evaluateEachIteration(held))
+        best = losses.index(min(losses)) + 1
+        if best == rounds == most:
+            return model
+        if best + patience <= rounds or rounds == most:
+            return estimator.copy({estimator.maxIter: best}).fit(rows)
+        rounds *= 2
+
+
 def positive_probability(predictions: DataFrame, out: str = "score") -> DataFrame:
     """Replaces the model columns with the probability of class 1."""
     return predictions.withColumn(out, vector_to_array("probability")[1]).drop(
@@ -76,27 +96,27 @@ def class_weights(df: DataFrame, label: str, positive_weight: float) -> DataFram
 
 
 def cross_fit(train: DataFrame, score: DataFrame, key: str, k: int,
-              make: Callable[[bool], Estimator], early_stop: bool = False):
+              estimator: GBTClassifier, early_stop: bool = False):
     """Out-of-fold scores for ``train`` and fold-mean scores for ``score``.
 
     ``train`` has ``(key, label, fold, features[, weight])``; ``score`` has
-    ``(key, features)``. Fold model f is fit on the other folds (with fold f as
-    its early-stopping validation set when ``early_stop``); it scores fold f
-    and every row of ``score``. Returns ``(oof, roster, models)`` where
+    ``(key, features)``. Fold model f is fit on the other folds (up to the best
+    round for fold f when ``early_stop``); it scores fold f and every row of
+    ``score``. Folds are fit concurrently. Returns ``(oof, roster, models)`` where
     ``oof`` is ``(key, label, fold, score)`` and ``roster`` ``(key, score)``.
     """
     train = canonical(train, key)
     score = canonical(score, key)
-    oof_parts, roster_parts, models = [], [], []
-    for f in range(k):
-        held = F.col("fold") == f
-        if early_stop:
-            fit_rows = train.withColumn("is_validation", held)
-        else:
-            fit_rows = train.where(~held)
-        model = make(early_stop).fit(fit_rows)
-        models.append(model)
-        oof_parts.append(positive_probability(model.transform(train.where(held)))
+
+    def fit(f: int):
+        rows, held = train.where(F.col("fold") != f), train.where(F.col("fold") == f)
+        return fit_to_best_round(estimator, rows, held) if early_stop else estimator.fit(rows)
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        models = list(pool.map(fit, range(k)))
+    oof_parts, roster_parts = [], []
+    for f, model in enumerate(models):
+        oof_parts.append(positive_probability(model.transform(train.where(F.col("fold") == f)))
                          .select(key, "label", "fold", "score"))
         roster_parts.append(positive_probability(model.transform(score))
                             .select(key, "score", F.lit(f).alias("fold")))

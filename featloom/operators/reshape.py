@@ -45,3 +45,14 @@ def literal_pairs(pairs: Sequence[tuple[str, str]]) -> Column:
     """An array of ``struct<a, b>`` literals for a fixed list of attribute pairs."""
     return F.expr("array(" + ", ".join(f"named_struct('a', {sql_text(a)}, 'b', {sql_text(b)})"
                                        for a, b in pairs) + ")")
+
+
+def join_per_value(rows: DataFrame, stats: DataFrame, keys: Sequence[str], value: str,
+                   how: str = "inner") -> DataFrame:
+    """Join statistics per value to rows so that Spark can split a very common value.
+
+    Spark splits a skewed join only if it shuffles both sides for it. Statistics
+    that were just grouped by the join keys would stay where they are, so one
+    of the keys is computed anew.
+    """
+    return rows.join(stats.withColumn(value, F.concat(value, F.lit(""))), list(keys), how)

@@ -17,7 +17,7 @@ from featloom.plans.app_features import (APP_SEP, APP_TOKEN_COUNTS_SQL, PACKAGE_
                                          SEQUENCE_LENGTH)
 from featloom.session import dataset_dir, work_dir
 from featloom.sources.sinks import materialize, new_run, write_predictions, write_report
-from featloom.sources.tables import (AGE_LABELS, DEVICE_PACKAGES, USER_APP_ACTIVED,
+from featloom.sources.tables import (AGE_LABELS, DEVICE_LABELS, DEVICE_PACKAGES, USER_APP_ACTIVED,
                                      read_table)
 
 AGE_CLASSES = [1, 2, 3, 4, 5, 6]
@@ -345,7 +345,7 @@ def sex_age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None =
         "device_id", *[F.col("topics")[i].alias(f"topic_{i}") for i in range(DEVICE_TOPICS)])
     labels = owner_profiles.sex_age_labels(spark, data_dir)
     class_index = F.array_position(F.array(*[F.lit(c) for c in SEX_AGE_CLASSES]), F.col("label"))
-    table = (packages.select("device_id").join(counts, "device_id", "left")
+    table = (read_table(spark, data_dir, DEVICE_LABELS).select("device_id").join(counts, "device_id", "left")
              .join(sums, "device_id", "left").join(topics, "device_id", "left")
              .join(labels.select("device_id", "label"), "device_id", "left"))
     cols = ["n_apps", "tfidf_sum", *[f"topic_{i}" for i in range(DEVICE_TOPICS)]]

@@ -14,6 +14,7 @@ from featloom.operators import graph
 from featloom.operators.reshape import to_long
 from featloom.plans import presets
 from featloom.plans.sqltext import unpivot, values_table
+from featloom.session import checkpoint_dir
 from featloom.sources.tables import (OPERATION, OPERATION_COLUMNS, OPERATION_LOG, TRANSACTION,
                                      TRANSACTION_COLUMNS, TRANSACTION_LOG, read_table)
 
@@ -139,11 +140,13 @@ def user_attribute_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Fan-out and pair sharing together, both read from one expansion of each log."""
+    checkpoint_dir(spark)
     fans, shares = [], []
     for log, table in LOG_TABLES.items():
         df = read_table(spark, data_dir, table, ["split", "uid", *presets.GRAPH_ATTRS[log]])
         pairs = presets.graph_pairs(log)
-        combos = graph.pair_combos(df, "uid", pairs)
+        # Several results with filters of their own read the expansion, so it is stored.
+        combos = graph.pair_combos(df, "uid", pairs).checkpoint()
         fans.append(graph.attribute_fanout(df, "uid", pairs, combos=combos)
                     .select(F.lit(log).alias("log"), "*"))
         shares.append(graph.pair_sharing(df, "uid", pairs, combos=combos)

@@ -4,7 +4,7 @@ Each job writes its clean rows and its quarantine into a fresh run folder
 under an output folder (by default a named folder under the session's
 shared checkpoint folder); the newest run is the current output, so a rerun
 replaces the earlier one without appending. The clean rows are returned
-read back.
+read back. Logs and usage shards may be delimited text, read as ``text`` says.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from featloom.sources import loaders
 from featloom.sources.sinks import new_run
 from featloom.sources.tables import (AGE_LABELS, DEVICE_LABELS, OPERATION_COLUMNS, OPERATION_LOG,
                                      RISK_TAGS, TRANSACTION_COLUMNS, TRANSACTION_LOG,
-                                     USER_APP_USAGE, read_table)
+                                     USER_APP_USAGE, DelimitedText, read_table)
 
 
 def _log_rules(col):
@@ -33,23 +33,24 @@ def _log_rules(col):
 
 
 def _load_log(spark: SparkSession, data_dir: str, table: str, columns: list[str],
-              out_dir: str | None) -> DataFrame:
-    raw = read_table(spark, data_dir, table)
+              out_dir: str | None, text: DelimitedText | None) -> DataFrame:
+    raw = text.read(spark, data_dir, table) if text else read_table(spark, data_dir, table)
     valid, quarantine = loaders.split_valid(raw, _log_rules)
     target = new_run(out_dir or work_dir(spark, f"load_{table}"))
     clean_path, _ = loaders.write_outputs(valid, quarantine, target, partition_by=["split"])
     return spark.read.parquet(clean_path).select(*columns)
 
 
-def load_operation_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_operation_log(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       text: DelimitedText | None = None) -> DataFrame:
     """The operation log, normalised and validated, written partitioned by split."""
-    return _load_log(spark, data_dir, OPERATION_LOG, OPERATION_COLUMNS, out_dir)
+    return _load_log(spark, data_dir, OPERATION_LOG, OPERATION_COLUMNS, out_dir, text)
 
 
 def load_transaction_log(spark: SparkSession, data_dir: str,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, text: DelimitedText | None = None) -> DataFrame:
     """The transaction log, normalised and validated, written partitioned by split."""
-    return _load_log(spark, data_dir, TRANSACTION_LOG, TRANSACTION_COLUMNS, out_dir)
+    return _load_log(spark, data_dir, TRANSACTION_LOG, TRANSACTION_COLUMNS, out_dir, text)
 
 
 def _normalised_sql(table: str, columns: list[str], doubles: set[str]) -> str:
@@ -138,13 +139,13 @@ WHERE r.id IS NOT NULL AND c.n = 1 AND r.ok"""
 
 
 def load_app_usage_shards(spark: SparkSession, data_dir: str,
-                          out_dir: str | None = None) -> DataFrame:
+                          out_dir: str | None = None, text: DelimitedText | None = None) -> DataFrame:
     """All usage shards as one validated table with the weekday, written partitioned by date.
 
     A late row (delivered in a later shard) lands in its own date's
     partition, so the output does not depend on the order of the shards.
     """
-    raw = read_table(spark, data_dir, USER_APP_USAGE)
+    raw = text.read(spark, data_dir, USER_APP_USAGE) if text else read_table(spark, data_dir, USER_APP_USAGE)
 
     def rules(col):
         return [

@@ -68,7 +68,7 @@ def risk_out_of_fold_scores(spark: SparkSession, data_dir: str, rounds: int = 30
     roster_rows = table.where(F.col("tag").isNull())
     roster = models.assemble(roster_rows, "uid", feats)
     oof, mean, _ = models.cross_fit(
-        train, roster, "uid", 5, lambda _: models.gbt(rounds, 3, 0.1, SEED))
+        train, roster, "uid", 5, models.gbt(rounds, 3, 0.1, SEED))
     out = (oof.select("uid", F.col("label").cast("int").alias("label"),
                       F.col("fold").cast("int"), "score")
            .unionByName(mean.select("uid", F.lit(None).cast("int").alias("label"),
@@ -156,12 +156,8 @@ def _cross_fit_model(spark, data_dir, features: DataFrame, out: str, max_rounds:
                      depth: int):
     tagged, roster = _split_roster(spark, data_dir, features)
     tagged = fold_ops.stratified_folds(tagged, "uid", "label", 5, SEED)
-
-    def make(early_stop: bool):
-        return models.gbt(max_rounds, depth, 0.1, SEED,
-                          validation_col="is_validation" if early_stop else None)
-
-    oof, mean, _ = models.cross_fit(tagged, roster, "uid", 5, make, early_stop=True)
+    oof, mean, _ = models.cross_fit(tagged, roster, "uid", 5, models.gbt(max_rounds, depth, 0.1, SEED),
+                                    early_stop=True)
     oof = models.canonical(oof, "uid")
     write_report(spark, f"{out}/report", _oof_report(oof))
     oof.write.parquet(f"{out}/out_of_fold")
@@ -250,14 +246,17 @@ COORDINATE_GRID = [
     ("min_info_gain", [0.0, 0.01, 0.05, 0.1]),
     ("subsampling_rate", [0.5, 0.6, 0.7, 0.8, 0.9, 1.0]),
     ("feature_subset", ["0.5", "0.6", "0.7", "0.8", "0.9", "all"]),
+    ("min_weight_fraction", [0.0, 0.001, 0.01, 0.05]),
+    ("learning_rate", [0.01, 0.03, 0.05, 0.1]),
 ]
 _PARAMS = {"max_depth": "maxDepth", "min_instances_per_node": "minInstancesPerNode",
            "min_info_gain": "minInfoGain", "subsampling_rate": "subsamplingRate",
-           "feature_subset": "featureSubsetStrategy"}
+           "feature_subset": "featureSubsetStrategy",
+           "min_weight_fraction": "minWeightFractionPerNode", "learning_rate": "stepSize"}
 
 
 def coordinate_parameter_search(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
-    """Tune tree parameters one at a time on a fixed hold-out split of the tagged accounts.
+    """Tune seven parameters of the boosted trees one at a time on a fixed hold-out split of the tagged accounts.
 
     Each parameter keeps its first best hold-out accuracy before the next is
     swept; the candidates of one parameter are fit concurrently. The L1 and
@@ -267,15 +266,12 @@ def coordinate_parameter_search(spark: SparkSession, data_dir: str, rounds: int
     train = _baseline_training(spark, data_dir, 2)
     fit_part, held = train.where(F.col("fold") == 0), train.where(F.col("fold") == 1)
     current = {"maxDepth": 3, "minInstancesPerNode": 1, "minInfoGain": 0.0,
-               "subsamplingRate": 0.5, "featureSubsetStrategy": "0.5"}
+               "subsamplingRate": 0.5, "featureSubsetStrategy": "0.5",
+               "minWeightFractionPerNode": 0.0, "stepSize": 0.01}
     rows = []
 
     def accuracy(settings):
-        est = models.gbt(rounds, settings["maxDepth"], 0.01, SEED,
-                         subsample=settings["subsamplingRate"],
-                         feature_subset=settings["featureSubsetStrategy"], weight_col="weight")
-        est.setMinInstancesPerNode(settings["minInstancesPerNode"])
-        est.setMinInfoGain(settings["minInfoGain"])
+        est = models.gbt(rounds, 3, 0.01, SEED, weight_col="weight").setParams(**settings)
         pred = models.positive_probability(est.fit(fit_part).transform(held))
         return pred.agg(F.avg(((F.col("score") >= 0.5) == (F.col("label") == 1))
                               .cast("double"))).first()[0]

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,10 +50,8 @@ def split_valid(raw: DataFrame, rules_for, normalise: bool = True, nan_text: boo
                         *[e.alias(f"_n_{c}") for c, e in
                           zip(names, [_normalised_expr(raw, c, nan_text) if normalise else F.col(c)
                                       for c in names])])
-    # Both outputs read the staged rows: keep them for the second write instead of
-    # normalising the input again (spills to disk when memory is short).
-    staged = staged.withColumn("reason", first_failure(rules_for(lambda c: norm_cols[c]))) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # Each output scans the input anew: that costs less than keeping a copy of the whole log.
+    staged = staged.withColumn("reason", first_failure(rules_for(lambda c: norm_cols[c])))
     valid = staged.where(F.col("reason").isNull()).select(
         *[F.col(f"_n_{c}").alias(c) for c in names])
     quarantine = staged.where(F.col("reason").isNotNull()).select(*names, "reason")

@@ -1,13 +1,14 @@
 """Names, schemas and readers of the input tables.
 
-Every table is a Parquet file ``<data_dir>/<name>.parquet``. Readers select
-only the columns a job needs, so the scan prunes the rest.
+Every table is a Parquet file ``<data_dir>/<name>.parquet``; the loaders also take
+delimited text. Readers select only the columns a job needs, so the scan prunes the rest.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -91,6 +92,23 @@ OPERATION_COLUMNS = OPERATION_SCHEMA.fieldNames()
 TRANSACTION_COLUMNS = TRANSACTION_SCHEMA.fieldNames()
 
 
+@dataclass(frozen=True)
+class DelimitedText:
+    """Tables as text files ``<data_dir>/<name><suffix>``, one row per line.
+
+    A ``header`` has to name the table's columns; without one, they stand in the
+    order of the schema. Empty fields, and numbers that can't be read, are null.
+    """
+
+    suffix: str = ".csv"
+    sep: str = ","
+    header: bool = True
+
+    def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+        return spark.read.csv(os.path.join(data_dir, name + self.suffix), SCHEMAS[name], self.sep,
+                              header=self.header, enforceSchema=not self.header)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from featloom.plans import loading
 from featloom.session import work_dir
 from featloom.sources.tables import (OPERATION_COLUMNS, OPERATION_SCHEMA, TRANSACTION_COLUMNS,
-                                     TRANSACTION_SCHEMA)
+                                     TRANSACTION_LOG, TRANSACTION_SCHEMA, DelimitedText, read_table)
 
 
 def _row(columns, **values):
@@ -67,6 +67,17 @@ def test_transaction_nan_amounts_become_null(spark, folders):
     assert got[1].bal is None and got[1].merchant is None
 
 
+@pytest.mark.parametrize("text", [DelimitedText(), DelimitedText(".tsv", "\t", header=False)])
+def test_delimited_text_loads_like_parquet(spark, folders, sf0001, text):
+    tables, out = folders
+    log = read_table(spark, sf0001, TRANSACTION_LOG)
+    log.write.csv(f"{tables}/transaction_log{text.suffix}", sep=text.sep, header=text.header)
+    loaded = loading.load_transaction_log(spark, tables, f"{out}/text", text)
+    expected = loading.load_transaction_log(spark, sf0001, f"{out}/parquet")
+    assert expected.count() > 0
+    assert loaded.exceptAll(expected).count() == expected.exceptAll(loaded).count() == 0
+
+
 def _runs(spark, base, name):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(base)

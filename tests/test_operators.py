@@ -157,3 +157,26 @@ def test_results_do_not_depend_on_partitioning(spark, events):
 def test_to_long_keeps_nulls(spark, events):
     long = to_long(events, ["uid"], ["ip", "mac"])
     assert long.count() == 2 * len(EVENTS)
+
+
+def test_statistics_of_a_very_common_value_are_joined_in_parts(spark):
+    # Made-up edges: all but a few accounts share one address.
+    rows = spark.range(400_000).select(F.col("id").alias("uid"), F.when(F.col("id") % 50 == 0, F.col("id").cast("string"))
+                                      .otherwise("common").alias("mac"), F.lit("train").alias("split"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2KB"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = graph.shared_device_users(rows.repartition(8), "uid", ["mac"])
+        largest = found.agg(F.max("sum2"), F.count("*")).collect()
+        per_value = graph.entity_degree_stats(rows.repartition(8), "uid", ["mac"])
+        per_value.collect()
+        assert "skew=true" in per_value._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert tuple(largest[0]) == (391_999, 400_000)
