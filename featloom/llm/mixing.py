@@ -36,14 +36,16 @@ def water_filling(sources: DataFrame, weight: Column, share: float, most_epochs:
 
     A source is full where its cap is small for its weight. With sources in that
     order, the full ones come first, and the level of the rest follows from running sums.
+    Sources without words or weight are full from the start, with nothing.
     """
     everything = Window.partitionBy()
     order = Window.orderBy("fills_at", F.col("source").asc_nulls_last())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    level = ((F.col("total") - F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
-             / F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing)))
-    return (sources.withColumns({"weight": weight, "cap": F.col("source_size") * F.lit(float(most_epochs))})
-            .withColumns({"fills_at": F.col("cap") / F.col("weight"),
+    level = F.try_divide(F.col("total") - F.coalesce(F.sum("cap").over(before), F.lit(0.0)),
+                         F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing)))
+    return (sources.withColumn("weight", weight)
+            .withColumn("cap", F.when(F.col("weight") > 0, F.col("source_size") * F.lit(float(most_epochs))).otherwise(0.0))
+            .withColumns({"fills_at": F.when(F.col("cap") > 0, F.col("cap") / F.col("weight")).otherwise(0.0),
                           "total": F.sum("source_size").over(everything) * F.lit(float(share))})
             .withColumn("level", level)
             .withColumn("level", F.max(F.when(F.col("fills_at") >= F.col("level"), F.col("level"))).over(everything))

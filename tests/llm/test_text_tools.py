@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from featloom.llm.licences import scan_licences
 from featloom.llm.mixing import cyclic_weights, mix_sources, repeat_documents
 from featloom.llm.pieces import PieceCoder, model_path, piece_ids, pieces_text
@@ -83,6 +84,15 @@ def test_mix_reaches_capped_targets(spark):
     assert mix_sources(docs.limit(0), cyclic_weights((1,)), 1.5).count() == 0
 
 
+def test_pipeline_mix_goes_on_past_a_source_without_words(spark):
+    rows = [(i, "w w w", "a" if i < 60 else "b") for i in range(80)] + [(80, None, "empty"), (81, " ", "empty"), (82, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = {r["source"]: r["count"] for r in corpus_pipeline.mix(spark, docs, "").groupBy("source").count().collect()}
+    assert set(mixed) == {"a", "b"} and sum(mixed.values()) == pytest.approx(120, abs=2)
+    unweighted = mix_sources(docs, F.when(F.col("source") == "a", 1.0).otherwise(0.0), 1.0).groupBy("source_size").agg(F.max("target"))
+    assert dict(map(tuple, unweighted.collect())) == {180: 240, 60: 0, 0: 0}
+
+
 def test_licence_places_match_a_plain_scan(spark):
     rng = random.Random(4)
     words = ["cc", "by", "CC", "general", "public", "license", "all", "rights", "reserved", "mit", "é", "x9"]
