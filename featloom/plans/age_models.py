@@ -144,6 +144,8 @@ def age_nn_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 # --- stacked learners and boosted age models ---------------------------------------------
 
 STACK_FOLDS = 10
+# Far above the patience of early stopping, which ends nearly every fit.
+MOST_ROUNDS = 5000
 
 
 def _age_vectors(spark: SparkSession, data_dir: str):
@@ -197,9 +199,16 @@ def _age_feature_table(spark: SparkSession, data_dir: str, base: str, refresh: b
     return materialize(spark, base, "features", build, refresh, new_run(base))
 
 
+def _fit_boosted(labelled: DataFrame, rounds: int):
+    """A boosted model that stops early on the first fold of ``labelled`` and learns from the others."""
+    first = labelled.agg(F.min("fold")).first()[0]
+    return learners.BoostedMulticlass(len(AGE_CLASSES), rounds=rounds, validation_col="is_validation").fit(
+        labelled.withColumn("is_validation", F.col("fold") == first))
+
+
 def _boosted_cv(labelled: DataFrame, k: int, rounds: int):
     def fit(train):
-        return learners.BoostedMulticlass(len(AGE_CLASSES), rounds=rounds).fit(train)
+        return _fit_boosted(train, rounds)
 
     def predict(model, rows):
         p = model.probabilities(rows, ["uid", "label", "fold"])
@@ -229,7 +238,7 @@ def _predict_classes(model, rows: DataFrame, key_out: str = "id") -> DataFrame:
 
 
 def age_cv_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  rounds: int = 20, refresh: bool = False) -> DataFrame:
+                  rounds: int = MOST_ROUNDS, refresh: bool = False) -> DataFrame:
     """Ten-fold cross-validated accuracy and MSE (on class numbers) of the age model."""
     base = out_dir or dataset_dir(spark, "age_prediction", data_dir)
     table = _age_feature_table(spark, data_dir, base, refresh)
@@ -238,12 +247,12 @@ def age_cv_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   rounds: int = 20, refresh: bool = False) -> DataFrame:
+                   rounds: int = MOST_ROUNDS, refresh: bool = False) -> DataFrame:
     """Age class of every unlabelled owner from a boosted multiclass model.
 
     Features are materialised and reused on a rerun; the ten-fold report is
     written next to the predictions (``id,label`` with a header). The final
-    model stops early on one held-out fold.
+    model and those of the report stop early on one fold that they don't learn from.
     """
     base = out_dir or dataset_dir(spark, "age_prediction", data_dir)
     out = new_run(base)
@@ -251,9 +260,7 @@ def age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     labelled, unlabelled = _age_training(spark, data_dir, table, STACK_FOLDS)
     report = learners.fold_report(_boosted_cv(labelled, STACK_FOLDS, rounds))
     report.write.option("header", True).csv(f"{out}/cv_report")
-    model = learners.BoostedMulticlass(len(AGE_CLASSES), rounds=rounds,
-                                       validation_col="is_validation").fit(
-        labelled.withColumn("is_validation", F.col("fold") == 0))
+    model = _fit_boosted(labelled, rounds)
     preds = _predict_classes(model, unlabelled).select("id", "label")
     write_predictions(preds, f"{out}/predictions", {"id": "id", "label": "label"})
     return spark.read.option("header", True).csv(f"{out}/predictions").select(
@@ -261,7 +268,7 @@ def age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def age_count_vector_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           rounds: int = 20, refresh: bool = False) -> DataFrame:
+                           rounds: int = MOST_ROUNDS, refresh: bool = False) -> DataFrame:
     """Age class and probabilities from the stacked token-count learners alone.
 
     A five-fold accuracy and MSE report is written next to the predictions.
@@ -273,9 +280,7 @@ def age_count_vector_model(spark: SparkSession, data_dir: str, out_dir: str | No
     labelled, unlabelled = _age_training(spark, data_dir, table, 5)
     learners.fold_report(_boosted_cv(labelled, 5, rounds)).write \
         .option("header", True).csv(f"{out}/cv_report")
-    model = learners.BoostedMulticlass(len(AGE_CLASSES), rounds=rounds,
-                                       validation_col="is_validation").fit(
-        labelled.withColumn("is_validation", F.col("fold") == 0))
+    model = _fit_boosted(labelled, rounds)
     preds = _predict_classes(model, unlabelled)
     write_predictions(preds, f"{out}/predictions", {c: c for c in preds.columns})
     return preds
