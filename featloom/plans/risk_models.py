@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featloom.operators import folds as fold_ops
@@ -288,53 +290,83 @@ def coordinate_parameter_search(spark: SparkSession, data_dir: str, rounds: int
         rows, "step int, parameter string, value string, holdout_accuracy double, chosen boolean")
 
 
-def boosting_round_curve(spark: SparkSession, data_dir: str, max_rounds: int = 300,
+def boosting_round_curve(spark: SparkSession, data_dir: str, max_rounds: int = 10_000,
                          patience: int = 200) -> DataFrame:
     """Three-fold held-out log loss and out-of-fold weighted TPR of the baseline model by round.
 
     Rows stop ``patience`` rounds after the round of lowest mean loss, or at
-    ``max_rounds``. Per-round scores come from the fold models' staged
-    margins, so each fold is fit once.
+    ``max_rounds``.
     """
     train = _baseline_training(spark, data_dir, 3)
     est = models.gbt(max_rounds, 3, 0.01, SEED, subsample=0.5, feature_subset="0.5",
                      weight_col="weight")
-    losses, staged = [], []
-    for f in range(3):
-        model = est.fit(train.where(F.col("fold") != f))
-        held = train.where(F.col("fold") == f)
+    return _round_curve(train, est, 3, patience)
+
+
+def _best_and_last(losses: list[float], patience: int) -> tuple[int, int]:
+    """(place of the lowest loss, number of rounds) once ``patience`` rounds in a row bring no lower one."""
+    best = 0
+    for r, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = r
+        if r - best == patience:
+            return best, r + 1
+    return best, len(losses)
+
+
+def _round_curve(train: DataFrame, estimator, k: int, patience: int) -> DataFrame:
+    """The curve over ``k`` folds, up to the estimator's ``maxIter`` rounds.
+
+    Spark can't go on with a fitted model, so models of growing length are fitted
+    until the curve ends within them; a fixed seed gives them the same first trees.
+    """
+    most, rounds = estimator.getMaxIter(), 2 * patience
+    held = [train.where(F.col("fold") == f) for f in range(k)]
+    while True:
+        rounds = min(rounds, most)
+        longer = estimator.copy({estimator.maxIter: rounds})
+        with ThreadPoolExecutor(max_workers=k) as pool:
+            fitted = list(pool.map(lambda f: longer.fit(train.where(F.col("fold") != f)), range(k)))
         # Spark's loss for boosted trees is twice the log loss.
-        losses.append([loss / 2 for loss in model.evaluateEachIteration(held)])
-        staged.append(_staged_scores(model, held))
-    n = len(losses[0])
-    mean = [sum(ls[r] for ls in losses) / 3 for r in range(n)]
-    std = [math.sqrt(sum((ls[r] - mean[r]) ** 2 for ls in losses) / 2) for r in range(n)]
-    best = min(range(n), key=lambda r: (mean[r], r))
-    last = min(n, best + 1 + patience)
-    scores = staged[0].unionByName(staged[1]).unionByName(staged[2]).where(F.col("round") <= last)
+        losses = [[loss / 2 for loss in model.evaluateEachIteration(rows)]
+                  for model, rows in zip(fitted, held)]
+        mean = [sum(of_round) / k for of_round in zip(*losses)]
+        best, last = _best_and_last(mean, patience)
+        if last - 1 - best == patience or rounds == most:
+            break
+        rounds *= 2
+    std = [math.sqrt(sum((ls[r] - mean[r]) ** 2 for ls in losses) / (k - 1)) for r in range(last)]
+    scores = reduce(DataFrame.unionByName, [_staged_scores(model, rows, last)
+                                            for model, rows in zip(fitted, held)])
     per_round = metrics.weighted_tpr(metrics.roc_points_by(scores, "uid", ["round"]), ["round"])
-    curve = spark.createDataFrame(
+    curve = train.sparkSession.createDataFrame(
         [(r + 1, mean[r], std[r], r == best) for r in range(last)],
         "round int, mean_loss double, std_loss double, best boolean")
     return (curve.join(per_round.select("round", "weighted_tpr"), "round", "left")
             .select("round", "mean_loss", "std_loss", "weighted_tpr", "best"))
 
 
-def _staged_scores(model, rows: DataFrame) -> DataFrame:
-    """``(uid, label, round, score)``: the probability after each boosting round."""
-    df = rows.select("uid", "label", models.FEATURES)
-    cols = []
-    for i, tree in enumerate(model.trees):
-        tree = tree.copy()
-        tree.setPredictionCol(f"_t{i}")
-        df = tree.transform(df)
-        cols.append(F.col(f"_t{i}") * F.lit(float(model.treeWeights[i])))
-    margins = F.array(*cols)
-    n = len(cols)
-    running = F.transform(F.sequence(F.lit(1), F.lit(n)),
-                          lambda r: F.aggregate(F.slice(margins, 1, r), F.lit(0.0),
-                                                lambda a, x: a + x))
-    staged = df.select("uid", F.col("label").cast("int").alias("label"),
-                       F.posexplode(running).alias("_r", "_m"))
-    return staged.select("uid", "label", (F.col("_r") + 1).alias("round"),
-                         (1 / (1 + F.exp(-2 * F.col("_m")))).alias("score"))
+def _leaf_values(node) -> list[float]:
+    """The predictions of a tree's leaves from left to right, which is how Spark numbers them."""
+    if node.numDescendants() == 0:
+        return [node.prediction()]
+    return _leaf_values(node.leftChild()) + _leaf_values(node.rightChild())
+
+
+def _staged_scores(model, rows: DataFrame, last: int) -> DataFrame:
+    """``(uid, label, round, score)``: the probability after each of the first ``last`` boosting rounds.
+
+    One pass finds each row's leaf in every tree; the leaves' values then add up by round.
+    """
+    values = []
+    for r, (tree, weight) in enumerate(zip(list(model._java_obj.trees())[:last], model.treeWeights), 1):
+        values += [(r, leaf, weight * value) for leaf, value in enumerate(_leaf_values(tree.rootNode()))]
+    # A few values per round, however many rows there are.
+    values = F.broadcast(rows.sparkSession.createDataFrame(values, "round int, leaf int, value double"))
+    found = model.copy({model.leafCol: "_leaves"}).transform(rows).select(
+        "uid", F.col("label").cast("int").alias("label"),
+        F.posexplode(F.slice(vector_to_array("_leaves"), 1, last)).alias("_r", "_leaf"))
+    steps = found.select("uid", "label", (F.col("_r") + 1).alias("round"),
+                         F.col("_leaf").cast("int").alias("leaf")).join(values, ["round", "leaf"])
+    margin = F.sum("value").over(Window.partitionBy("uid").orderBy("round"))
+    return steps.select("uid", "label", "round", (1 / (1 + F.exp(-2 * margin))).alias("score"))
