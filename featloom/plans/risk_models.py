@@ -30,6 +30,8 @@ from featloom.sources.sinks import materialize, new_run, write_predictions, writ
 from featloom.sources.tables import RISK_TAGS, read_table
 
 SEED = 42
+# Of the baseline model, and so of the searches that tune it: with fewer rounds, higher learning rates win.
+BASELINE_ROUNDS = 100
 
 
 def _out(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> str:
@@ -83,7 +85,7 @@ def _fit_weighted(train: DataFrame, estimator, positive_weight: float):
 
 
 def baseline_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        rounds: int = 100) -> DataFrame:
+                        rounds: int = BASELINE_ROUNDS) -> DataFrame:
     """Boosted model on the baseline features: hold-out accuracy, then roster scores.
 
     Settings: depth 3, learning rate 0.01, half of rows and half of
@@ -217,7 +219,7 @@ def _baseline_training(spark, data_dir, k: int):
     return models.canonical(models.class_weights(tagged, "label", weight), "uid")
 
 
-def learning_rate_search(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+def learning_rate_search(spark: SparkSession, data_dir: str, rounds: int = BASELINE_ROUNDS) -> DataFrame:
     """Five-fold cross-validated accuracy of the baseline model over learning rates 0.01-0.09.
 
     Spark reports the population deviation over folds; the sample deviation is returned.
@@ -257,7 +259,7 @@ _PARAMS = {"max_depth": "maxDepth", "min_instances_per_node": "minInstancesPerNo
            "min_weight_fraction": "minWeightFractionPerNode", "learning_rate": "stepSize"}
 
 
-def coordinate_parameter_search(spark: SparkSession, data_dir: str, rounds: int = 20) -> DataFrame:
+def coordinate_parameter_search(spark: SparkSession, data_dir: str, rounds: int = BASELINE_ROUNDS) -> DataFrame:
     """Tune seven parameters of the boosted trees one at a time on a fixed hold-out split of the tagged accounts.
 
     Each parameter keeps its first best hold-out accuracy before the next is
