@@ -266,6 +266,13 @@ def user_category_cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(parts)
 
 
+def category_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(log, uid, attribute, value)``: each non-null categorical value of each log row."""
+    return _union([_with_log(log, to_long(_cell_frame(read_table(spark, data_dir, table), log), ["uid"],
+                                          presets.CELL_ATTRS[log]))
+                   for log, table in LOG_TABLES.items()]).where(F.col("value").isNotNull())
+
+
 def _cell_frame(df: DataFrame, log: str) -> DataFrame:
     """Raw and derived categorical columns of a log, one row per log row."""
     hour = C.hour_of("time")

@@ -26,7 +26,8 @@ from featloom.operators.ranking import ranked
 from featloom.plans import user_features
 from featloom.plans.account_profiles import user_activity_contrast, user_outcome_counts
 from featloom.session import dataset_dir
-from featloom.sources.sinks import materialize, new_run, write_predictions, write_report
+from featloom.sources.sinks import (materialize, new_run, path_exists, write_predictions,
+                                    write_report)
 from featloom.sources.tables import RISK_TAGS, read_table
 
 SEED = 42
@@ -123,9 +124,13 @@ def baseline_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _behaviour_scores(spark, data_dir, base: str, out: str, rounds: int, refresh: bool):
-    features = materialize(spark, base, "features",
-                           lambda: user_features.behaviour_user_features(spark, data_dir), refresh,
-                           out)
+    vocabulary = materialize(spark, base, "vocabulary",
+                             lambda: user_features.behaviour_vocabulary(spark, data_dir), refresh, out)
+    if not path_exists(spark, f"{out}/vocabulary"):  # taken from an earlier run: keep it beside this model too
+        vocabulary.write.parquet(f"{out}/vocabulary")
+    features = materialize(spark, base, "features_and_counts",
+                           lambda: user_features.behaviour_user_features(spark, data_dir, vocabulary),
+                           refresh, out)
     tagged, roster = _split_roster(spark, data_dir, features)
     tagged = models.canonical(tagged, "uid")
     est = models.gbt(rounds, 4, 0.05, SEED, weight_col="weight")

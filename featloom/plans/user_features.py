@@ -9,7 +9,7 @@ account.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featloom.operators.wide import (block_names, columns_block, fill_features, long_block,
@@ -18,6 +18,7 @@ from featloom.plans import account_profiles as profiles
 from featloom.plans import graph_features as graph
 from featloom.plans import presets
 from featloom.plans import top_values as tops
+from featloom.session import checkpoint_dir
 from featloom.sources.tables import OPERATION, RISK_TAGS, TRANSACTION, TRANSACTION_LOG, read_table
 
 LOGS = [OPERATION, TRANSACTION]
@@ -71,15 +72,40 @@ def baseline_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table([_nunique(spark, data_dir), _numeric(spark, data_dir), outcome_block, cross])
 
 
-def behaviour_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Behaviour table: category cell statistics, shared top-k buckets, popularity statistics,
-    geographic extent and movement, and the activity contrast of the two logs."""
+def behaviour_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(log, attribute, value, place)``: the categories and shared top values that get a count each.
+
+    Values are numbered per attribute, as they may have characters that don't suit column names.
+    """
+    others = spark.createDataFrame([(log, a, presets.OTHER_BUCKET) for log, a, _ in presets.SHARED_TOP_PRESETS],
+                                   "log string, attribute string, value string")
+    values = (profiles.category_values(spark, data_dir).select("log", "attribute", "value").distinct()
+              .unionByName(tops.shared_top_values(spark, data_dir).select("log", "attribute", "value"))
+              .unionByName(others))
+    place = F.row_number().over(Window.partitionBy("log", "attribute").orderBy("value"))
+    return values.withColumn("place", place)
+
+
+def behaviour_user_features(spark: SparkSession, data_dir: str, vocabulary: DataFrame | None = None) -> DataFrame:
+    """Behaviour table: counts per category and shared top-k bucket and their statistics, popularity
+    statistics, geographic extent and movement, and the activity contrast of the two logs.
+
+    The counts are ``<log>_count_<attribute>_<place>_n``, with places from ``vocabulary``. A saved
+    vocabulary gives other data the same columns; by default it is made from this data.
+    """
+    if vocabulary is None:
+        checkpoint_dir(spark)
+        vocabulary = behaviour_vocabulary(spark, data_dir).checkpoint()
     cells = _per_log(profiles.user_category_cell_stats(spark, data_dir), ["attribute"],
                      ["n_cells", "cell_mean", "cell_std", "cell_max", "cell_min", "cell_median",
                       "cell_range"], lambda log: presets.CELL_ATTRS[log], "cells")
     bucket_stats = ["other_ratio", "topk_ratio", "cell_mean", "cell_max", "cell_min",
                     "cell_range"]
-    per_account = (tops.topk_other_buckets(spark, data_dir)
+    top_attrs = F.array(*[F.lit(f"{log} {a}") for log, a, _ in presets.SHARED_TOP_PRESETS])
+    top = vocabulary.where(F.array_contains(top_attrs, F.concat_ws(" ", "log", "attribute"))
+                           & (F.col("value") != presets.OTHER_BUCKET)).select("log", "attribute", "value")
+    per_bucket = tops.topk_other_buckets(spark, data_dir, top)
+    per_account = (per_bucket
                    .where(F.col("bucket") == presets.OTHER_BUCKET)
                    .select("log", "uid", "attribute", *bucket_stats))
     buckets = _per_log(per_account, ["attribute"], bucket_stats,
@@ -88,7 +114,14 @@ def behaviour_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     pop = _per_log(graph.user_popularity_stats(spark, data_dir), ["attribute"],
                    ["pop_mode", "pop_max", "pop_mean", "pop_std", "pop_median"],
                    lambda log: presets.POPULARITY_STATS_ATTRS[log], "pop")
-    blocks = [cells, buckets, pop]
+    categories = (profiles.category_values(spark, data_dir).groupBy("log", "uid", "attribute", "value")
+                  .agg(F.count(F.lit(1)).alias("n")))
+    counted = (categories.unionByName(per_bucket.select("log", "uid", "attribute", F.col("bucket").alias("value"), "n"))
+               .join(vocabulary, ["log", "attribute", "value"]))
+    entries = vocabulary.select("log", "attribute", "place").orderBy("log", "attribute", "place").collect()
+    counts = _per_log(counted, ["attribute", "place"], ["n"],
+                      lambda log: [f"{e['attribute']}_{e['place']}" for e in entries if e["log"] == log], "count")
+    blocks = [cells, buckets, pop, counts]
     for job in (profiles.user_geo_extent, profiles.user_daily_movement):
         long = job(spark, data_dir)
         stats = [c for c in long.columns if c not in ("log", "uid")]
@@ -97,7 +130,12 @@ def behaviour_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     contrast = profiles.user_activity_contrast(spark, data_dir)
     blocks.append((columns_block(contrast, "uid"), ["op_cnt", "trans_cnt", "cnt_diff",
                                                     "cnt_ratio"]))
-    return _table(blocks)
+    # An account with some category of an attribute has explicit zeros for the others.
+    zeros = {f"{e['log']}_count_{e['attribute']}_{e['place']}_n": f"{e['log']}_cells_{e['attribute']}_n_cells"
+             for e in entries if e["attribute"] in presets.CELL_ATTRS[e["log"]]}
+    table = _table(blocks)
+    return table.select(*[F.coalesce(c, F.when(F.col(zeros[c]).isNotNull(), 0.0)).alias(c) if c in zeros else c
+                          for c in table.columns])
 
 
 def _roster_filled(spark, data_dir, table: DataFrame, fill: float) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from featloom.operators import aggregates, folds, graph, items, metrics
 from featloom.operators.blend import blend_scores
 from featloom.operators.ranking import ranked
 from featloom.operators.reshape import to_long
+from featloom.plans import user_features
+from featloom.sources.tables import TRANSACTION_LOG, read_table
 
 # Made-up events (user, ip, mac) with a repeated row, a null mac and a null ip.
 EVENTS = [(1, "a", "x"), (1, "a", "x"), (1, "b", "x"), (2, "a", "y"), (3, "a", "x"),
@@ -180,3 +183,18 @@ def test_statistics_of_a_very_common_value_are_joined_in_parts(spark):
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     assert tuple(largest[0]) == (391_999, 400_000)
+
+
+def test_behaviour_features_count_every_category_and_bucket(spark, sf0001):
+    vocabulary = user_features.behaviour_vocabulary(spark, sf0001).localCheckpoint()
+    places = {(r["log"], r["attribute"], r["value"]): r["place"] for r in vocabulary.collect()}
+    found = {r["uid"]: r for r in user_features.behaviour_user_features(spark, sf0001, vocabulary).collect()}
+    rows = read_table(spark, sf0001, TRANSACTION_LOG, ["uid", "channel", "merchant"]).collect()
+    channels = Counter((r["uid"], str(r["channel"])) for r in rows if r["channel"] is not None)
+    merchants = Counter((r["uid"], r["merchant"] if ("transaction", "merchant", r["merchant"]) in places else "THE_OTHER") for r in rows)
+    for attribute, counts in (("channel", channels), ("merchant", merchants)):
+        own = {uid for uid, _ in counts}
+        for (log, a, value), place in places.items():
+            if (log, a) == ("transaction", attribute):
+                assert all(found[uid][f"transaction_count_{attribute}_{place}_n"] == counts[uid, value] for uid in own)
+    assert channels and merchants
