@@ -20,7 +20,7 @@ from featloom.llm.storage import hold_text_batches
 from featloom.llm.toxicity import TOXIC_FROM, toxicity_score, train_toxicity
 from featloom.session import work_dir
 
-# Words of a source grow in weight slower than in number, so that small sources repeat and none loses documents to a large one.
+# Every document comes once; weights deal out the rest of the mix. They grow slower than a source's words, so that small sources repeat more.
 WEIGHT_POWER = 0.8
 MIX_SHARE = 1.5
 
@@ -46,8 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated so that every source comes near its target weight."""
-    return repeat_documents(docs, F.pow("source_size", F.lit(WEIGHT_POWER)), MIX_SHARE)
+    """Every document with words once, and more often in sources with weight for it."""
+    return repeat_documents(docs, F.pow("source_size", F.lit(WEIGHT_POWER)), MIX_SHARE, least_epochs=1.0)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -93,6 +93,13 @@ def test_pipeline_mix_goes_on_past_a_source_without_words(spark):
     assert dict(map(tuple, unweighted.collect())) == {180: 240, 60: 0, 0: 0}
 
 
+def test_pipeline_mix_keeps_all_of_a_large_source_beside_many_small_ones(spark):
+    docs = spark.createDataFrame([(i, "w w w", "large" if i < 300 else f"s{i % 100}") for i in range(900)], "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "").groupBy("doc_id").count().collect()
+    assert len(mixed) == 900 and max(r["count"] for r in mixed) == 2
+    assert sum(r["count"] for r in mixed) == pytest.approx(1350, abs=101)  # each source ends within a document of its target
+
+
 def test_licence_places_match_a_plain_scan(spark):
     rng = random.Random(4)
     words = ["cc", "by", "CC", "general", "public", "license", "all", "rights", "reserved", "mit", "é", "x9"]
