@@ -13,6 +13,7 @@ from featloom.llm.quality import GOOD_FROM, quality_score, train_quality
 from featloom.llm.sharding import deal_to_shards
 from featloom.llm.simhash import simhash_components
 from featloom.llm.storage import hold_text_batches
+from featloom.llm.token_links import link_tokens, read_vocabularies
 from featloom.llm.toxicity import TOXIC_FROM, toxicity_score, train_toxicity
 from featloom.llm.url_rules import ALLOW, BLOCK, SiteRule, judge_urls
 from featloom.llm.vector_dedup import near_duplicate_vectors
@@ -90,3 +91,9 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of eight equal ones, its place there, and where a ninth shard would move it."""
     return deal_to_shards(_table(spark, data_dir, "documents"), [1.0] * 8)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in each document."""
+    linked = link_tokens(_table(spark, data_dir, "documents"), read_vocabularies(), digest=True)
+    return linked.withColumnRenamed("groups", "groups_sha256")
