@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.llm.labelled import held_out
@@ -10,6 +10,8 @@ from featloom.llm.licences import scan_licences
 from featloom.llm.mixing import cyclic_weights, mix_sources
 from featloom.llm.pieces import model_path, piece_ids, pieces_text
 from featloom.llm.quality import GOOD_FROM, quality_score, train_quality
+from featloom.llm.repeats import collapse_runs
+from featloom.llm.secrets import ACCESS, ASSIGN, HEX, TAGGED, secret_spans, train_tagger
 from featloom.llm.sharding import deal_to_shards
 from featloom.llm.simhash import simhash_components
 from featloom.llm.storage import hold_text_batches
@@ -97,3 +99,34 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece vocabulary line up in each document."""
     linked = link_tokens(_table(spark, data_dir, "documents"), read_vocabularies(), digest=True)
     return linked.withColumnRenamed("groups", "groups_sha256")
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """How many runs of repeated words each document has, the longest of them, and digests of all and of the rest.
+
+    The longest run is the first, with the smallest period, on ties; documents without runs have nulls there.
+    """
+    hold_text_batches(docs.sparkSession)
+    found = docs.select("doc_id", collapse_runs(F.col("text")).alias("found")).select("doc_id", "found.runs", "found.kept")
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *[r[name].cast("string") for name in ("start", "length", "period")]))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("length"), r["start"].alias("start"),
+                                                                 r["period"].alias("period"))))
+    return (found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                         F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+                         F.sha2("kept", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "longest.start", (-F.col("longest.length")).alias("length"), "longest.period",
+                    F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, access keys and long hexadecimal numbers in each document, and what a trained tagger takes for secrets."""
+    docs = _table(spark, data_dir, "documents")
+    found = docs.select("doc_id", secret_spans(F.col("text"), train_tagger(docs)).alias("found"))
+    patterns = F.filter("found", lambda s: s["kind"] != TAGGED)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in (ASSIGN, ACCESS, HEX)]
+    return found.select("doc_id", *counts, F.sha2(listed(patterns), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
