@@ -158,32 +158,33 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.record_batch([pa.array([w[k] for w in windows], pa.list_(pa.int32())) for k in (0, 1)], ["features", "tags"])
 
 
-def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
-    top = values.max(axis=axis, keepdims=True)
-    return (top + np.log(np.exp(values - top).sum(axis=axis, keepdims=True))).squeeze(axis)
-
-
 def tag_probabilities(scores: np.ndarray, follows: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For chains of equal length: the probability of each tag at each place, and of each pair of tags over all places.
 
     ``scores`` is ``(chains, places, tags)``; only the first places of a chain are ``real``.
     """
     places = scores.shape[1]
-    forward, backward = np.zeros_like(scores), np.zeros_like(scores)
-    forward[:, 0] = scores[:, 0]
-    for n in range(1, places):
-        reached = _log_sum(forward[:, n - 1, :, None] + follows, 1) + scores[:, n]
-        forward[:, n] = np.where(real[:, n, None], reached, forward[:, n - 1])
-    for n in range(places - 2, -1, -1):
-        rest = _log_sum(follows + (scores[:, n + 1] + backward[:, n + 1])[:, None, :], 2)
-        backward[:, n] = np.where(real[:, n + 1, None], rest, 0)
-    total = _log_sum(forward[:, -1], 1)[:, None]
-    single = np.exp(forward + backward - total[:, None]) * real[..., None]
-    pairs = np.zeros_like(follows)
+    own, step = np.exp(scores - scores.max(axis=2, keepdims=True)), np.exp(follows)
+    forward, backward, totals = np.empty_like(own), np.ones_like(own), np.ones(own.shape[:2])
+    forward[:, 0] = own[:, 0] / own[:, 0].sum(1, keepdims=True)
     for n in range(1, places):
-        both = forward[:, n - 1, :, None] + follows + (scores[:, n] + backward[:, n])[:, None, :] - total[..., None]
-        pairs += (np.exp(np.minimum(both, 0)) * real[:, n, None, None]).sum(0)
-    return single, pairs
+        reached = (forward[:, n - 1] @ step) * own[:, n]
+        totals[:, n] = reached.sum(1)
+        forward[:, n] = np.where(real[:, n, None], reached / totals[:, n, None], forward[:, n - 1])
+    pairs = np.zeros_like(step)
+    for n in range(places - 1, 0, -1):
+        rest = own[:, n] * backward[:, n] / totals[:, n, None] * real[:, n, None]
+        pairs += step * (forward[:, n - 1].T @ rest)
+        backward[:, n - 1] = np.where(real[:, n, None], rest @ step.T, backward[:, n])
+    return forward * backward * real[..., None], pairs
+
+
+def word_scores(columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The sum of each word's weights, one row of scores per word."""
+    total = np.zeros((columns.shape[1], weights.shape[1]), weights.dtype)
+    for column in columns:
+        total += weights.take(column, axis=0)
+    return total
 
 
 def fit_tagger(features: list[np.ndarray], tags: list[np.ndarray], rounds: int = ROUNDS, penalty: float = 0.02) -> Tagger:
@@ -194,18 +195,19 @@ def fit_tagger(features: list[np.ndarray], tags: list[np.ndarray], rounds: int =
         weights[:, OUTSIDE] = 1.0
         return Tagger(weights.astype(np.float32), follows)
     real = np.arange(WINDOW) < np.array(list(map(len, tags)))[:, None]
-    value, given = np.zeros((*real.shape, columns), np.int64), np.zeros(real.shape, np.int64)
-    value[real], given[real] = np.concatenate(features).reshape(-1, columns), np.concatenate(tags)
+    values, given = np.concatenate(features).reshape(-1, columns).T.astype(np.int64), np.zeros(real.shape, np.int64)
+    given[real] = np.concatenate(tags)
     wanted = np.eye(kinds)[given] * real[..., None]
     wanted_pairs = np.zeros_like(follows)
     both = real[:, 1:]
     np.add.at(wanted_pairs, (given[:, :-1][both], given[:, 1:][both]), 1)
-    flat = value[real]
+    scores = np.zeros((*real.shape, kinds))
     squares = [np.full_like(weights, 1e-8), np.full_like(follows, 1e-8)]
     for _ in range(rounds):
-        single, pairs = tag_probabilities(weights[value].sum(2), follows, real)
-        missing = (wanted - single)[real]
-        step = np.stack([np.bincount(flat.ravel(), np.repeat(missing[:, k], columns), rows) for k in range(kinds)], axis=1)
+        scores[real] = word_scores(values, weights)
+        single, pairs = tag_probabilities(scores, follows, real)
+        missing = (wanted - single)[real].T
+        step = np.stack([sum(np.bincount(column, tag, rows) for column in values) for tag in missing], axis=1)
         for target, gradient, square in zip((weights, follows), (step - penalty * weights, wanted_pairs - pairs - penalty * follows), squares):
             square += gradient ** 2
             target += 0.3 * gradient / np.sqrt(square)
@@ -261,10 +263,7 @@ def _tagged_spans(texts: pa.Array, tagger: Tagger) -> dict[int, list[tuple[int,
     """By text, the spans (in bytes) of words tagged as secrets."""
     data, starts, ends, rows, bounds = _words(texts)
     features = word_features(data, starts, ends, rows) if len(starts) else np.zeros((0, len(FEATURE_SIZES)), np.int32)
-    scores = np.zeros((len(starts), 3), np.float32)
-    for column in features.T:
-        scores += tagger.features[column]
-    tags = best_tags(scores, tagger.follows, rows)
+    tags = best_tags(word_scores(features.T, tagger.features), tagger.follows, rows)
     found: dict[int, list[tuple[int, int]]] = {}
     previous = -1
     for word in np.flatnonzero(tags).tolist():
