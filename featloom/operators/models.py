@@ -21,8 +21,6 @@ from featloom.session import checkpoint_dir
 
 FEATURES = "features"
 PARTITION_ROWS = 20_000
-PATIENCE = 30
-FIRST_ROUNDS = 60
 
 
 def canonical(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
@@ -62,28 +60,6 @@ def gbt(max_iter: int, max_depth: int, step: float, seed: int = 42, subsample: f
     return GBTClassifier(**params)
 
 
-def fit_to_best_round(estimator: GBTClassifier, rows: DataFrame, held: DataFrame, patience: int = PATIENCE,
-                      first_rounds: int = FIRST_ROUNDS):
-    """The model after the round with the lowest loss on ``held``, once ``patience`` more rounds bring no lower one.
-
-    Spark's own early stop ends at the first round with little gain. So models of
-    growing length are fitted here, up to the estimator's ``maxIter`` rounds. A
-    fixed seed gives them the same trees, so the last fit, of just the best
-    rounds, is the beginning of the longest.
-    """
-    most, rounds = estimator.getMaxIter(), first_rounds
-    while True:
-        rounds = min(rounds, most)
-        model = estimator.copy({estimator.maxIter: rounds}).fit(rows)
-        losses = list(model.evaluateEachIteration(held))
-        best = losses.index(min(losses)) + 1
-        if best == rounds == most:
-            return model
-        if best + patience <= rounds or rounds == most:
-            return estimator.copy({estimator.maxIter: best}).fit(rows)
-        rounds *= 2
-
-
 def positive_probability(predictions: DataFrame, out: str = "score") -> DataFrame:
     """Replaces the model columns with the probability of class 1."""
     return predictions.withColumn(out, vector_to_array("probability")[1]).drop(
@@ -96,12 +72,11 @@ def class_weights(df: DataFrame, label: str, positive_weight: float) -> DataFram
 
 
 def cross_fit(train: DataFrame, score: DataFrame, key: str, k: int,
-              estimator: GBTClassifier, early_stop: bool = False):
+              estimator: GBTClassifier):
     """Out-of-fold scores for ``train`` and fold-mean scores for ``score``.
 
     ``train`` has ``(key, label, fold, features[, weight])``; ``score`` has
-    ``(key, features)``. Fold model f is fit on the other folds (up to the best
-    round for fold f when ``early_stop``); it scores fold f and every row of
+    ``(key, features)``. Fold model f is fit on the other folds; it scores fold f and every row of
     ``score``. Folds are fit concurrently. Returns ``(oof, roster, models)`` where
     ``oof`` is ``(key, label, fold, score)`` and ``roster`` ``(key, score)``.
     """
@@ -109,8 +84,7 @@ def cross_fit(train: DataFrame, score: DataFrame, key: str, k: int,
     score = canonical(score, key)
 
     def fit(f: int):
-        rows, held = train.where(F.col("fold") != f), train.where(F.col("fold") == f)
-        return fit_to_best_round(estimator, rows, held) if early_stop else estimator.fit(rows)
+        return estimator.fit(train.where(F.col("fold") != f))
 
     with ThreadPoolExecutor(max_workers=k) as pool:
         models = list(pool.map(fit, range(k)))

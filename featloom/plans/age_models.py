@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.functions import columns as C
-from featloom.operators import embeddings, items, learners, models
+from featloom.operators import boosting, embeddings, items, learners, models
 from featloom.operators import folds as folds_op
 from featloom.operators.naive_bayes import multinomial_nb
 from featloom.operators.wide import fill_features
@@ -199,23 +201,28 @@ def _age_feature_table(spark: SparkSession, data_dir: str, base: str, refresh: b
     return materialize(spark, base, "features", build, refresh, new_run(base))
 
 
-def _fit_boosted(labelled: DataFrame, rounds: int):
-    """A boosted model that stops early on the first fold of ``labelled`` and learns from the others."""
-    first = labelled.agg(F.min("fold")).first()[0]
-    return learners.BoostedMulticlass(len(AGE_CLASSES), rounds=rounds, validation_col="is_validation").fit(
-        labelled.withColumn("is_validation", F.col("fold") == first))
+def _settings(classes: int, **changed) -> boosting.Settings:
+    return boosting.Settings(MOST_ROUNDS, 4, 0.1, classes=classes, **changed)
+
+
+def _predicted(rows: DataFrame, p: Column, *keep: str) -> DataFrame:
+    """``(keep..., p, predicted)``: class probabilities and the number of the most probable class, from 1."""
+    return rows.select(*keep, p.alias("p")).withColumn("predicted", F.array_position("p", F.array_max("p")).cast("int"))
 
 
-def _boosted_cv(labelled: DataFrame, k: int, rounds: int):
-    def fit(train):
-        return _fit_boosted(train, rounds)
+def _cross_fit_predictions(labelled: DataFrame, unlabelled: DataFrame, k: int) -> DataFrame:
+    """``(uid, age, fold, p, predicted)``: labelled owners by the fold model that didn't see them, others by one of all."""
+    of_folds, whole = boosting.cross_fit(labelled, "uid", k, _settings(len(AGE_CLASSES)))
+    seen = labelled.withColumn("age", (F.col("label") + 1).cast("int"))
+    rest = unlabelled.withColumns({"age": F.lit(None).cast("int"), "fold": F.lit(None).cast("int")})
+    vector, keep = F.col(models.FEATURES), ("uid", "age", "fold")
+    return _predicted(seen, boosting.class_probabilities(vector, of_folds, F.col("fold")), *keep).unionByName(
+        _predicted(rest, boosting.class_probabilities(vector, [whole]), *keep))
 
-    def predict(model, rows):
-        p = model.probabilities(rows, ["uid", "label", "fold"])
-        best = learners.label_of([F.col("p")[i] for i in range(len(AGE_CLASSES))],
-                                 list(range(len(AGE_CLASSES))))
-        return p.select("uid", "label", "fold", best.cast("double").alias("prediction"))
-    return learners.cross_validate(labelled, "uid", k, fit, predict)
+
+def _report(predictions: DataFrame) -> DataFrame:
+    labelled = predictions.where(F.col("fold").isNotNull())
+    return learners.fold_report(labelled.select("fold", F.col("age").alias("label"), F.col("predicted").alias("prediction")))
 
 
 def _age_training(spark, data_dir, table: DataFrame, k: int):
@@ -229,46 +236,58 @@ def _age_training(spark, data_dir, table: DataFrame, k: int):
     return labelled, unlabelled
 
 
-def _predict_classes(model, rows: DataFrame, key_out: str = "id") -> DataFrame:
-    p = model.probabilities(rows, ["uid"])
-    probs = [F.col("p")[i] for i in range(len(AGE_CLASSES))]
-    return p.select(F.col("uid").alias(key_out),
-                    learners.label_of(probs, AGE_CLASSES).alias("label"),
-                    *[F.col("p")[i].alias(f"p_{c}") for i, c in enumerate(AGE_CLASSES)])
+def age_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = False) -> DataFrame:
+    """Every owner's age-class probabilities, ``(uid, age, fold, p, predicted)``, saved and shared by the jobs below.
+
+    Labelled owners are predicted by the one of ten fold models that didn't learn from them, the others by a model of
+    all labelled owners. All have the number of rounds with the lowest loss over the folds.
+    """
+    base = out_dir or dataset_dir(spark, "age_prediction", data_dir)
+    run = new_run(base)
+
+    def build():
+        table = _age_feature_table(spark, data_dir, base, refresh)
+        return _cross_fit_predictions(*_age_training(spark, data_dir, table, STACK_FOLDS), STACK_FOLDS)
+    return materialize(spark, base, "predictions_by_fold", build, refresh, run)
 
 
-def age_cv_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  rounds: int = MOST_ROUNDS, refresh: bool = False) -> DataFrame:
+def age_cv_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = False) -> DataFrame:
     """Ten-fold cross-validated accuracy and MSE (on class numbers) of the age model."""
-    base = out_dir or dataset_dir(spark, "age_prediction", data_dir)
-    table = _age_feature_table(spark, data_dir, base, refresh)
-    labelled, _ = _age_training(spark, data_dir, table, STACK_FOLDS)
-    return learners.fold_report(_boosted_cv(labelled, STACK_FOLDS, rounds))
+    return _report(age_predictions(spark, data_dir, out_dir, refresh))
+
+
+def age_confusion_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = False) -> DataFrame:
+    """How often the age model takes owners of each class for each class: always 36 rows."""
+    cells = spark.createDataFrame([(a, b) for a in AGE_CLASSES for b in AGE_CLASSES], "age int, predicted int")
+    counts = (age_predictions(spark, data_dir, out_dir, refresh).where(F.col("fold").isNotNull())
+              .groupBy("age", "predicted").agg(F.count("*").alias("n")))
+    n_age = counts.groupBy("age").agg(F.sum("n").alias("n_age"))
+    return (cells.join(counts, ["age", "predicted"], "left").join(n_age, "age", "left")
+            .select("age", "predicted", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("n_age", F.lit(0)).alias("n_age"))
+            .withColumn("share", F.try_divide("n", "n_age")))
 
 
-def age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   rounds: int = MOST_ROUNDS, refresh: bool = False) -> DataFrame:
+def age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = False) -> DataFrame:
     """Age class of every unlabelled owner from a boosted multiclass model.
 
-    Features are materialised and reused on a rerun; the ten-fold report is
-    written next to the predictions (``id,label`` with a header). The final
-    model and those of the report stop early on one fold that they don't learn from.
+    Features and predictions are saved and reused on a rerun; the ten-fold report is
+    written next to the predictions (``id,label`` with a header).
     """
-    base = out_dir or dataset_dir(spark, "age_prediction", data_dir)
-    out = new_run(base)
-    table = _age_feature_table(spark, data_dir, base, refresh)
-    labelled, unlabelled = _age_training(spark, data_dir, table, STACK_FOLDS)
-    report = learners.fold_report(_boosted_cv(labelled, STACK_FOLDS, rounds))
-    report.write.option("header", True).csv(f"{out}/cv_report")
-    model = _fit_boosted(labelled, rounds)
-    preds = _predict_classes(model, unlabelled).select("id", "label")
-    write_predictions(preds, f"{out}/predictions", {"id": "id", "label": "label"})
+    out = new_run(out_dir or dataset_dir(spark, "age_prediction", data_dir))
+    predictions = age_predictions(spark, data_dir, out_dir, refresh)
+    _report(predictions).write.option("header", True).csv(f"{out}/cv_report")
+    write_predictions(predictions.where(F.col("fold").isNull()), f"{out}/predictions", {"uid": "id", "predicted": "label"})
     return spark.read.option("header", True).csv(f"{out}/predictions").select(
         F.col("id").cast("long"), F.col("label").cast("int"))
 
 
+def _roster_columns(predictions: DataFrame) -> DataFrame:
+    return predictions.select(F.col("uid").alias("id"), F.col("predicted").alias("label"),
+                              *[F.col("p")[i].alias(f"p_{c}") for i, c in enumerate(AGE_CLASSES)])
+
+
 def age_count_vector_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           rounds: int = MOST_ROUNDS, refresh: bool = False) -> DataFrame:
+                           refresh: bool = False) -> DataFrame:
     """Age class and probabilities from the stacked token-count learners alone.
 
     A five-fold accuracy and MSE report is written next to the predictions.
@@ -277,17 +296,19 @@ def age_count_vector_model(spark: SparkSession, data_dir: str, out_dir: str | No
     labels = read_table(spark, data_dir, AGE_LABELS)
     stacked = age_stacking_features(spark, data_dir, refresh=refresh)
     table = fill_features(labels.join(stacked, "uid", "left"), "uid", 0.0)
-    labelled, unlabelled = _age_training(spark, data_dir, table, 5)
-    learners.fold_report(_boosted_cv(labelled, 5, rounds)).write \
-        .option("header", True).csv(f"{out}/cv_report")
-    model = _fit_boosted(labelled, rounds)
-    preds = _predict_classes(model, unlabelled)
+    _cross_fit_predictions(*_age_training(spark, data_dir, table, 5), 5).write.parquet(f"{out}/predictions_by_fold")
+    predictions = spark.read.parquet(f"{out}/predictions_by_fold")
+    _report(predictions).write.option("header", True).csv(f"{out}/cv_report")
+    preds = _roster_columns(predictions.where(F.col("fold").isNull()))
     write_predictions(preds, f"{out}/predictions", {c: c for c in preds.columns})
     return preds
 
 
-def age_sequence_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          rounds: int = 20) -> DataFrame:
+def _log_loss(truth: Column) -> Column:
+    return F.avg(-F.log(F.least(F.greatest(truth, F.lit(1e-15)), F.lit(1 - 1e-15))))
+
+
+def age_sequence_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bagged boosting on the 100 padded app-id positions, cross-fit with five folds.
 
     Settings: 40% of features and 63.2% of rows per tree. Roster
@@ -303,43 +324,25 @@ def age_sequence_boosting(spark: SparkSession, data_dir: str, out_dir: str | Non
                                              for i in range(SEQUENCE_LENGTH)]), "uid", "left")
     table = fill_features(table, "uid", 0.0)
     labelled, unlabelled = _age_training(spark, data_dir, table, 5)
-    k = len(AGE_CLASSES)
-    fold_rows, roster_parts = [], []
-    for f in range(5):
-        model = learners.BoostedMulticlass(k, rounds=rounds, subsample=0.632,
-                                           feature_subset="0.4").fit(
-            labelled.where(F.col("fold") != f))
-        held = model.probabilities(labelled.where(F.col("fold") == f), ["uid", "label"])
-        probs = [F.col("p")[i] for i in range(k)]
-        truth = F.col("p")[F.col("label").cast("int")]
-        stats = held.agg(
-            F.avg((learners.label_of(probs, list(range(k))) == F.col("label")).cast("double")),
-            F.avg(-F.log(F.least(F.greatest(truth, F.lit(1e-15)), F.lit(1 - 1e-15))))).first()
-        fold_rows.append((f, float(stats[0]), float(stats[1])))
-        roster_parts.append(model.probabilities(unlabelled, ["uid"]).select(
-            "uid", *[F.col("p")[i].alias(f"p_{c}") for i, c in enumerate(AGE_CLASSES)]))
-    spark.createDataFrame(fold_rows, "fold int, accuracy double, log_loss double") \
-        .write.option("header", True).csv(f"{out}/fold_report")
-    roster = roster_parts[0]
-    for p in roster_parts[1:]:
-        roster = roster.unionByName(p)
-    mean = roster.groupBy("uid").agg(*[F.avg(f"p_{c}").alias(f"p_{c}") for c in AGE_CLASSES])
-    probs = [F.col(f"p_{c}") for c in AGE_CLASSES]
-    return mean.select(F.col("uid").alias("id"), learners.label_of(probs, AGE_CLASSES).alias("label"),
-                       *[f"p_{c}" for c in AGE_CLASSES])
+    fitted, _ = boosting.cross_fit(labelled, "uid", 5, _settings(len(AGE_CLASSES), rows=0.632, columns=0.4))
+    vector = F.col(models.FEATURES)
+    held = _predicted(labelled, boosting.class_probabilities(vector, fitted, F.col("fold")), "label", "fold")
+    (held.groupBy("fold").agg(F.avg((F.col("predicted") == F.col("label") + 1).cast("double")).alias("accuracy"),
+                              _log_loss(F.col("p")[F.col("label").cast("int")]).alias("log_loss"))
+     .write.option("header", True).csv(f"{out}/fold_report"))
+    return _roster_columns(_predicted(unlabelled, boosting.class_probabilities(vector, fitted), "uid"))
 
 
 # The 22 sex-age classes: sex 1-2 by age 0-10, in this column order.
 SEX_AGE_CLASSES = [f"{s}-{a}" for s in (1, 2) for a in range(11)]
 
 
-def sex_age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       rounds: int = 15) -> DataFrame:
+def sex_age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Probabilities of the 22 sex-age classes of every unlabelled device.
 
-    Features: package count, TF-IDF sum and the 5-topic mixture. The model is
-    fit on the 70% training part of the labelled devices; its hold-out log
-    loss is written as a report.
+    Features: package count, TF-IDF sum and the 5-topic mixture. A model of the 70% training part of the
+    labelled devices shows on the others how many rounds pay; its log loss there is written as a
+    report. The model that scores is fit on all labelled devices with as many.
     """
     out = new_run(out_dir or work_dir(spark, "sex_age_prediction"))
     packages = read_table(spark, data_dir, DEVICE_PACKAGES)
@@ -358,20 +361,15 @@ def sex_age_prediction(spark: SparkSession, data_dir: str, out_dir: str | None =
                           keep=["_cls"])
     split = validation.holdout_split(spark, data_dir)
     labelled = (vec.where(F.col("_cls") >= 0).join(split, "device_id")
-                .select("device_id", F.col("_cls").cast("double").alias("label"), "holdout",
+                .select("device_id", F.col("_cls").cast("double").alias("label"), F.col("holdout").cast("int").alias("fold"),
                         models.FEATURES))
-    labelled = models.canonical(labelled, "device_id")
-    model = learners.BoostedMulticlass(len(SEX_AGE_CLASSES), rounds=rounds).fit(
-        labelled.where(~F.col("holdout")))
-    held = model.probabilities(labelled.where(F.col("holdout")).withColumnRenamed("device_id", "uid"),
-                               ["uid", "label"])
-    truth = F.col("p")[F.col("label").cast("int")]
-    loss = held.agg(F.avg(-F.log(F.least(F.greatest(truth, F.lit(1e-15)),
-                                         F.lit(1 - 1e-15))))).first()[0]
+    settings = _settings(len(SEX_AGE_CLASSES), stop="hold-out")
+    check, whole = boosting.boost(labelled, "device_id", [replace(settings, held=1), settings])
+    loss = check.losses[len(check.trees) - 1] if check.losses else None
     write_report(spark, f"{out}/report", [("holdout_log_loss", loss)])
-    unlabelled = vec.where(F.col("_cls").isNull()).withColumnRenamed("device_id", "uid")
+    unlabelled = vec.where(F.col("_cls").isNull())
     names = [f"p_{c.replace('-', '_')}" for c in SEX_AGE_CLASSES]
-    probs = model.probabilities(unlabelled, ["uid"]).select(
-        F.col("uid").alias("device_id"), *[F.col("p")[i].alias(n) for i, n in enumerate(names)])
+    probs = _predicted(unlabelled, boosting.class_probabilities(F.col(models.FEATURES), [whole]), "device_id").select(
+        "device_id", *[F.col("p")[i].alias(n) for i, n in enumerate(names)])
     probs.write.option("header", True).csv(f"{out}/probabilities")
     return probs

@@ -9,18 +9,14 @@ session's shared checkpoint folder.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featloom.operators import folds as fold_ops
-from featloom.operators import metrics, models
+from featloom.operators import boosting, metrics, models
 from featloom.operators.blend import blend_scores
 from featloom.operators.ranking import ranked
 from featloom.plans import user_features
@@ -31,8 +27,9 @@ from featloom.sources.sinks import (materialize, new_run, path_exists, write_pre
 from featloom.sources.tables import RISK_TAGS, read_table
 
 SEED = 42
-# Of the baseline model, and so of the searches that tune it: with fewer rounds, higher learning rates win.
-BASELINE_ROUNDS = 100
+# Of the baseline model, and so of the searches that tune it: held-out loss ends nearly all of them earlier.
+BASELINE_ROUNDS = 3000
+BASELINE_PATIENCE = 50
 
 
 def _out(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> str:
@@ -85,40 +82,29 @@ def _fit_weighted(train: DataFrame, estimator, positive_weight: float):
     return estimator.fit(models.class_weights(train, "label", positive_weight))
 
 
-def baseline_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        rounds: int = BASELINE_ROUNDS) -> DataFrame:
+def baseline_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Boosted model on the baseline features: hold-out accuracy, then roster scores.
 
-    Settings: depth 3, learning rate 0.01, half of rows and half of
-    features per tree, positives weighted by negatives / positives. The
-    hold-out half is the second half of the tagged accounts by account id.
+    The hold-out half is the second half of the tagged accounts by account id. It also shows how many
+    rounds pay; the model that scores the roster learns from all tagged accounts with as many.
     """
     base = _out(spark, "baseline_risk_model", data_dir, out_dir)
     out = new_run(base)
     features = materialize(spark, base, "features",
                            lambda: user_features.baseline_user_features(spark, data_dir), True, out)
     tagged, roster = _split_roster(spark, data_dir, features)
-    tagged = models.canonical(tagged, "uid")
-    n_pos = tagged.where(F.col("label") == 1).count()
-    n_neg = tagged.where(F.col("label") == 0).count()
-    weight = n_neg / n_pos if n_pos else 1.0
-    est = models.gbt(rounds, 3, 0.01, SEED, subsample=0.5, feature_subset="0.5",
-                     weight_col="weight")
     order = ranked(tagged, [F.col("uid").asc()], rank_col="_pos")
     half = math.ceil(order.count() / 2)
-    first, second = order.where(F.col("_pos") <= half), order.where(F.col("_pos") > half)
-    check = _fit_weighted(first.drop("_pos"), est, weight)
-    held = models.positive_probability(check.transform(second.drop("_pos")))
-    accuracy = held.agg(F.avg(((F.col("score") >= 0.5) == (F.col("label") == 1))
-                              .cast("double"))).first()[0]
-    final = _fit_weighted(tagged, est, weight)
-    final.save(f"{out}/model")
-    reloaded = GBTClassificationModel.load(f"{out}/model")
-    scores = models.positive_probability(reloaded.transform(roster)).select(
-        "uid", F.col("score").alias("tag"))
+    train = models.canonical(order.withColumn("fold", (F.col("_pos") > half).cast("int")).drop("_pos"), "uid")
+    settings = replace(_baseline_settings(spark, data_dir), stop="half")
+    check, whole = boosting.boost(train, "uid", [replace(settings, held=1), settings])
+    accuracy = _held_accuracy(train, [check])[0]
+    boosting.save_models(spark, [whole], f"{out}/model")
+    reloaded = boosting.load_models(spark, f"{out}/model", [settings])
+    scores = roster.select("uid", boosting.class_probabilities(F.col(models.FEATURES), reloaded)[1].alias("tag"))
     write_predictions(scores, f"{out}/predictions", {"uid": "UID", "tag": "Tag"})
     write_report(spark, f"{out}/report", [("holdout_accuracy", accuracy),
-                                          ("positive_weight", weight)])
+                                          ("positive_weight", settings.positive_weight)])
     return spark.read.option("header", True).csv(f"{out}/predictions").select(
         F.col("UID").cast("long").alias("uid"), F.col("Tag").cast("double").alias("tag"))
 
@@ -161,16 +147,18 @@ def behaviour_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None
         F.col("UID").cast("long").alias("uid"), F.col("Tag").cast("double").alias("tag"))
 
 
-def _cross_fit_model(spark, data_dir, features: DataFrame, out: str, max_rounds: int,
-                     depth: int):
+def _cross_fit_model(spark, data_dir, features: DataFrame, out: str, max_rounds: int):
+    """Five fold models of up to 128 leaves, each ending by its own fold."""
     tagged, roster = _split_roster(spark, data_dir, features)
-    tagged = fold_ops.stratified_folds(tagged, "uid", "label", 5, SEED)
-    oof, mean, _ = models.cross_fit(tagged, roster, "uid", 5, models.gbt(max_rounds, depth, 0.1, SEED),
-                                    early_stop=True)
-    oof = models.canonical(oof, "uid")
-    write_report(spark, f"{out}/report", _oof_report(oof))
-    oof.write.parquet(f"{out}/out_of_fold")
-    scores = mean.select("uid", F.col("score").alias("tag"))
+    tagged = models.canonical(fold_ops.stratified_folds(tagged, "uid", "label", 5, SEED), "uid")
+    settings = [boosting.Settings(max_rounds, 7, 0.1, held=fold, stop=f"fold {fold}") for fold in range(5)]
+    fitted = boosting.boost(tagged, "uid", settings)
+    boosting.save_models(spark, fitted, f"{out}/model")
+    vector = F.col(models.FEATURES)
+    tagged.select("uid", F.col("label").cast("int").alias("label"), "fold",
+                  boosting.class_probabilities(vector, fitted, F.col("fold"))[1].alias("score")).write.parquet(f"{out}/out_of_fold")
+    write_report(spark, f"{out}/report", _oof_report(spark.read.parquet(f"{out}/out_of_fold")))
+    scores = roster.select("uid", boosting.class_probabilities(vector, fitted)[1].alias("tag"))
     write_predictions(scores, f"{out}/predictions", {"uid": "UID", "tag": "Tag"})
     return spark.read.option("header", True).csv(f"{out}/predictions").select(
         F.col("UID").cast("long").alias("uid"), F.col("Tag").cast("double").alias("tag"))
@@ -187,7 +175,7 @@ def graph_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = new_run(base)
     features = materialize(spark, base, "features",
                            lambda: user_features.graph_user_features(spark, data_dir), True, out)
-    return _cross_fit_model(spark, data_dir, features, out, max_rounds, 6)
+    return _cross_fit_model(spark, data_dir, features, out, max_rounds)
 
 
 def neighbourhood_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -198,7 +186,7 @@ def neighbourhood_risk_model(spark: SparkSession, data_dir: str, out_dir: str |
     features = materialize(spark, base, "features",
                            lambda: user_features.neighbourhood_user_features(spark, data_dir),
                            True, out)
-    return _cross_fit_model(spark, data_dir, features, out, max_rounds, 6)
+    return _cross_fit_model(spark, data_dir, features, out, max_rounds)
 
 
 def risk_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -214,85 +202,79 @@ def risk_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None
         F.col("UID").cast("long").alias("uid"), F.col("Tag").cast("double").alias("tag"))
 
 
+def _positive_weight(tags: DataFrame, label: str) -> float:
+    """Negatives to positives; 1 without positives."""
+    positives, negatives = metrics.class_totals(tags, label)
+    return negatives / positives if positives else 1.0
+
+
+def _baseline_settings(spark: SparkSession, data_dir: str) -> boosting.Settings:
+    """Depth 3, learning rate 0.01, half of rows and columns for each tree, positives weighted by their rarity."""
+    weight = _positive_weight(read_table(spark, data_dir, RISK_TAGS), "tag")
+    return boosting.Settings(BASELINE_ROUNDS, 3, 0.01, rows=0.5, columns=0.5, positive_weight=weight, patience=BASELINE_PATIENCE)
+
+
 def _baseline_training(spark, data_dir, k: int):
     features = user_features.baseline_user_features(spark, data_dir)
     tagged, _ = _split_roster(spark, data_dir, features)
-    n_pos = tagged.where(F.col("label") == 1).count()
-    n_neg = tagged.where(F.col("label") == 0).count()
-    weight = n_neg / n_pos if n_pos else 1.0
-    tagged = fold_ops.stratified_folds(tagged, "uid", "label", k, SEED)
-    return models.canonical(models.class_weights(tagged, "label", weight), "uid")
+    return models.canonical(fold_ops.stratified_folds(tagged, "uid", "label", k, SEED), "uid")
 
 
-def learning_rate_search(spark: SparkSession, data_dir: str, rounds: int = BASELINE_ROUNDS) -> DataFrame:
-    """Five-fold cross-validated accuracy of the baseline model over learning rates 0.01-0.09.
+def _held_accuracy(train: DataFrame, fitted: list[boosting.Boosted]) -> list[float]:
+    """For each model, the share of the rows of its held fold that it tells right at 0.5, in one pass over the rows."""
+    vector, right = F.col(models.FEATURES), []
+    for n, model in enumerate(fitted):
+        hit = (boosting.class_probabilities(vector, [model])[1] >= 0.5) == (F.col("label") == 1)
+        right.append(F.avg(F.when(F.col("fold") == model.settings.held, hit.cast("double"))).alias(f"m{n}"))
+    return list(train.agg(*right).first())
+
 
-    Spark reports the population deviation over folds; the sample deviation is returned.
+def learning_rate_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validated accuracy of the baseline model over learning rates 0.01-0.09.
 
-    The nine candidates of each fold are fit concurrently.
+    All 45 models grow together; those of one rate end together, when more rounds don't lower their held-out loss.
     """
-    train = _baseline_training(spark, data_dir, 5)
-    est = models.gbt(rounds, 3, 0.01, SEED, subsample=0.5, feature_subset="0.5",
-                     weight_col="weight")
+    train, settings = _baseline_training(spark, data_dir, 5), _baseline_settings(spark, data_dir)
     rates = [round(0.01 * i, 2) for i in range(1, 10)]
-    grid = ParamGridBuilder().addGrid(est.stepSize, rates).build()
-    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, foldCol="fold", numFolds=5, seed=SEED,
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        parallelism=len(rates))
-    fitted = cv.fit(train)
-    rows = [(float(r), float(m), float(s) * math.sqrt(5 / 4))
-            for r, m, s in zip(rates, fitted.avgMetrics, fitted.stdMetrics)]
-    best = max(rows, key=lambda x: (x[1], -x[0]))[0]
-    return spark.createDataFrame(
-        [(r, m, s, r == best) for r, m, s in rows],
-        "learning_rate double, mean_accuracy double, std_accuracy double, chosen boolean")
-
-
-# Coordinate search: each parameter in turn, with its candidate values.
+    fitted = boosting.boost(train, "uid", [replace(settings, step=rate, held=fold, stop=f"rate {rate}") for rate in rates for fold in range(5)])
+    accuracy, rows = _held_accuracy(train, fitted), []
+    for n, rate in enumerate(rates):
+        own = accuracy[5 * n:5 * n + 5]
+        mean = sum(own) / 5
+        rows.append((rate, mean, math.sqrt(sum((a - mean) ** 2 for a in own) / 4)))
+    best = max(rows, key=lambda row: (row[1], -row[0]))[0]
+    return spark.createDataFrame([(*row, row[0] == best) for row in rows],
+                                 "learning_rate double, mean_accuracy double, std_accuracy double, chosen boolean")
+
+
+# Coordinate search: each setting in turn, with its candidate values.
 COORDINATE_GRID = [
-    ("max_depth", [2, 3, 4, 5, 6]),
-    ("min_instances_per_node", [1, 3, 5, 10]),
-    ("min_info_gain", [0.0, 0.01, 0.05, 0.1]),
-    ("subsampling_rate", [0.5, 0.6, 0.7, 0.8, 0.9, 1.0]),
-    ("feature_subset", ["0.5", "0.6", "0.7", "0.8", "0.9", "all"]),
-    ("min_weight_fraction", [0.0, 0.001, 0.01, 0.05]),
-    ("learning_rate", [0.01, 0.03, 0.05, 0.1]),
+    ("depth", [2, 3, 4, 5, 6]),
+    ("least_weight", [1e-3, 1.0, 3.0, 5.0]),
+    ("least_gain", [0.0, 0.1, 0.5, 1.0]),
+    ("rows", [0.5, 0.6, 0.7, 0.8, 0.9, 1.0]),
+    ("columns", [0.5, 0.6, 0.7, 0.8, 0.9, 1.0]),
+    ("l1", [0.0, 0.01, 0.1, 1.0]),
+    ("l2", [0.1, 1.0, 3.0, 10.0]),
 ]
-_PARAMS = {"max_depth": "maxDepth", "min_instances_per_node": "minInstancesPerNode",
-           "min_info_gain": "minInfoGain", "subsampling_rate": "subsamplingRate",
-           "feature_subset": "featureSubsetStrategy",
-           "min_weight_fraction": "minWeightFractionPerNode", "learning_rate": "stepSize"}
+SEARCH_STEP = 0.1
 
 
-def coordinate_parameter_search(spark: SparkSession, data_dir: str, rounds: int = BASELINE_ROUNDS) -> DataFrame:
+def coordinate_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune seven parameters of the boosted trees one at a time on a fixed hold-out split of the tagged accounts.
 
-    Each parameter keeps its first best hold-out accuracy before the next is
-    swept; the candidates of one parameter are fit concurrently. The L1 and
-    L2 leaf penalties of other boosting libraries have no counterpart in
-    Spark's boosted trees and are not searched.
+    Each parameter keeps its first best hold-out accuracy before the next is swept; the candidates of one
+    grow together, each until more rounds don't lower its held-out loss.
     """
     train = _baseline_training(spark, data_dir, 2)
-    fit_part, held = train.where(F.col("fold") == 0), train.where(F.col("fold") == 1)
-    current = {"maxDepth": 3, "minInstancesPerNode": 1, "minInfoGain": 0.0,
-               "subsamplingRate": 0.5, "featureSubsetStrategy": "0.5",
-               "minWeightFractionPerNode": 0.0, "stepSize": 0.01}
+    current = replace(_baseline_settings(spark, data_dir), step=SEARCH_STEP, held=1, patience=30)
     rows = []
-
-    def accuracy(settings):
-        est = models.gbt(rounds, 3, 0.01, SEED, weight_col="weight").setParams(**settings)
-        pred = models.positive_probability(est.fit(fit_part).transform(held))
-        return pred.agg(F.avg(((F.col("score") >= 0.5) == (F.col("label") == 1))
-                              .cast("double"))).first()[0]
-
     for step, (name, values) in enumerate(COORDINATE_GRID):
-        trials = [dict(current, **{_PARAMS[name]: v}) for v in values]
-        with ThreadPoolExecutor(max_workers=len(trials)) as pool:
-            scores = list(pool.map(accuracy, trials))
+        fitted = boosting.boost(train, "uid", [replace(current, stop=str(v), **{name: v}) for v in values])
+        scores = _held_accuracy(train, fitted)
         best = max(range(len(values)), key=lambda i: (scores[i], -i))
-        current[_PARAMS[name]] = values[best]
-        rows += [(step, name, str(v), float(s), i == best)
-                 for i, (v, s) in enumerate(zip(values, scores))]
+        current = replace(current, **{name: values[best]})
+        rows += [(step, name, str(v), float(a), i == best) for i, (v, a) in enumerate(zip(values, scores))]
     return spark.createDataFrame(
         rows, "step int, parameter string, value string, holdout_accuracy double, chosen boolean")
 
@@ -304,76 +286,22 @@ def boosting_round_curve(spark: SparkSession, data_dir: str, max_rounds: int = 1
     Rows stop ``patience`` rounds after the round of lowest mean loss, or at
     ``max_rounds``.
     """
-    train = _baseline_training(spark, data_dir, 3)
-    est = models.gbt(max_rounds, 3, 0.01, SEED, subsample=0.5, feature_subset="0.5",
-                     weight_col="weight")
-    return _round_curve(train, est, 3, patience)
-
-
-def _best_and_last(losses: list[float], patience: int) -> tuple[int, int]:
-    """(place of the lowest loss, number of rounds) once ``patience`` rounds in a row bring no lower one."""
-    best = 0
-    for r, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = r
-        if r - best == patience:
-            return best, r + 1
-    return best, len(losses)
+    return _round_curve(_baseline_training(spark, data_dir, 3), 3, replace(_baseline_settings(spark, data_dir), rounds=max_rounds,
+                                                                            patience=patience))
 
 
-def _round_curve(train: DataFrame, estimator, k: int, patience: int) -> DataFrame:
-    """The curve over ``k`` folds, up to the estimator's ``maxIter`` rounds.
-
-    Spark can't go on with a fitted model, so models of growing length are fitted
-    until the curve ends within them; a fixed seed gives them the same first trees.
-    """
-    most, rounds = estimator.getMaxIter(), 2 * patience
-    held = [train.where(F.col("fold") == f) for f in range(k)]
-    while True:
-        rounds = min(rounds, most)
-        longer = estimator.copy({estimator.maxIter: rounds})
-        with ThreadPoolExecutor(max_workers=k) as pool:
-            fitted = list(pool.map(lambda f: longer.fit(train.where(F.col("fold") != f)), range(k)))
-        # Spark's loss for boosted trees is twice the log loss.
-        losses = [[loss / 2 for loss in model.evaluateEachIteration(rows)]
-                  for model, rows in zip(fitted, held)]
-        mean = [sum(of_round) / k for of_round in zip(*losses)]
-        best, last = _best_and_last(mean, patience)
-        if last - 1 - best == patience or rounds == most:
-            break
-        rounds *= 2
-    std = [math.sqrt(sum((ls[r] - mean[r]) ** 2 for ls in losses) / (k - 1)) for r in range(last)]
-    scores = reduce(DataFrame.unionByName, [_staged_scores(model, rows, last)
-                                            for model, rows in zip(fitted, held)])
+def _round_curve(train: DataFrame, k: int, settings: boosting.Settings) -> DataFrame:
+    """The curve over ``k`` folds; the held-out loss counts every row alike."""
+    fitted = boosting.boost(train, "uid", [replace(settings, held=fold, stop="folds") for fold in range(k)], trim=False)
+    best = boosting.best_round(fitted)
+    rows = []
+    for r, losses in enumerate(zip(*(m.losses for m in fitted)), 1):
+        mean = sum(losses) / k
+        rows.append((r, mean, math.sqrt(sum((loss - mean) ** 2 for loss in losses) / (k - 1)), r == best))
+    staged = boosting.staged_scores(F.col(models.FEATURES), fitted, F.col("fold"))
+    scores = train.select("uid", F.col("label").cast("int").alias("label"), F.posexplode(staged).alias("round", "score"))
+    scores = scores.withColumn("round", F.col("round") + 1)
     per_round = metrics.weighted_tpr(metrics.roc_points_by(scores, "uid", ["round"]), ["round"])
-    curve = train.sparkSession.createDataFrame(
-        [(r + 1, mean[r], std[r], r == best) for r in range(last)],
-        "round int, mean_loss double, std_loss double, best boolean")
+    curve = train.sparkSession.createDataFrame(rows, "round int, mean_loss double, std_loss double, best boolean")
     return (curve.join(per_round.select("round", "weighted_tpr"), "round", "left")
             .select("round", "mean_loss", "std_loss", "weighted_tpr", "best"))
-
-
-def _leaf_values(node) -> list[float]:
-    """The predictions of a tree's leaves from left to right, which is how Spark numbers them."""
-    if node.numDescendants() == 0:
-        return [node.prediction()]
-    return _leaf_values(node.leftChild()) + _leaf_values(node.rightChild())
-
-
-def _staged_scores(model, rows: DataFrame, last: int) -> DataFrame:
-    """``(uid, label, round, score)``: the probability after each of the first ``last`` boosting rounds.
-
-    One pass finds each row's leaf in every tree; the leaves' values then add up by round.
-    """
-    values = []
-    for r, (tree, weight) in enumerate(zip(list(model._java_obj.trees())[:last], model.treeWeights), 1):
-        values += [(r, leaf, weight * value) for leaf, value in enumerate(_leaf_values(tree.rootNode()))]
-    # A few values per round, however many rows there are.
-    values = F.broadcast(rows.sparkSession.createDataFrame(values, "round int, leaf int, value double"))
-    found = model.copy({model.leafCol: "_leaves"}).transform(rows).select(
-        "uid", F.col("label").cast("int").alias("label"),
-        F.posexplode(F.slice(vector_to_array("_leaves"), 1, last)).alias("_r", "_leaf"))
-    steps = found.select("uid", "label", (F.col("_r") + 1).alias("round"),
-                         F.col("_leaf").cast("int").alias("leaf")).join(values, ["round", "leaf"])
-    margin = F.sum("value").over(Window.partitionBy("uid").orderBy("round"))
-    return steps.select("uid", "label", "round", (1 / (1 + F.exp(-2 * margin))).alias("score"))

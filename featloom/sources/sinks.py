@@ -27,6 +27,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller made itself in this application."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def new_run(base: str) -> str:
     """A fresh, time-ordered run folder under ``base``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
