@@ -15,6 +15,8 @@ from featloom.operators.reshape import to_long
 from featloom.plans import presets
 from featloom.plans.sqltext import (cast_list, flag_sql, geohash_table, hour_bin_sql, hour_sql,
                                     unpivot, values_table)
+from featloom.session import work_dir
+from featloom.sources.sinks import new_run
 from featloom.sources.tables import (OPERATION, OPERATION_COLUMNS, OPERATION_LOG, TRANSACTION,
                                      TRANSACTION_COLUMNS, TRANSACTION_LOG, read_table)
 
@@ -273,6 +275,22 @@ def category_values(spark: SparkSession, data_dir: str) -> DataFrame:
                    for log, table in LOG_TABLES.items()]).where(F.col("value").isNotNull())
 
 
+def user_category_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``(log, uid, attribute, value, n)``: how many of an account's log rows have each non-null category.
+
+    Also written as one row per account with a column ``<log>_<attribute>_<value>`` for each category of either
+    split, 0 where the account has none. Counts are collapsed by account and category before they are pivoted.
+    """
+    run = new_run(out_dir or work_dir(spark, "user_category_counts"))
+    (category_values(spark, data_dir).groupBy("log", "uid", "attribute", "value").agg(F.count("*").alias("n"))
+     .write.parquet(f"{run}/counts"))
+    counts = spark.read.parquet(f"{run}/counts")
+    names = counts.select("uid", F.concat_ws("_", "log", "attribute", "value").alias("name"), "n")
+    columns = [r["name"] for r in names.select("name").distinct().orderBy("name").collect()]
+    names.groupBy("uid").pivot("name", columns).agg(F.sum("n")).fillna(0).write.parquet(f"{run}/wide")
+    return counts
+
+
 def _cell_frame(df: DataFrame, log: str) -> DataFrame:
     """Raw and derived categorical columns of a log, one row per log row."""
     hour = C.hour_of("time")
@@ -287,7 +305,7 @@ def _cell_frame(df: DataFrame, log: str) -> DataFrame:
     return df.select("uid", *cols)
 
 
-def _cells_sql(log: str, table: str) -> str:
+def _category_values_sql(table: str, log: str) -> str:
     attrs = presets.CELL_ATTRS[log]
     h = hour_sql()
     derived = {"hour": h, "hour_bin": hour_bin_sql(h),
@@ -296,7 +314,11 @@ def _cells_sql(log: str, table: str) -> str:
                "device_code3_flag": flag_sql("device_code3", C.PLACEHOLDER_DEVICE_CODE),
                "bal_flag": flag_sql("bal", C.PLACEHOLDER_BALANCE)}
     select = ", ".join(f"CAST({derived.get(a, a)} AS VARCHAR) AS {a}" for a in attrs)
-    long = unpivot("", ["uid"], attrs, source=f"SELECT uid, {select} FROM {table}")
+    return unpivot("", ["uid"], attrs, source=f"SELECT uid, {select} FROM {table}")
+
+
+def _cells_sql(log: str, table: str) -> str:
+    long = _category_values_sql(table, log)
     return f"""
 SELECT '{log}' AS log, uid, attribute, count(*) AS n_cells, avg(cell) AS cell_mean,
        stddev_samp(cell) AS cell_std, max(cell) AS cell_max, min(cell) AS cell_min,
@@ -317,3 +339,8 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str,
             .agg(F.count("trans_amt").alias("n"), q.alias("_q"))
             .select("uid", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
                     F.col("_q")[2].alias("q75")))
+
+
+USER_CATEGORY_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{log}' AS log, uid, attribute, value, count(*) AS n FROM ({_category_values_sql(table, log)}) "
+    f"WHERE value IS NOT NULL GROUP BY ALL" for log, table in LOG_TABLES.items())

@@ -52,6 +52,14 @@ def latest_run(spark: SparkSession, base: str, marker: str) -> str | None:
     return None
 
 
+def read_current(spark: SparkSession, base: str, name: str, complete: str | None = None) -> DataFrame:
+    """The ``name`` table of the newest run under ``base`` that holds it and, if given, the table ``complete`` written last."""
+    run = latest_run(spark, base, complete or name)
+    if run is None:
+        raise FileNotFoundError(f"no complete run with {complete or name} under {base}")
+    return spark.read.parquet(f"{run}/{name}")
+
+
 def write_predictions(df: DataFrame, path: str, columns: dict[str, str]) -> None:
     """CSV with a header of the selected, renamed columns."""
     df.selectExpr(*[f"`{src}` AS `{dst}`" for src, dst in columns.items()]) \

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OPERATION_LOG = "operation_log"
@@ -94,19 +95,30 @@ TRANSACTION_COLUMNS = TRANSACTION_SCHEMA.fieldNames()
 
 @dataclass(frozen=True)
 class DelimitedText:
-    """Tables as text files ``<data_dir>/<name><suffix>``, one row per line.
+    """Tables as text files ``<data_dir>/<name><suffix>``, or folders of such files.
 
-    A ``header`` has to name the table's columns; without one, they stand in the
-    order of the schema. Empty fields, and numbers that can't be read, are null.
+    A ``header`` has to name the table's columns; without one, they stand in the order of the schema. Texts
+    with delimiters, quotes or line breaks stand in double quotes, quotes in them are doubled, and all
+    else is kept as it is. Empty fields, and numbers that can't be read, are null. As a quoted text may
+    hold line breaks, one task reads a whole file: deliver large tables in many files.
     """
 
     suffix: str = ".csv"
     sep: str = ","
     header: bool = True
 
+    def _options(self) -> dict[str, str | bool]:
+        return {"sep": self.sep, "lineSep": "\n", "header": self.header, "quote": '"', "escape": '"',
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
     def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-        return spark.read.csv(os.path.join(data_dir, name + self.suffix), SCHEMAS[name], self.sep,
-                              header=self.header, enforceSchema=not self.header)
+        return spark.read.csv(os.path.join(data_dir, name + self.suffix), SCHEMAS[name], multiLine=True,
+                              enforceSchema=not self.header, **self._options())
+
+    def write(self, df: DataFrame, data_dir: str, name: str) -> None:
+        """Write ``df`` in this form; NaN is an empty field like null."""
+        numbers = {f.name: F.nanvl(f.name, F.lit(None)) for f in df.schema if isinstance(f.dataType, T.DoubleType)}
+        df.withColumns(numbers).write.csv(os.path.join(data_dir, name + self.suffix), emptyValue="", **self._options())
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -8,6 +8,7 @@ import pytest
 
 from featloom.plans import account_profiles as profiles
 from featloom.plans import app_features as apps
+from featloom.plans import drift, fraud_rings
 from featloom.plans import graph_features as graph
 from featloom.plans import loading
 from featloom.plans import owner_profiles as owners
@@ -18,6 +19,10 @@ from featloom.plans import validation
 from tests.oracle import check
 
 JOBS = [
+    (fraud_rings.fraud_rings, fraud_rings.FRAUD_RINGS_SQL, ["uid"]),
+    (drift.train_test_drift, drift.TRAIN_TEST_DRIFT_SQL, ["log", "attribute"]),
+    (profiles.user_category_counts, profiles.USER_CATEGORY_COUNTS_SQL, ["log", "uid", "attribute", "value"]),
+    (tops.own_top_value_buckets, tops.OWN_TOP_VALUE_BUCKETS_SQL, ["log", "uid", "attribute", "bucket"]),
     (graph.value_popularity, graph.VALUE_POPULARITY_SQL, ["log", "split", "attribute", "value"]),
     (graph.user_popularity_stats, graph.USER_POPULARITY_STATS_SQL, ["log", "uid", "attribute"]),
     (graph.value_degree, graph.VALUE_DEGREE_SQL, ["log", "split", "attribute", "value"]),
