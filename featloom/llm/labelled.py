@@ -19,10 +19,12 @@ def training_features(docs: DataFrame, labels: DataFrame, label: str, features:
                       doc_id: str = "doc_id") -> DataFrame:
     """``(label, features)`` of at most ``rows`` labelled documents that aren't held out.
 
-    The sample is the same on every run: the ids with the smallest hashes. Only
+    The sample is the same on every run: of the labelled ids that ``docs`` holds, those with the smallest hashes. Only
     its ids are sent to the executors, so the texts stay where they are read.
     """
+    docs = docs.drop("_id", "_label")  # names of the sample's own columns
     chosen = (labels.where(F.col(doc_id).isNotNull() & F.col(label).isin(0, 1) & ~held_out(F.col(doc_id)))
+              .join(docs.select(doc_id), doc_id, "left_semi")
               .groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).cast("int").alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(rows))
     return (docs.join(F.broadcast(chosen), docs[doc_id] == chosen["_id"])
