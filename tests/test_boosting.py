@@ -69,10 +69,12 @@ def test_models_end_after_their_best_round_and_dont_learn_from_held_rows(spark,
 def test_same_trees_however_rows_are_partitioned(spark, rows, monkeypatch):
     settings = [Settings(6, 3, 0.2, classes=3, rows=0.6), Settings(6, 3, 0.2, classes=3, held=1)]
     one = _trees(boosting.boost(rows, "uid", settings))
+    monkeypatch.setattr(boosting, "ROUNDS_AT_ONCE", 2)
+    monkeypatch.setattr(boosting, "CHECKPOINT_JOBS", 2)
+    assert _trees(boosting.boost(rows, "uid", settings)) == one
     monkeypatch.setattr(models, "PARTITION_ROWS", 60)
     monkeypatch.setattr(boosting, "CHUNK_SUMS", 500)
     monkeypatch.setattr(boosting, "CHECKPOINT_ROUNDS", 2)
-    monkeypatch.setattr(boosting, "_per_chunk", lambda layer, level: len(layer.columns))
     assert _trees(boosting.boost(rows.repartition(5), "uid", settings)) == one
 
 
