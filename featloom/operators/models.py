@@ -66,11 +66,6 @@ def positive_probability(predictions: DataFrame, out: str = "score") -> DataFram
         "rawPrediction", "probability", "prediction", FEATURES)
 
 
-def class_weights(df: DataFrame, label: str, positive_weight: float) -> DataFrame:
-    return df.withColumn("weight", F.when(F.col(label) == 1, F.lit(positive_weight))
-                         .otherwise(F.lit(1.0)))
-
-
 def cross_fit(train: DataFrame, score: DataFrame, key: str, k: int,
               estimator: GBTClassifier):
     """Out-of-fold scores for ``train`` and fold-mean scores for ``score``.

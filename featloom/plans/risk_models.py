@@ -11,8 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featloom.operators import folds as fold_ops
@@ -22,7 +21,7 @@ from featloom.operators.ranking import ranked
 from featloom.plans import user_features
 from featloom.plans.account_profiles import user_activity_contrast, user_outcome_counts
 from featloom.session import dataset_dir
-from featloom.sources.sinks import (materialize, new_run, path_exists, write_predictions,
+from featloom.sources.sinks import (latest_run, materialize, new_run, path_exists, write_predictions,
                                     write_report)
 from featloom.sources.tables import RISK_TAGS, read_table
 
@@ -78,10 +77,6 @@ def risk_out_of_fold_scores(spark: SparkSession, data_dir: str, rounds: int = 30
     return out
 
 
-def _fit_weighted(train: DataFrame, estimator, positive_weight: float):
-    return estimator.fit(models.class_weights(train, "label", positive_weight))
-
-
 def baseline_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Boosted model on the baseline features: hold-out accuracy, then roster scores.
 
@@ -118,17 +113,14 @@ def _behaviour_scores(spark, data_dir, base: str, out: str, rounds: int, refresh
                            lambda: user_features.behaviour_user_features(spark, data_dir, vocabulary),
                            refresh, out)
     tagged, roster = _split_roster(spark, data_dir, features)
-    tagged = models.canonical(tagged, "uid")
-    est = models.gbt(rounds, 4, 0.05, SEED, weight_col="weight")
-    model = _fit_weighted(tagged, est, 0.3)
-    model.save(f"{out}/model")
-    train_scores = models.positive_probability(model.transform(tagged)).withColumn(
-        "label", F.col("label").cast("int"))
+    tagged = models.canonical(tagged.withColumn("fold", F.lit(0)), "uid")
+    settings = [boosting.Settings(rounds, 4, 0.05, positive_weight=0.3)]
+    boosting.save_models(spark, boosting.boost(tagged, "uid", settings), f"{out}/model")
+    score = boosting.class_probabilities(F.col(models.FEATURES), boosting.load_models(spark, f"{out}/model", settings))[1]
+    train_scores = tagged.select("uid", F.col("label").cast("int").alias("label"), score.alias("score"))
     train_tpr = metrics.weighted_tpr(metrics.roc_points(train_scores, "uid")).first()
     write_report(spark, f"{out}/report", [("training_weighted_tpr", train_tpr["weighted_tpr"])])
-    reloaded = GBTClassificationModel.load(f"{out}/model")
-    return models.positive_probability(reloaded.transform(roster)).select(
-        "uid", F.col("score").alias("tag"))
+    return roster.select("uid", score.alias("tag"))
 
 
 def behaviour_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -202,6 +194,28 @@ def risk_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None
         F.col("UID").cast("long").alias("uid"), F.col("Tag").cast("double").alias("tag"))
 
 
+def risk_feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much each feature and each block of features contributes to the behaviour and the graph model.
+
+    Both models are trained as they are for scoring. A feature's ``gain`` is its share of the improvement by all splits,
+    for the graph model the mean over its fold models; features without a split have 0.
+    """
+    out = new_run(_out(spark, "risk_feature_importance", data_dir, out_dir))
+    behaviour_risk_model(spark, data_dir, f"{out}/behaviour", refresh=True)
+    graph_risk_model(spark, data_dir, f"{out}/graph")
+    found = []
+    for model, table, block_of in (("behaviour", "features_and_counts", user_features.behaviour_block), ("graph", "features", user_features.graph_block)):
+        run = latest_run(spark, f"{out}/{model}", "model")
+        names = models.feature_columns(spark.read.parquet(f"{run}/{table}"), ["uid"])
+        features = spark.createDataFrame([(n, name, block_of(name)) for n, name in enumerate(names)], "number int, feature string, block string")
+        shares = boosting.gain_shares(spark.read.parquet(f"{run}/model"))
+        found.append(features.join(shares, "number", "left").select(F.lit(model).alias("model"), "feature", "block", F.coalesce("gain", F.lit(0.0)).alias("gain")))
+    both = found[0].unionByName(found[1])
+    order = Window.partitionBy("model").orderBy(F.desc("gain"), "feature")
+    return both.select("model", "feature", "block", "gain", F.sum("gain").over(Window.partitionBy("model", "block")).alias("block_gain"),
+                       F.row_number().over(order).alias("rank"))
+
+
 def _positive_weight(tags: DataFrame, label: str) -> float:
     """Negatives to positives; 1 without positives."""
     positives, negatives = metrics.class_totals(tags, label)

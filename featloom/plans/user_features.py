@@ -22,6 +22,9 @@ from featloom.session import checkpoint_dir
 from featloom.sources.tables import OPERATION, RISK_TAGS, TRANSACTION, TRANSACTION_LOG, read_table
 
 LOGS = [OPERATION, TRANSACTION]
+# Blocks of the behaviour and graph tables, by the word after the log in a feature's name.
+BEHAVIOUR_BLOCKS = {"cells": "category", "topk": "topk", "pop": "popularity"}
+GRAPH_BLOCKS = {"deg": "degree", "fan": "fanout", "pair": "sharing"}
 NUMERIC_STATS = ["n", "n_distinct", "max", "min", "sum", "mean", "std", "median", "skew"]
 
 
@@ -138,6 +141,24 @@ def behaviour_user_features(spark: SparkSession, data_dir: str, vocabulary: Data
                           for c in table.columns])
 
 
+def behaviour_block(feature: str) -> str:
+    """The block of the behaviour table that a feature belongs to."""
+    log, _, rest = feature.partition("_")
+    kind, _, name = rest.partition("_")
+    if kind == "count":
+        return "category" if name.rsplit("_", 2)[0] in presets.CELL_ATTRS[log] else "topk"
+    if kind in BEHAVIOUR_BLOCKS:
+        return BEHAVIOUR_BLOCKS[kind]
+    if log not in LOGS:
+        return "activity"
+    return "movement" if "_move_" in rest else "geo"
+
+
+def graph_block(feature: str) -> str:
+    """The block of the graph table that a feature belongs to."""
+    return GRAPH_BLOCKS.get(feature.split("_")[1], "count")
+
+
 def _roster_filled(spark, data_dir, table: DataFrame, fill: float) -> DataFrame:
     roster = read_table(spark, data_dir, RISK_TAGS).select("uid")
     return fill_features(roster.join(table, "uid", "left"), "uid", fill)

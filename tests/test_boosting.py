@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from featloom.operators import boosting, models
 from featloom.operators.boosting import Settings
-from featloom.plans import age_models, risk_models
+from featloom.plans import age_models, risk_models, user_features
 from featloom.session import work_dir
 
 
@@ -92,6 +92,21 @@ def test_saved_models_score_as_before(spark, rows):
     assert boosting.boost(rows.limit(0), "uid", settings)[0].trees == []
 
 
+def test_gain_shares_are_means_over_models_with_a_split(spark):
+    nodes = [(0, 2, 3.0), (0, 2, 3.0), (0, 5, 2.0), (0, -1, 0.0), (1, 5, 4.0), (2, -1, 0.0)]
+    shares = boosting.gain_shares(spark.createDataFrame(nodes, "model int, feature int, gain double"))
+    assert {r["number"]: r["gain"] for r in shares.collect()} == pytest.approx({2: 0.375, 5: 0.625})
+    assert boosting.gain_shares(spark.createDataFrame(nodes[-1:], "model int, feature int, gain double")).count() == 0
+
+
+@pytest.mark.parametrize("feature, block", [
+    ("operation_count_hour_3_n", "category"), ("transaction_count_ip1_sub_12_n", "topk"), ("operation_cells_os_n_cells", "category"),
+    ("operation_topk_wifi_other_ratio", "topk"), ("transaction_pop_ip1_pop_max", "popularity"), ("operation_lat_max", "geo"),
+    ("operation_lat_move_max", "movement"), ("trans_cnt", "activity"), ("cnt_ratio", "activity")])
+def test_blocks_of_behaviour_features(feature, block):
+    assert user_features.behaviour_block(feature) == block
+
+
 def test_round_curve_goes_on_until_patience_has_passed(spark, rows):
     binary = rows.withColumns({"label": (F.col("label") > 0).cast("int"), "fold": F.col("fold") % 2})
     curve = risk_models._round_curve(binary, 2, Settings(100, 2, 0.3, positive_weight=3.0, patience=4)).orderBy("round").collect()
