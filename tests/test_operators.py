@@ -52,6 +52,14 @@ def test_shared_device_users(spark, events):
     assert 4 not in rows
 
 
+def test_each_entity_collapses_its_pairs_before_they_are_shuffled(events, capsys):
+    combos = graph.pair_combos(events, "uid", [("ip", "mac"), ("mac", "ip")])
+    combos.own.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert combos.own.count() == 4
+    assert sorted((r.uid, r.share) for r in combos.shared.collect()) == [(1, 2), (3, 2)]
+
+
 def test_neighbour_counts_example(spark):
     rows = spark.createDataFrame([("train", u, ip) for u, ip in
                                   [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, "a")]],
