@@ -13,6 +13,17 @@ from pyspark.sql import functions as F
 
 from featloom.operators.reshape import to_long
 
+# 2^13 registers: a relative standard error of 1.2%, so 5% is beyond four standard errors.
+SKETCH_BITS = 13
+
+
+def approx_distinct(value: Column) -> Column:
+    """The estimated number of distinct non-null values of a group.
+
+    A sketch holds few values one by one and only grows to 8 KB for many, so millions of small groups stay small.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS))
+
 
 def attribute_nunique(df: DataFrame, entity: str, attrs: Sequence[str]) -> DataFrame:
     """Per (entity, attribute): ``n_nonnull`` rows and ``n_distinct`` non-null values.

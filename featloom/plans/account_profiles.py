@@ -161,15 +161,14 @@ FROM ({unpivot('', ['uid'], _profiled_columns(log), include_nulls=True,
 GROUP BY uid, attribute""")
 
 
-def approx_user_nunique(spark: SparkSession, data_dir: str,
-                        relative_sd: float = 0.015) -> DataFrame:
-    """Per account and log column: approximate distinct non-null values (HyperLogLog++)."""
+def approx_user_nunique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and log column: approximate distinct non-null values (HyperLogLog)."""
     parts = []
     for log, table in LOG_TABLES.items():
         df = read_table(spark, data_dir, table)
         long = to_long(df, ["uid"], _profiled_columns(log))
         parts.append(_with_log(log, long.groupBy("uid", "attribute").agg(
-            F.approx_count_distinct("value", relative_sd).alias("n_distinct_approx"))))
+            aggregates.approx_distinct(F.col("value")).alias("n_distinct_approx"))))
     return _union(parts)
 
 

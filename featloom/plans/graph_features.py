@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featloom.operators import graph
+from featloom.operators.aggregates import approx_distinct
 from featloom.operators.reshape import to_long
 from featloom.plans import presets
 from featloom.plans.sqltext import unpivot, values_table
@@ -54,19 +55,16 @@ FROM ({unpivot(table, ['split', 'uid'], presets.POPULARITY_ATTRS[log])})
 GROUP BY split, attribute, value""")
 
 
-def approx_value_popularity(spark: SparkSession, data_dir: str,
-                            relative_sd: float = 0.015) -> DataFrame:
-    """Approximate distinct accounts per value (HyperLogLog++), for very large logs.
+def approx_value_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct accounts per value (HyperLogLog), for very large logs.
 
     The set of values is exact; only the per-value account count is estimated.
-    A relative SD of 0.015 (8192 registers) keeps a 5% error bound beyond four
-    standard deviations; small counts are estimated almost exactly.
     """
     def build(log, df):
         long = to_long(df, ["split", "uid"], presets.POPULARITY_ATTRS[log])
         return (long.where(F.col("value").isNotNull())
                 .groupBy("split", "attribute", "value")
-                .agg(F.approx_count_distinct("uid", relative_sd).alias("n_users_approx")))
+                .agg(approx_distinct(F.col("uid")).alias("n_users_approx")))
     return _per_log(spark, data_dir, build,
                     lambda log: ["split", "uid", *presets.POPULARITY_ATTRS[log]])
 

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from featloom.functions import columns as C
-from featloom.operators import aggregates, folds, graph, items, metrics
+from featloom.operators import aggregates, embeddings, folds, graph, items, metrics
 from featloom.operators.blend import blend_scores
 from featloom.operators.ranking import ranked
 from featloom.operators.reshape import to_long
 from featloom.plans import user_features
+from featloom.sources import tables
 from featloom.sources.tables import TRANSACTION_LOG, read_table
 
 # Made-up events (user, ip, mac) with a repeated row, a null mac and a null ip.
@@ -206,3 +207,13 @@ def test_behaviour_features_count_every_category_and_bucket(spark, sf0001):
             if (log, a) == ("transaction", attribute):
                 assert all(found[uid][f"transaction_count_{attribute}_{place}_n"] == counts[uid, value] for uid in own)
     assert channels and merchants
+
+
+def test_approximate_distinct_counts(spark):
+    rows = spark.range(60_000).selectExpr("id % 3 AS k", "IF(id % 3 = 0, NULL, CAST(id % IF(id % 3 = 1, 21, 30000) AS STRING)) AS v")
+    exact = {r.k: r.n for r in rows.groupBy("k").agg(F.count_distinct("v").alias("n")).collect()}
+    found = {r.k: r.n for r in rows.groupBy("k").agg(aggregates.approx_distinct(F.col("v")).alias("n")).collect()}
+    assert exact[0] == found[0] == 0 and exact[1] == found[1] == 7
+    assert found[2] == pytest.approx(exact[2], rel=0.05)
+    blank = spark.createDataFrame([("",), (None,), ("",)], "v string")
+    assert blank.agg(aggregates.approx_distinct(F.col("v"))).first()[0] == 1
