@@ -217,3 +217,9 @@ def test_approximate_distinct_counts(spark):
     assert found[2] == pytest.approx(exact[2], rel=0.05)
     blank = spark.createDataFrame([("",), (None,), ("",)], "v string")
     assert blank.agg(aggregates.approx_distinct(F.col("v"))).first()[0] == 1
+
+
+def test_large_splits_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(tables, "SPREAD_ROWS", 100)
+    assert tables.spread(spark.range(0, 2000, 1, 8)).rdd.getNumPartitions() == 20
+    assert tables.spread(spark.range(0, 2000, 1, 30)).rdd.getNumPartitions() == 30
