@@ -223,3 +223,14 @@ def test_large_splits_are_spread(spark, monkeypatch):
     monkeypatch.setattr(tables, "SPREAD_ROWS", 100)
     assert tables.spread(spark.range(0, 2000, 1, 8)).rdd.getNumPartitions() == 20
     assert tables.spread(spark.range(0, 2000, 1, 30)).rdd.getNumPartitions() == 30
+
+
+def test_pooling_shuffles_positions_without_their_vectors(spark, capsys):
+    positions = spark.createDataFrame([(1, "a"), (1, "b"), (1, "a"), (2, "rare")], "uid long, token string")
+    vectors = spark.createDataFrame([("a", [1.0, -2.0]), ("b", [4.0, 0.5])], "token string, vector array<float>")
+    owners = spark.createDataFrame([(1,), (2,), (3,)], "uid long")
+    pooled = embeddings.pool_vectors(positions, "uid", vectors, owners, 2)
+    assert {r.uid: (r.emb_sum, r.emb_mean, r.emb_max) for r in pooled.collect()} == {
+        1: ([6.0, -3.5], [2.0, pytest.approx(-3.5 / 3)], [4.0, 0.5]), 2: ([0.0, 0.0],) * 3, 3: ([0.0, 0.0],) * 3}
+    pooled.explain()
+    assert "hashpartitioning(token" not in capsys.readouterr().out
