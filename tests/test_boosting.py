@@ -73,6 +73,8 @@ def test_same_trees_however_rows_are_partitioned(spark, rows, monkeypatch):
     monkeypatch.setattr(boosting, "CHECKPOINT_JOBS", 2)
     assert _trees(boosting.boost(rows, "uid", settings)) == one
     monkeypatch.setattr(models, "PARTITION_ROWS", 60)
+    assert _trees(boosting.boost(rows, "uid", settings)) == one
+    monkeypatch.setattr(boosting, "APART_CELLS", 0)
     monkeypatch.setattr(boosting, "CHUNK_SUMS", 500)
     monkeypatch.setattr(boosting, "CHECKPOINT_ROUNDS", 2)
     assert _trees(boosting.boost(rows.repartition(5), "uid", settings)) == one
