@@ -5,6 +5,7 @@ the null, tie and duplicate rules of every job.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from featloom.plans import account_profiles as profiles
 from featloom.plans import app_features as apps
@@ -117,3 +118,15 @@ def test_approx_counts_within_bounds(spark, odd):
               for r in graph.approx_value_popularity(spark, odd).collect()}
     assert set(users) == set(approx)
     assert all(abs(approx[k] - u) <= 0.05 * u + 1 for k, u in users.items())
+
+
+@pytest.mark.parametrize("approximate, exact, keys, estimate, truth", [
+    (profiles.approx_user_nunique, profiles.user_attribute_nunique, ["log", "uid", "attribute"], "n_distinct_approx", "n_distinct"),
+    (graph.approx_value_popularity, graph.value_popularity, ["log", "split", "attribute", "value"], "n_users_approx", "n_users"),
+])
+def test_estimates_are_close_on_every_row(spark, sf001, approximate, exact, keys, estimate, truth):
+    """Few values are told exactly, many within 5%, and no row is missing or invented."""
+    both = approximate(spark, sf001).join(exact(spark, sf001), keys, "full")
+    off = F.abs(F.col(estimate) - F.col(truth))
+    allowed = F.when(F.col(truth) <= 100, 0).otherwise(0.05 * F.col(truth))
+    assert both.where(F.coalesce(off > allowed, F.lit(True))).limit(5).collect() == []
