@@ -61,6 +61,14 @@ def test_each_entity_collapses_its_pairs_before_they_are_shuffled(events, capsys
     assert sorted((r.uid, r.share) for r in combos.shared.collect()) == [(1, 2), (3, 2)]
 
 
+def test_rows_that_surely_do_not_repeat_are_left_out(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") < 19_000, F.col("id")).otherwise(F.col("id") % 500).alias("k"), "id")
+    repeated = {i for i in range(20_000) if i < 500 or i >= 19_000}
+    kept = [r["id"] for r in graph.maybe_repeated(rows, ["k"]).collect()]
+    assert len(kept) == len(set(kept)) < len(repeated) + 50
+    assert repeated <= set(kept)
+
+
 def test_neighbour_counts_example(spark):
     rows = spark.createDataFrame([("train", u, ip) for u, ip in
                                   [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, "a")]],
