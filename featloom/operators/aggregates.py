@@ -43,6 +43,15 @@ def attribute_nunique(df: DataFrame, entity: str, attrs: Sequence[str]) -> DataF
         F.count("value").alias("n_distinct"))
 
 
+def approx_attribute_nunique(df: DataFrame, entity: str, attrs: Sequence[str]) -> DataFrame:
+    """Per (entity, attribute): ``n_distinct_approx``, the estimated number of distinct non-null values.
+
+    An entity's sketches are made side by side, so Spark sorts the rows as they are and not once for each attribute.
+    """
+    wide = df.groupBy(entity).agg(*[approx_distinct(F.col(a).cast("string")).alias(a) for a in attrs])
+    return to_long(wide, [entity], attrs, value_col="n_distinct_approx", cast=None)
+
+
 def numeric_profile(long: DataFrame, keys: Sequence[str], x: str = "x") -> DataFrame:
     """count, distinct, extremes, sum, mean, sample std, median and corrected skew of ``x``.
 

@@ -166,9 +166,7 @@ def approx_user_nunique(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for log, table in LOG_TABLES.items():
         df = read_table(spark, data_dir, table)
-        long = to_long(df, ["uid"], _profiled_columns(log))
-        parts.append(_with_log(log, long.groupBy("uid", "attribute").agg(
-            aggregates.approx_distinct(F.col("value")).alias("n_distinct_approx"))))
+        parts.append(_with_log(log, aggregates.approx_attribute_nunique(df, "uid", _profiled_columns(log))))
     return _union(parts)
 
 

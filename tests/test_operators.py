@@ -227,6 +227,14 @@ def test_approximate_distinct_counts(spark):
     assert blank.agg(aggregates.approx_distinct(F.col("v"))).first()[0] == 1
 
 
+def test_approximate_counts_of_all_columns_take_each_row_once(spark, capsys):
+    rows = spark.createDataFrame([(1, "a", 1.0), (1, "b", None), (1, "a", 2.5), (2, None, None)], "uid long, x string, y double")
+    found = aggregates.approx_attribute_nunique(rows, "uid", ["x", "y"])
+    assert {(r.uid, r.attribute): r.n_distinct_approx for r in found.collect()} == {(1, "x"): 2, (1, "y"): 2, (2, "x"): 0, (2, "y"): 0}
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
 def test_large_splits_are_spread(spark, monkeypatch):
     monkeypatch.setattr(tables, "SPREAD_ROWS", 100)
     assert tables.spread(spark.range(0, 2000, 1, 8)).rdd.getNumPartitions() == 20
