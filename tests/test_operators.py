@@ -78,6 +78,12 @@ def test_neighbour_counts_example(spark):
     assert got[1] == 9
 
 
+def test_neighbours_are_counted_from_rows_brought_together_by_entity(events, capsys):
+    graph.neighbour_counts(events, "uid", ["ip"], {"ip": ["mac", "uid"]}).explain()
+    below = capsys.readouterr().out.partition("tval#")[2].split("Exchange ")[1:]
+    assert any(part.startswith("hashpartitioning(split#") and ", _entity#" in part.partition(")")[0] for part in below)
+
+
 def test_corrected_skew(spark):
     df = spark.createDataFrame([(1, float(x)) for x in [1, 2, 2, 10]] +
                                [(2, 1.0)] * 3 + [(3, 1.0)] * 2, "k long, x double")
