@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from featloom.operators import boosting, models
@@ -80,6 +81,35 @@ def test_same_trees_however_rows_are_partitioned(spark, rows, monkeypatch):
     assert _trees(boosting.boost(rows.repartition(5), "uid", settings)) == one
 
 
+def test_features_summed_together_give_each_its_own_sums():
+    rng = np.random.default_rng(3)
+    widths = np.array([5, 2, 64, 1, 9, 3])
+    bins = np.stack([rng.integers(0, w, 500) for w in widths], axis=1).astype(np.uint8)
+    columns, rows, slopes = np.array([0, 1, 2, 4, 5]), np.sort(rng.permutation(500)[:300]), rng.integers(-9, 9, (2, 300)).astype(float)
+    offset, place = np.concatenate(([0], np.cumsum(widths[columns]))), rng.integers(0, 3, 300)
+    for most, groups in ((4096, 2), (64, 3), (1, 5)):
+        codes = list(boosting._codes(bins, rows, columns, widths, most))
+        assert len(codes) == groups
+        sums = boosting._coded_sums(codes, offset, np.arange(300), place, 3, slopes)
+        for n, column in enumerate(columns):
+            for node in range(3):
+                own = [slopes[:, (place == node) & (bins[rows, column] == b)].sum(axis=1) for b in range(widths[column])]
+                assert np.array_equal(sums[:, node, offset[n]:offset[n + 1]].T, own)
+
+
+def test_a_table_of_many_values_takes_few_jobs(spark):
+    features = F.transform(F.sequence(F.lit(1), F.lit(850)), lambda n: (F.xxhash64("uid", n) % 5).cast("double"))
+    rows = (spark.range(20_000).withColumnRenamed("id", "uid").withColumn("f", features)
+            .select("uid", (F.col("f")[7] > 1).cast("int").alias("label"), (F.col("uid") % 2).cast("int").alias("fold"), array_to_vector("f").alias("features")))
+    spark.sparkContext.setJobGroup("many values", "")
+    try:
+        (model,) = boosting.boost(rows, "uid", [Settings(20, 2, 0.3, held=1)])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(model.trees) == 20 and all(trees[0].feature[0] == 7 for trees in model.trees[:3])
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("many values")) < 20
+
+
 def test_saved_models_score_as_before(spark, rows):
     binary = rows.withColumn("label", (F.col("label") > 0).cast("int"))
     settings = [Settings(5, 2, 0.3, held=fold) for fold in range(2)]
