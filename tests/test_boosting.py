@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from featloom.operators import boosting, models
+from featloom.operators import boosting, metrics, models
 from featloom.operators.boosting import Settings
 from featloom.plans import age_models, risk_models, user_features
 from featloom.session import work_dir
@@ -147,6 +147,19 @@ def test_round_curve_goes_on_until_patience_has_passed(spark, rows):
     assert min(curve, key=lambda r: r["mean_loss"])["best"] and all(r["weighted_tpr"] is not None for r in curve)
 
 
+def test_target_rates_need_only_the_highest_scores(spark):
+    rng = random.Random(8)
+    data = [(n, int(rng.random() < 0.2), [round(rng.random(), 2), rng.random() ** 3, 0.5]) for n in range(3000)]
+    rows = spark.createDataFrame(data, "uid long, label int, scores array<double>").repartition(3)
+    totals = metrics.class_totals(rows)
+    scores = rows.select("uid", "label", F.posexplode("scores").alias("round", "score")).withColumn("round", F.col("round") + 1)
+    top = scores.join(metrics.target_floors(rows, "scores", totals[1]), "round").where("score >= floor")
+    assert top.where("round < 3").count() < 300
+    whole = metrics.weighted_tpr(metrics.roc_points_by(scores, "uid", ["round"]), ["round"])
+    part = metrics.weighted_tpr(metrics.roc_points_by(top, "uid", ["round"], totals=totals), ["round"])
+    assert sorted(part.collect()) == sorted(whole.collect()) and part.count() == 3
+
+
 def test_age_predictions_cover_every_owner_once(spark, rows):
     labelled = rows.withColumn("fold", F.col("fold") % 2)
     rest = rows.limit(5).select((F.col("uid") + 1000).alias("uid"), "features")
