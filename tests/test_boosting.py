@@ -73,6 +73,8 @@ def test_same_trees_however_rows_are_partitioned(spark, rows, monkeypatch):
     monkeypatch.setattr(boosting, "ROUNDS_AT_ONCE", 2)
     monkeypatch.setattr(boosting, "CHECKPOINT_JOBS", 2)
     assert _trees(boosting.boost(rows, "uid", settings)) == one
+    monkeypatch.setattr(boosting, "FEW_ROWS", 0)
+    assert _trees(boosting.boost(rows, "uid", settings)) == one
     monkeypatch.setattr(models, "PARTITION_ROWS", 60)
     assert _trees(boosting.boost(rows, "uid", settings)) == one
     monkeypatch.setattr(boosting, "APART_CELLS", 0)
@@ -87,8 +89,8 @@ def test_features_summed_together_give_each_its_own_sums():
     bins = np.stack([rng.integers(0, w, 500) for w in widths], axis=1).astype(np.uint8)
     columns, rows, slopes = np.array([0, 1, 2, 4, 5]), np.sort(rng.permutation(500)[:300]), rng.integers(-9, 9, (2, 300)).astype(float)
     offset, place = np.concatenate(([0], np.cumsum(widths[columns]))), rng.integers(0, 3, 300)
-    for most, groups in ((4096, 2), (64, 3), (1, 5)):
-        codes = list(boosting._codes(bins, rows, columns, widths, most))
+    at_once = bins[np.ix_(rows, columns)] + offset[:-1]
+    for codes, groups in ((at_once, 300), *((list(boosting._codes(bins, rows, columns, widths, most)), n) for most, n in ((4096, 2), (64, 3), (1, 5)))):
         assert len(codes) == groups
         sums = boosting._coded_sums(codes, offset, np.arange(300), place, 3, slopes)
         for n, column in enumerate(columns):
