@@ -84,3 +84,13 @@ def _runs(spark, base, name):
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     runs = sorted(s.getPath().getName() for s in fs.listStatus(path))
     return [f"{base}/{runs[-1]}/{name}"] if runs else []
+
+
+def test_tables_are_spread_evenly_without_sorting_a_split(spark, tmp_path):
+    rows = spark.range(8000).selectExpr("id % 10 AS uid", "CAST(NULL AS INT) AS tag")
+    rows.coalesce(1).write.parquet(str(tmp_path / "risk_tags.parquet"))
+    table = read_table(spark, str(tmp_path), "risk_tags")
+    assert "RoundRobin" not in table._jdf.queryExecution().toString()
+    assert table.columns == ["uid", "tag"] and table.exceptAll(rows).isEmpty() and table.count() == 8000
+    sizes = table.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(sizes) == 8 and max(sizes) < 1200
